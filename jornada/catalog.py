@@ -1,4 +1,8 @@
-"""Every batch job by name."""
+"""Every job and stream by name."""
+
+import inspect
+
+from pyspark.sql import DataFrame, SparkSession
 
 from jornada.plans.acquisition import api_pages, downloads
 from jornada.plans.bulletins import series as bulletin_series
@@ -7,7 +11,7 @@ from jornada.plans.enrolments import demand
 from jornada.plans.forecasting import alternatives, backtests, departments, publishing, runs, seasonal
 from jornada.plans.informality import analysis, sheets
 from jornada.plans.informality import views as informality_views
-from jornada.plans.lake import csv_loads, inventory, validation
+from jornada.plans.lake import csv_loads, documents, inventory, validation
 from jornada.plans.microdata import income, labour_rates, profiles
 from jornada.plans.quality import suites
 from jornada.plans.reports import metrics
@@ -16,6 +20,12 @@ from jornada.plans.series import cleaning as series_cleaning
 from jornada.plans.series import comparison, features, statistics
 from jornada.plans.warehouse import audit, dimensions, facts, star
 from jornada.plans.workflows import integration, rebuild
+from jornada.streaming.informality_upsert import InformalityUpsert
+from jornada.streaming.lake_alerts import LakeAlerts
+from jornada.streaming.latest_indicators import LatestIndicators
+from jornada.streaming.model_update import HoltWintersUpdate
+from jornada.streaming.monthly_refresh import MonthlyRefresh
+from jornada.streaming.survey_load import SurveyLoad
 
 JOBS = {
     job.__name__: job
@@ -28,6 +38,8 @@ JOBS = {
         validation.lake_validation_report,
         csv_loads.enrolment_csv_files_load,
         csv_loads.survey_csv_files_load,
+        documents.bulletin_pdf_decode,
+        documents.workbook_decode,
         bulletin_series.bulletin_series_build,
         bulletin_series.bulletin_extraction_log,
         dimensions.calendar_dim_load,
@@ -99,3 +111,15 @@ JOBS = {
         rebuild.end_to_end_rebuild,
     )
 }
+
+STREAMS = {
+    stream.name: stream
+    for stream in (MonthlyRefresh, SurveyLoad, InformalityUpsert, LatestIndicators, HoltWintersUpdate, LakeAlerts)
+}
+
+
+def run_job(name: str, spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Run a job, telling it the output folder if it is one that stores something."""
+    job = JOBS[name]
+    stores = "output_dir" in inspect.signature(job).parameters
+    return job(spark, data_dir, output_dir) if stores else job(spark, data_dir)

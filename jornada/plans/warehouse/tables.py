@@ -87,3 +87,8 @@ class Warehouse:
     def create(self) -> None:
         for table in self.tables.values():
             table.create()
+
+    def register_views(self) -> None:
+        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)

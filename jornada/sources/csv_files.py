@@ -53,8 +53,9 @@ def _text() -> Column:
 
 def _fields(record: Column) -> Column:
     def unquoted(field: Column) -> Column:
-        inside = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inside).otherwise(field)
+        inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(record, ","))

@@ -75,9 +75,15 @@ class AppendOnlyTable(Table):
 class ReplaceableTable(Table):
     """A table in which each write replaces all earlier rows of the keys it holds, and no others."""
 
+    # Reads pay for superseded rows, so the table compacts itself when it has more versions than this.
+    max_versions = 16
+
     def replace(self, rows: DataFrame) -> int:
         """Delete and insert in one step, at the cost of writing only ``rows``. Returns their number."""
-        return self._write(rows.to(self.schema))
+        written = self._write(rows.to(self.schema))
+        if len(self._versions()) > self.max_versions:
+            self.compact()
+        return written
 
     def read(self) -> DataFrame:
         folders = self._versions()

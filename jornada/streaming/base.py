@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,11 @@ class StreamJob(ABC):
         self.output = output
         self.spark = output.spark
 
+    @classmethod
+    def with_data(cls, output: Output, data_dir: str) -> Self:
+        """The job, given whatever standing tables it needs from a data folder."""
+        return cls(output)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming query, with any state kept by Spark."""
         return stream

@@ -1,5 +1,7 @@
 """Series and forecasts that follow the bulletins as they arrive."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -14,6 +16,7 @@ from jornada.operators.series import pack
 from jornada.plans.bulletins.extraction import BULLETIN, extract_rates
 from jornada.plans.bulletins.series import rejected
 from jornada.plans.series.monthly import unemployment_series
+from jornada.sources.inputs import read_optional
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import DATE, DOUBLE, DOUBLES, INPUTS, LONG, RATE_COLUMNS, STRING, schema
 from jornada.sources.tables import AppendOnlyTable, ReplaceableTable
@@ -47,6 +50,14 @@ class MonthlyRefresh(StreamJob):
         self.outcomes = ReplaceableTable(self.spark, self.path("outcomes"), OUTCOMES, BULLETIN)
         self.series = ReplaceableTable(self.spark, self.path("series"), SERIES, [TERRITORY])
 
+    @classmethod
+    def with_data(cls, output: Output, data_dir: str) -> Self:
+        job = cls(output)
+        lines = None if job.history.has_rows() else read_optional(output.spark, data_dir, "monthly_rates")
+        if lines is not None:
+            job.load_history(lines)
+        return job
+
     def load_history(self, lines: DataFrame) -> int:
         """Store the months known from the series file; they take precedence over bulletins. Call this first."""
         return self.history.append_new(unemployment_series(lines))

@@ -1,5 +1,7 @@
 """Continuous loading of survey deliveries, with monthly totals by department."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import StructType
 from jornada.domain import MONTH
 from jornada.plans.microdata import people
 from jornada.plans.microdata.profiles import SURVEY_FILE
+from jornada.sources.inputs import read_table
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import DATE, DOUBLE, INPUTS, INT, LONG, STRING, schema
 from jornada.sources.tables import AppendOnlyTable, ReplaceableTable
@@ -36,6 +39,10 @@ class SurveyLoad(StreamJob):
         self.rejects = AppendOnlyTable(self.spark, self.path("rejects"), REJECTS, ["persona_id", "lote"], ["lote"])
         self.totals = ReplaceableTable(self.spark, self.path("totals"), TOTALS, [MONTH])
 
+    @classmethod
+    def with_data(cls, output: Output, data_dir: str) -> Self:
+        return cls(output, read_table(output.spark, data_dir, "departments"))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         month = F.when(people.in_year_folder(), people.survey_month())
         return people.with_department(stream, self.departments).withColumn(MONTH, month)

@@ -3,8 +3,10 @@
 import math
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -54,6 +56,23 @@ def rate_lines(series: dict[int, list], year: int = 2020, start: int = 0) -> lis
     return [rate_line(line, *point) for line, point in enumerate(points)]
 
 
+def two_year_start(values) -> tuple:
+    level = np.mean(values[:12])
+    return level, (np.mean(values[12:24]) - level) / 12, [value - level for value in values[:12]]
+
+
+def replay(values, alpha, beta, gamma, level, trend, season) -> SimpleNamespace:
+    """Holt-Winters one value at a time: the errors, the final level and six forecasts."""
+    season, errors, level = list(season), [], level + 0 * alpha
+    for index, value in enumerate(values):
+        error = value - (level + trend + season[index % 12])
+        level, trend = level + trend + alpha * error, trend + alpha * beta * error
+        season[index % 12] = season[index % 12] + gamma * error
+        errors.append(error)
+    forecasts = [level + (step + 1) * trend + season[(len(values) + step) % 12] for step in range(6)]
+    return SimpleNamespace(errors=np.array(errors), level=level, forecasts=forecasts)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     return sorted(map(tuple, rows.select(*(columns or "*")).collect()), key=_order)
