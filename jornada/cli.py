@@ -5,9 +5,11 @@ import logging
 from collections.abc import Sequence
 
 from jornada.catalog import JOBS, STREAMS, run_job
+from jornada.operators.columns import SchemaError
 from jornada.plans.warehouse.tables import Warehouse
 from jornada.reporting import log
 from jornada.session import build_session
+from jornada.sources import filesystem
 from jornada.sources.outputs import Output
 
 
@@ -15,7 +17,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (FileNotFoundError, SchemaError) as error:
+        raise SystemExit(f"jornada: {error}") from error
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -24,7 +29,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    output = _output(arguments)
+    output = _output(arguments, arguments.data)
     rows = run_job(arguments.job, output.spark, arguments.data, output.root)
     result = getattr(output, arguments.format)(f"results/{arguments.job}", rows)
     result.read().show(arguments.show)
@@ -32,7 +37,9 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _stream(arguments: argparse.Namespace) -> None:
-    job = STREAMS[arguments.stream].with_data(_output(arguments), arguments.data)
+    job = STREAMS[arguments.stream].with_data(_output(arguments, arguments.data, arguments.inbox), arguments.data)
+    if arguments.compact:
+        job.compact()
     if arguments.every:
         job.follow(arguments.inbox, arguments.every, arguments.files_per_batch).awaitTermination()
     else:
@@ -41,19 +48,24 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    output = _output(arguments)
+    output = _output(arguments, arguments.output)
     Warehouse(output).register_views()
     output.spark.sql(arguments.query).show(arguments.show, truncate=False)
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    output = _output(arguments)
+    output = _output(arguments, arguments.output)
     tables = Warehouse(output).tables
     output.report("compact", **{name: table.compact() for name, table in tables.items() if table.has_rows()})
 
 
-def _output(arguments: argparse.Namespace) -> Output:
-    return Output(build_session(arguments.master), arguments.output)
+def _output(arguments: argparse.Namespace, *required_folders: str) -> Output:
+    """Jobs skip absent inputs, so a mistyped folder has to be caught here or it would pass for a success."""
+    spark = build_session(arguments.master)
+    for folder in required_folders:
+        if not filesystem.exists(spark, folder):
+            raise FileNotFoundError(f"No such folder: {folder}")
+    return Output(spark, arguments.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,7 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=STREAMS, metavar="STREAM")
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else catch up and stop")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="most files in one batch; by default all that arrived")
+    stream.add_argument("--compact", action="store_true", help="first merge the versions of the stream's tables")
     stream.set_defaults(command=_stream)
 
     sql = commands.add_parser("sql", parents=[shared], help="query the warehouse tables with Spark SQL")

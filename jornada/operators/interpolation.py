@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jornada.domain import MONTH
 from jornada.functions.numbers import is_outside, keep_within
 from jornada.operators.joins import join_on
+from jornada.operators.series import in_time_order
 
 
 def repair_series(
@@ -36,12 +37,14 @@ def repair_series(
     )
     offsets = _holes_at_month_ends(checked, months, month, line, list(ranges))
 
-    forward = Window.partitionBy(*keys).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, 0)
-    placed = months.join(offsets, month, "left").withColumn("_at", F.sum("lineas").over(forward) - F.col("lineas"))
-    surrounded = placed.select(
-        *month, "lineas", "_at", *ranges, *(column for name in ranges for column in _neighbours(name, keys))
+    lines_so_far = F.sum("lineas").over(in_time_order(keys))
+    placed = months.join(offsets, month, "left").withColumn("_at", lines_so_far - F.col("lineas"))
+    kept = [*month, "lineas", "_at", *ranges]
+    return (
+        placed.select(*kept, *(column for name in ranges for column in _known_points(name, keys)))
+        .select("*", *(column for name in ranges for column in _neighbours(name, keys)))
+        .select(*month, *(_filled(name).alias(name) for name in ranges), "lineas")
     )
-    return surrounded.select(*month, *(_filled(name).alias(name) for name in ranges), "lineas")
 
 
 def _month_figures(name: str, line: str) -> list[Column]:
@@ -71,22 +74,28 @@ def _holes_at_month_ends(
     )
 
 
-def _neighbours(name: str, keys: Sequence[str]) -> list[Column]:
-    """The nearest known points on either side of a month's first line, and whether the series needs repair."""
-    series = Window.partitionBy(*keys)
-    earlier = series.orderBy(MONTH).rowsBetween(Window.unboundedPreceding, -1)
-    from_here_on = series.orderBy(F.desc(MONTH)).rowsBetween(Window.unboundedPreceding, 0)
-    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _known_points(name: str, keys: Sequence[str]) -> list[Column]:
+    """A month's first and last known value with their positions, and whether its series needs repair."""
+    whole_series = in_time_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def point(offset: Column, value: Column) -> Column:
-        return F.when(value.isNotNull(), F.struct((F.col("_at") + offset).alias("at"), value.alias("value")))
+    def point(offset: Column, column: str) -> Column:
+        placed = F.struct((F.col("_at") + offset).alias("at"), F.col(column).alias("value"))
+        return F.when(F.col(column).isNotNull(), placed).alias(column)
 
-    first = point(F.zeroifnull(f"{name}_leading"), F.col(f"{name}_first"))
-    last = point(F.col("lineas") - 1 - F.zeroifnull(f"{name}_trailing"), F.col(f"{name}_last"))
     return [
-        F.last(last, ignorenulls=True).over(earlier).alias(f"{name}_before"),
-        F.bool_or(f"{name}_outside").over(whole).alias(f"{name}_repair"),
-        F.last(first, ignorenulls=True).over(from_here_on).alias(f"{name}_after"),
+        point(F.zeroifnull(f"{name}_leading"), f"{name}_first"),
+        point(F.col("lineas") - 1 - F.zeroifnull(f"{name}_trailing"), f"{name}_last"),
+        F.bool_or(f"{name}_outside").over(whole_series).alias(f"{name}_repair"),
+    ]
+
+
+def _neighbours(name: str, keys: Sequence[str]) -> list[Column]:
+    """The nearest known points on either side of a month's first line."""
+    in_earlier_month = F.expr(f"lag(`{name}_last`) ignore nulls").over(in_time_order(keys))
+    in_later_month = F.expr(f"lead(`{name}_first`) ignore nulls").over(in_time_order(keys))
+    return [
+        in_earlier_month.alias(f"{name}_before"),
+        F.coalesce(f"{name}_first", in_later_month).alias(f"{name}_after"),
     ]
 
 

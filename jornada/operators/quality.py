@@ -81,7 +81,8 @@ def count_descents(
 
 def audit_checks(rows: DataFrame, broken_when: Mapping[str, Column]) -> DataFrame:
     """One audit row (``regla``, ``filas``, ``violaciones``) per named condition, all from one pass."""
-    counts = rows.agg(F.count("*").alias("filas"), *(F.count_if(test).alias(rule) for rule, test in broken_when.items()))
+    violations = [F.count_if(condition).alias(rule) for rule, condition in broken_when.items()]
+    counts = rows.agg(F.count("*").alias("filas"), *violations)
     return stack(counts, ["filas"], "regla", {rule: {"violaciones": F.col(rule)} for rule in broken_when})
 
 

@@ -1,6 +1,6 @@
 """Quantiles of groups too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,26 +13,32 @@ WEIGHT = "_weight"
 _SLICES_PER_LOG_UNIT = 1024
 
 
+def quantile(q: float, value_at: Callable[[Column], Column]) -> Column:
+    """Quantile ``q`` of ``n`` values, interpolated linearly, given the value at each rank from 0."""
+    position = q * (F.col("n") - 1)
+    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    return lower + (upper - lower) * (position - F.floor(position))
+
+
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """How often each non-null value occurs in each group. A very common value becomes a single row."""
     return rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias(WEIGHT))
 
 
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """From ``value_counts``: each group's ``n``, ``media`` and the named quantiles, interpolated linearly.
+    """From ``value_counts``: each group's ``n``, ``media`` and the named quantiles.
 
     Spark's ``percentile`` gathers a group's values in one task. Here the number line is cut into narrow
     slices, the slices are counted, and only the few that hold a wanted rank are sorted.
     """
     sliced = counts.withColumn("_slice", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_LOG_UNIT))
-    positions = {name: q * (F.col("n") - 1) for name, q in quantiles.items()}
 
     def holds(rank: Column) -> Column:
         return rank.between(F.col("_below"), F.col("_below") + F.col(WEIGHT) - 1)
 
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
     group = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranks = F.array(*(side(position) for position in positions.values() for side in (F.floor, F.ceil)))
+    ranks = F.array(*(side(q * (F.col("n") - 1)) for q in quantiles.values() for side in (F.floor, F.ceil)))
     wanted = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.sum(WEIGHT).alias(WEIGHT), F.sum(F.col(WEIGHT) * F.col(value).cast("double")).alias("_sum"))
@@ -52,12 +58,11 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, quantile
         "_below", F.col("_below") + F.sum(WEIGHT).over(by_value) - F.col(WEIGHT)
     )
 
-    def interpolated(position: Column) -> Column:
-        lower, upper = (F.max(F.when(holds(side(position)), F.col(value))) for side in (F.floor, F.ceil))
-        return lower + (upper - lower) * (position - F.floor(position))
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(holds(rank), F.col(value)))
 
     return ranked.groupBy(*keys, "n").agg(
-        F.max("media").alias("media"), *(interpolated(position).alias(name) for name, position in positions.items())
+        F.max("media").alias("media"), *(quantile(q, value_at).alias(name) for name, q in quantiles.items())
     )
 
 

@@ -1,7 +1,7 @@
 """Operators on monthly series.
 
-They expect one row per key and month. Reduce raw lines to that grain first: the calendar then bounds
-every window and array here, however many lines a key was sent.
+They expect one row per key and month, dated on its first day. Reduce raw lines to that grain first: the
+calendar then bounds every window and array here, however many lines a key was sent.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from jornada.domain import MONTH
 from jornada.functions.periods import month_number
+from jornada.operators.partitions import spread
 
 
 def in_time_order(keys: Sequence[str]) -> WindowSpec:
     """The one window that all series operators share, so that any number of them cost one sort."""
-    return Window.partitionBy(*keys).orderBy(month_number(MONTH))
+    return Window.partitionBy(*keys).orderBy(MONTH)
 
 
 def lags(value: str, keys: Sequence[str], distances: Iterable[int]) -> list[Column]:
@@ -40,7 +41,9 @@ def change_over_twelve_rows(value: str, keys: Sequence[str]) -> Column:
 
 def change_over_calendar_year(value: str, keys: Sequence[str]) -> Column:
     """The change from the same month of the year before, to 2 decimals; null if that month is missing."""
-    return F.round(F.col(value) - F.max(value).over(in_time_order(keys).rangeBetween(-12, -12)), 2)
+    series = ", ".join(f"`{key}`" for key in keys)
+    frame = "range between interval 1 year preceding and interval 1 year preceding"
+    return F.round(F.expr(f"`{value}` - max(`{value}`) over (partition by {series} order by {MONTH} {frame})"), 2)
 
 
 def with_month_indicators(rows: DataFrame, levels_from: DataFrame) -> DataFrame:
@@ -79,15 +82,10 @@ def gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def pack(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per series, ready for fitting: ``fechas`` and ``valores`` in order, ``n`` and ``ultima_fecha``.
-
-    Fitting costs far more per byte than reading. The partition count is therefore stated, which stops
-    adaptive execution from merging the small shuffle into a few long tasks.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """One row per series, ready for fitting: ``fechas`` and ``valores`` in order, ``n`` and ``ultima_fecha``."""
     point = F.when(F.col(value).isNotNull(), F.struct(MONTH, value))
     return (
-        rows.repartition(partitions, *keys)
+        spread(rows, *keys)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(point)).alias("_points"))
         .select(

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jornada.operators.joins import join_on
-from jornada.operators.quantiles import WEIGHT, exact_quantiles, value_counts
+from jornada.operators.quantiles import WEIGHT, exact_quantiles, quantile, value_counts
 from jornada.session import materialize
 
 _QUARTILES = {"p25": 0.25, "mediana": 0.5, "p75": 0.75}
 _BOX = {"q1": 0.25, "mediana": 0.5, "q3": 0.75}
 _WHISKER_REACH = 1.5
+_AS_PRINTED = "decimal(30,16)"
 
 
 def moments(value: str, population: bool = False) -> list[Column]:
@@ -56,10 +57,12 @@ def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def describe_series(rows: DataFrame, keys: Sequence[str], value: str, time: str) -> DataFrame:
     """``describe`` for series, with the latest value as ``ultimo``."""
+    latest = F.max_by(value, time).alias("ultimo")
     return (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys)
-        .agg(*moments(value), *_percentiles(value, _QUARTILES), F.max_by(value, time).alias("ultimo"))
+        .agg(*moments(value), F.sort_array(F.collect_list(value)).alias("_sorted"), latest)
+        .withColumns(_quantiles_of_sorted(_QUARTILES))
         .select(*keys, "n", "media", "desviacion", "minimo", *_QUARTILES, "maximo", "ultimo")
     )
 
@@ -85,8 +88,9 @@ def boxplot_series(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     boxes = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys)
-        .agg(F.count("*").alias("n"), *_percentiles(value, _BOX), F.collect_list(value).alias("_values"))
-        .withColumn("_inside", F.filter("_values", _within_fences))
+        .agg(F.count("*").alias("n"), F.sort_array(F.collect_list(value)).alias("_sorted"))
+        .withColumns(_quantiles_of_sorted(_BOX))
+        .withColumn("_inside", F.filter("_sorted", _within_fences))
     )
     whiskers = _whiskers(F.array_min("_inside"), F.array_max("_inside"))
     return boxes.select(*keys, "n", *_BOX, *whiskers, (F.col("n") - F.size("_inside")).alias("atipicos"))
@@ -99,28 +103,30 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int = 10)
     Values (under 1e14) are binned as the decimals they print as, so one on an edge never slips below it.
     """
     values = rows.where(F.col(value).isNotNull()).select(*keys, value)
-    exact = F.col(value).cast("decimal(30,16)")
     padding = F.when(varies(value), 0).otherwise(F.lit("0.5").cast("decimal(1,1)"))
-    spans = values.groupBy(*keys).agg((F.min(exact) - padding).alias("_low"), (F.max(exact) + padding).alias("_high"))
-    low, span = F.col("_low"), F.col("_high") - F.col("_low")
-    position = F.least(F.call_function("div", (exact - low) * bins, span), F.lit(bins - 1))
+    low, high = F.min(value).cast(_AS_PRINTED) - padding, F.max(value).cast(_AS_PRINTED) + padding
+    spans = values.groupBy(*keys).agg(
+        low.alias("_exact_low"),
+        (high - low).alias("_exact_span"),
+        low.cast("double").alias("_low"),
+        ((high - low).cast("double") / bins).alias("_width"),
+    )
+    # Decimal arithmetic is slow, so it decides only for the values that floating point puts close to an edge.
+    rough = (F.col(value) - F.col("_low")) / F.col("_width")
+    exact = F.call_function("div", (F.col(value).cast(_AS_PRINTED) - F.col("_exact_low")) * bins, "_exact_span")
+    position = F.least(F.when(F.abs(rough - F.rint(rough)) > 1e-3, F.floor(rough)).otherwise(exact), F.lit(bins - 1))
     counted = (
         join_on(values, spans, keys)
         .withColumn("_bin", position)
-        .groupBy(*keys, "_low", "_high")
+        .groupBy(*keys, "_low", "_width")
         .agg(
             F.array(*(F.count_if(F.col("_bin") == index) for index in range(bins))).alias("_counts"),
             F.avg(value).alias("media"),
         )
         .select("*", F.posexplode("_counts").alias("bin", "n"))
     )
-
-    def edge(index: Column) -> Column:
-        return low.cast("double") + span.cast("double") * index / bins
-
-    return counted.select(
-        *keys, "bin", edge(F.col("bin")).alias("desde"), edge(F.col("bin") + 1).alias("hasta"), "n", "media"
-    )
+    edges = [F.expr("_low + _width * bin").alias("desde"), F.expr("_low + _width * (bin + 1)").alias("hasta")]
+    return counted.select(*keys, "bin", *edges, "n", "media")
 
 
 def correlation_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -134,9 +140,8 @@ def correlation_matrix(rows: DataFrame, keys: Sequence[str], columns: Sequence[s
     return rows.groupBy(*keys).agg(F.array(*matrix).alias("_matrix")).select(*keys, F.inline("_matrix"))
 
 
-def _percentiles(value: str, quantiles: dict[str, float]) -> list[Column]:
-    together = F.percentile(value, list(quantiles.values()))
-    return [together[index].alias(name) for index, name in enumerate(quantiles)]
+def _quantiles_of_sorted(quantiles: dict[str, float]) -> dict[str, Column]:
+    return {name: quantile(q, lambda rank: F.get("_sorted", rank.cast("int"))) for name, q in quantiles.items()}
 
 
 def _within_fences(value: Column) -> Column:

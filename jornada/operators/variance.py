@@ -14,6 +14,7 @@ from jornada.functions.distributions import f_upper_tail, studentised_range_uppe
 from jornada.functions.numbers import without_noise
 from jornada.operators.columns import stack
 from jornada.operators.joins import join_on
+from jornada.operators.partitions import spread
 from jornada.operators.summaries import varies
 from jornada.session import materialize
 
@@ -80,12 +81,11 @@ def tukey_comparisons(rows: DataFrame, keys: Sequence[str], group: str, value: s
         names = {group: group, "size": "n", "mean": "media"}
         return [*keys, *(F.col(name).alias(f"{alias}_{suffix}") for name, alias in names.items())]
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     earlier = testable.select(*side("a"), "k", "n", "error_variance", F.pmod(F.xxhash64(group), blocks).alias("_block"))
     later = testable.select(*side("b"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block"))
     standard_error = F.sqrt(F.col("error_variance") / 2 * (1 / F.col("n_a") + 1 / F.col("n_b")))
     return (
-        earlier.repartition(partitions, *keys, "_block")
+        spread(earlier, *keys, "_block")
         .join(later.hint("shuffle_hash"), [*keys, "_block"])
         .where(F.col(f"{group}_a") < F.col(f"{group}_b"))
         .withColumn("diferencia", F.col("media_b") - F.col("media_a"))

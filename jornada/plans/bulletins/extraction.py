@@ -1,10 +1,13 @@
 """Reading a bulletin's three national rates from its prose or, failing that, from its tables."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jornada.domain import EMPLOYMENT, MONTH, MONTH_NAMES, PARTICIPATION, RATE_RANGES, RATES, TERRITORY, UNEMPLOYMENT
-from jornada.functions.numbers import keep_within, parse_decimal_comma
+from jornada.functions.numbers import parse_decimal_comma
 from jornada.functions.periods import first_of_month, month_of_name
 from jornada.plans.lake.layout import is_pdf
 
@@ -23,8 +26,9 @@ _LEAD_INS = {
 }
 _NATIONAL_ROW = r"total\s*nacional"
 
-# Java needs both flags before 'Ó' matches 'ó' and a no-break space counts as white space.
-_UNICODE_ANY_CASE = "(?iU)"
+# With this flag a no-break space counts as white space. Texts are lower-cased once, which is much faster
+# than searching them three times without regard to case.
+_UNICODE = "(?U)"
 
 
 def bulletin_month(name: Column) -> Column:
@@ -47,12 +51,12 @@ def extract_rates(pages: DataFrame) -> DataFrame:
         pages.where(is_pdf())
         .withColumn("from_table", _table_rates(F.col("filas_tabla")))
         .groupBy(*BULLETIN)
-        .agg(F.concat_ws("\n", *texts).alias("prose"), F.coalesce(*tables).alias("from_table"))
+        .agg(F.lower(F.concat_ws("\n", *texts)).alias("prose"), F.coalesce(*tables).alias("from_table"))
         .withColumns({"from_prose": _prose_rates(F.col("prose")), MONTH: bulletin_month(F.col("nombre"))})
     )
     outcome = (
         F.when(F.col(MONTH).isNull(), "nombre_invalido")
-        .when(_complete(F.col("from_prose")), "texto")
+        .when(_all_plausible(F.col("from_prose")), "texto")
         .when(F.col("from_table").isNotNull(), "tabla")
         .otherwise("sin_datos")
     )
@@ -64,9 +68,9 @@ def extract_rates(pages: DataFrame) -> DataFrame:
 
 
 def _prose_rates(prose: Column) -> Column:
-    """The figure after the first mention of each rate; null if there is none or it is implausible."""
-    figures = {rate: F.regexp_extract(prose, _UNICODE_ANY_CASE + _LEAD_INS[rate] + _FIGURE, 1) for rate in RATES}
-    return F.array(*(keep_within(parse_decimal_comma(figures[rate]), RATE_RANGES[rate]) for rate in RATES))
+    """The figure after the first mention of each rate, or null."""
+    figures = F.array(*(F.regexp_extract(prose, _UNICODE + _LEAD_INS[rate] + _FIGURE, 1) for rate in RATES))
+    return F.transform(figures, parse_decimal_comma)
 
 
 def _table_rates(rows: Column) -> Column:
@@ -78,10 +82,10 @@ def _table_rates(rows: Column) -> Column:
     def first_within(values: Column, bounds: tuple[float, float]) -> Column:
         return F.get(F.filter(values, lambda value: value.between(*bounds)), 0)
 
-    national = F.transform(F.filter(rows, lambda row: row.rlike(_UNICODE_ANY_CASE + _NATIONAL_ROW)), figures)
+    national = F.transform(F.filter(rows, lambda row: F.lower(row).rlike(_UNICODE + _NATIONAL_ROW)), figures)
     readings = F.transform(national, lambda values: F.array(*(first_within(values, RATE_RANGES[r]) for r in RATES)))
-    return F.get(F.filter(readings, _complete), 0)
+    return F.get(F.filter(readings, _all_plausible), 0)
 
 
-def _complete(rates: Column) -> Column:
-    return F.forall(rates, F.isnotnull)
+def _all_plausible(rates: Column) -> Column:
+    return reduce(operator.and_, (rates[index].between(*RATE_RANGES[rate]) for index, rate in enumerate(RATES)))

@@ -43,8 +43,8 @@ def sex_gap(workers: DataFrame) -> DataFrame:
     """Per territory and month, the informality rates of men, women and both, from the worker facts."""
 
     def counts(sex: str) -> tuple[Column, Column]:
-        informal, total = (F.when(F.col("sexo") == sex, F.col(name)) for name in ("ocupados_informal", "ocupados_total"))
-        return F.max(informal), F.max(total)
+        own = F.col("sexo") == sex
+        return F.max(F.when(own, F.col("ocupados_informal"))), F.max(F.when(own, F.col("ocupados_total")))
 
     (informal_men, men), (informal_women, women) = map(counts, sheets.SEX_LABELS)
     return (

@@ -1,10 +1,12 @@
 """What lies in the lake: its data files, and the columns of its CSV files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jornada.domain import TERRITORY
-from jornada.functions.text import readable_size
+from jornada.functions.text import header_name, readable_size
 from jornada.operators.quality import too_many_missing
 from jornada.plans.lake import layout
 from jornada.session import materialize
@@ -28,12 +30,12 @@ def inventory(files: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def csv_headers(files: DataFrame) -> DataFrame:
+def csv_headers(files: DataFrame, name_of: Callable[[Column], Column] = header_name) -> DataFrame:
     """Each file without its bytes: its ``columnas`` or the ``motivo`` why it cannot be read."""
-    return files.select(*FILE, csv_files.problem().alias("motivo"), csv_files.header().alias("columnas"))
+    return files.select(*FILE, csv_files.problem().alias("motivo"), csv_files.header(name_of).alias("columnas"))
 
 
-def csv_profiles(files: DataFrame) -> DataFrame:
+def csv_profiles(files: DataFrame, name_of: Callable[[Column], Column] = header_name) -> DataFrame:
     """``csv_headers`` with each file's ``registros``, ``duplicados`` and ``nulos``, one count per column.
 
     Equal records are merged first, across the cluster, so a large file is not profiled in one task.
@@ -56,7 +58,7 @@ def csv_profiles(files: DataFrame) -> DataFrame:
     )
     nulls = F.transform("columnas", lambda _, index: F.col("registros") - F.zeroifnull(F.col("filled")[index]))
     return (
-        csv_headers(files)
+        csv_headers(files, name_of)
         .join(counts, "archivo_id", "left")
         .fillna({"registros": 0, "duplicados": 0})
         .withColumn("nulos", nulls)

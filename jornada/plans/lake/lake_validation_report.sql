@@ -1,13 +1,14 @@
--- uses: lake_file_inventory, lake_csv_profile
+-- uses: lake_file_inventory, lake_csv_profile, csv_fields
 WITH files AS (
     SELECT *, CASE carpeta WHEN 'sena' THEN 'SENA' WHEN 'dane_boletines' THEN 'DANE_boletines'
                            WHEN 'filco' THEN 'FILCO' ELSE 'GEIH' END AS fuente
     FROM lake_file_inventory
     LEFT JOIN (
         SELECT archivo_id, bool_or(alerta) OR NOT list_has_all(
-                   list(columna), ['nombre_de_la_ocupaci_n', 'n_mero_de_inscritos_2019', 'n_mero_de_inscritos_2020']
+                   list(lower(campo)),
+                   ['nombre_de_la_ocupaci_n', 'n_mero_de_inscritos_2019', 'n_mero_de_inscritos_2020']
                ) AS dudoso
-        FROM lake_csv_profile GROUP BY ALL
+        FROM lake_csv_profile JOIN csv_fields USING (archivo_id, posicion) WHERE linea = 0 GROUP BY ALL
     ) USING (archivo_id)
     WHERE carpeta <> 'sena' OR nombre = 'sena_inscritos.csv'
 ), statuses AS (

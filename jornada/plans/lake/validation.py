@@ -40,8 +40,9 @@ def validation_reports(files: DataFrame, counted: DataFrame) -> DataFrame:
     """One nested row per territory: a ``resumen`` of the statuses, and the four ``fuentes``.
 
     A report has a fixed size. It counts the files and their alerts, which ``counted`` lists one by one.
+    The enrolment header is judged as written, case aside, so drift that the loaders absorb still warns.
     """
-    profiles = keep_first(csv_profiles(files.where(layout.is_enrolment_file())), [TERRITORY], ["archivo_id"])
+    profiles = keep_first(csv_profiles(files.where(layout.is_enrolment_file()), F.lower), [TERRITORY], ["archivo_id"])
     holdings = counted.groupBy(TERRITORY).agg(*(_holding(name).alias(name) for name in layout.SOURCES))
     statuses = F.col("fuentes.estado")
     summary = F.struct(

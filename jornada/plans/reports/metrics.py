@@ -48,6 +48,5 @@ def metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     lines, forecasts = read_table(spark, data_dir, "monthly_rates"), read_optional(spark, data_dir, "stored_forecasts")
     export = output.json("reports/metrics", metrics_documents(lines, forecasts))
     output.report("metrics_report", documents=export.count, json=export.path)
-    return export.read().select(TERRITORY, "datos.*", "indicadores_actuales.*", "modelo.*").withColumnRenamed(
-        "algoritmo", "modelo"
-    )
+    flat = export.read().select(TERRITORY, "datos.*", "indicadores_actuales.*", "modelo.*")
+    return flat.withColumnRenamed("algoritmo", "modelo")

@@ -74,4 +74,5 @@ def _yearly_rates(external: DataFrame) -> DataFrame:
 
 
 def _read_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comparison_values(read_table(spark, data_dir, "external_rates"), read_table(spark, data_dir, "monthly_rates"))
+    external, lines = (read_table(spark, data_dir, name) for name in ("external_rates", "monthly_rates"))
+    return comparison_values(external, lines)

@@ -1,31 +1,44 @@
 """Model inputs derived from the monthly series."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jornada.domain import TERRITORY, UNEMPLOYMENT
+from jornada.domain import MONTH, RATES, TERRITORY, UNEMPLOYMENT
 from jornada.operators import series
 from jornada.plans.series import monthly
 from jornada.sources.inputs import read_table
 
 LAGS = (1, 2, 3, 12)
 MEAN_WIDTHS = (3, 6)
-_RATE_KEYS = (TERRITORY, "indicador")
+
+
+def with_rate_features(rates: DataFrame, features: Callable[[str], list[Column]]) -> DataFrame:
+    """One row per month and rate (``indicador``), with its ``valor`` and the features of that rate's column.
+
+    The windows run before the rates are unpivoted, so they shuffle and sort a third of the rows.
+    """
+    bundles = {rate: F.struct(F.col(rate).alias("valor"), *features(rate)) for rate in RATES}
+    return monthly.by_indicator(rates.withColumns(bundles)).select(TERRITORY, MONTH, "indicador", "valor.*")
 
 
 def rates_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each rate's yearly change both by row and by calendar month; the two differ after a gap."""
-    return monthly.by_indicator(monthly.read_first_lines(spark, data_dir)).select(
-        "*",
-        series.change_over_twelve_rows("valor", _RATE_KEYS).alias("var_filas"),
-        series.change_over_calendar_year("valor", _RATE_KEYS).alias("var_calendario"),
+    return with_rate_features(
+        monthly.read_first_lines(spark, data_dir),
+        lambda rate: [
+            series.change_over_twelve_rows(rate, [TERRITORY]).alias("var_filas"),
+            series.change_over_calendar_year(rate, [TERRITORY]).alias("var_calendario"),
+        ],
     )
 
 
 def rates_lags_and_moving_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add lags and trailing means to every rate of every series. No row depends on a later month."""
-    return monthly.by_indicator(monthly.read_first_lines(spark, data_dir)).select(
-        "*", *series.lags("valor", _RATE_KEYS, LAGS), *series.moving_means("valor", _RATE_KEYS, MEAN_WIDTHS)
+    return with_rate_features(
+        monthly.read_first_lines(spark, data_dir),
+        lambda rate: series.lags(rate, [TERRITORY], LAGS) + series.moving_means(rate, [TERRITORY], MEAN_WIDTHS),
     )
 
 

@@ -10,7 +10,6 @@ from jornada.domain import CALENDAR_YEARS, MONTH, OCCUPATION, TERRITORY
 from jornada.functions.labels import department_code
 from jornada.operators.quality import audit_checks, audit_foreign_key, audit_unique_key
 from jornada.plans.microdata.people import has_valid_month
-from jornada.plans.warehouse.dimensions import load_dimension
 from jornada.plans.warehouse.facts import load_inputs
 from jornada.plans.warehouse.tables import Warehouse
 from jornada.sources.inputs import read_table
@@ -70,10 +69,8 @@ def warehouse_integrity_check(spark: SparkSession, data_dir: str, output_dir: st
     Informality facts name their city as the workbook spells it, so the last rule shows how many of them
     an exact join to the city dimension would lose.
     """
-    output = Output(spark, output_dir)
-    warehouse = load_inputs(output, data_dir, "enrolments", "monthly_rates", "survey_persons", "sheet_cells")
-    load_dimension(warehouse.cities, read_table(spark, data_dir, "cities"), "id_ciudad")
-    return audit_stored(warehouse)
+    inputs = ("departments", "cities", "enrolments", "monthly_rates", "survey_persons", "sheet_cells")
+    return audit_stored(load_inputs(Output(spark, output_dir), data_dir, *inputs))
 
 
 def _with_verdicts(audits: Iterable[DataFrame]) -> DataFrame:

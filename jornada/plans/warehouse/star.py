@@ -43,4 +43,4 @@ def star_schema_load(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output = Output(spark, output_dir)
     Warehouse(output).create()
-    return control_totals(load_inputs(output, data_dir, "enrolments", "monthly_rates", "survey_persons"))
+    return control_totals(load_inputs(output, data_dir, "departments", "enrolments", "monthly_rates", "survey_persons"))

@@ -5,7 +5,7 @@ the files' bytes (``contenido``) instead, so that any number of layouts load in
 becomes a row with a reason rather than an error.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ def problem() -> Column:
     return F.when(~F.is_valid_utf8(_text()), "no es UTF-8").when(~_text().rlike(r"[^\ufeff\r\n]"), "archivo vacío")
 
 
-def header() -> Column:
-    """A file's normalised column names; null if it cannot be read."""
-    return F.when(problem().isNull(), F.transform(_fields(F.regexp_extract(_text(), _RECORD, 1)), header_name))
+def header(name_of: Callable[[Column], Column] = header_name) -> Column:
+    """A file's column names, by default fully normalised; null if it cannot be read."""
+    return F.when(problem().isNull(), F.transform(_fields(F.regexp_extract(_text(), _RECORD, 1)), name_of))
 
 
 def records(files: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -12,6 +12,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jornada.operators.partitions import spread
+
 _LISTING = pa.schema([("path", pa.string()), ("is_file", pa.bool_()), ("changed_ns", pa.int64())])
 _LISTING_DDL = "path string, is_file boolean, changed_ns bigint"
 _LAYOUT = r"(?s)\A([0-9]+)/(?:(.*)/)?([^/]+)\z"
@@ -20,14 +22,13 @@ _LAYOUT = r"(?s)\A([0-9]+)/(?:(.*)/)?([^/]+)\z"
 def read_lake_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file below the numbered territory folders. ``archivo_id`` is a hash of its path within ``root``."""
     uri = root if "://" in root else Path(root).absolute().as_uri()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def listing(folders: DataFrame, recursive: bool) -> DataFrame:
         return folders.mapInArrow(lambda batches: _list(uri, batches, recursive), _LISTING_DDL)
 
     top = listing(spark.range(1, numPartitions=1).select(F.lit("").alias("path")), recursive=False)
-    territories = top.where(~F.col("is_file") & F.col("path").rlike(r"\A[0-9]+\z")).repartition(partitions, "path")
-    files = listing(territories, recursive=True).where("is_file").repartition(partitions, "path")
+    territories = spread(top.where(~F.col("is_file") & F.col("path").rlike(r"\A[0-9]+\z")), "path")
+    files = spread(listing(territories, recursive=True).where("is_file"), "path")
     return files.mapInArrow(lambda batches: _read(uri, batches), f"{_LISTING_DDL}, contenido binary").select(
         F.xxhash64("path").alias("archivo_id"),
         F.regexp_extract("path", _LAYOUT, 1).cast("bigint").alias("territorio_id"),

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import INPUTS
+from jornada.sources.tables import Table
 
 
 class StreamJob(ABC):
@@ -51,6 +52,12 @@ class StreamJob(ABC):
         """Keep processing files as they arrive, until the returned query is stopped."""
         return self._start(inbox, files_per_batch, processingTime=every)
 
+    def compact(self) -> None:
+        """Merge the versions that the batches left in each table. Call it while the job is not running."""
+        for table in vars(self).values():
+            if isinstance(table, Table) and table.has_rows():
+                table.compact()
+
     def path(self, table: str) -> str:
         return self.output.path(f"streams/{self.name}/{table}")
 

@@ -37,10 +37,10 @@ class LakeAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         this_batch = F.col("lote") == batch_id
+        totals = [F.count("*").alias("archivos"), F.sum("bytes").alias("bytes")]
         with cached(batch.withColumn("lote", F.lit(batch_id))) as files:
-            totals = files.groupBy(*self.arrivals.key).agg(F.count("*").alias("archivos"), F.sum("bytes").alias("bytes"))
             alerts = self.alerts.append_new(files.where("small"), among=this_batch)
-            folders = self.arrivals.append_new(totals, among=this_batch)
+            folders = self.arrivals.append_new(files.groupBy(*self.arrivals.key).agg(*totals), among=this_batch)
         self.output.report(self.name, batch=batch_id, folders=folders, alerts=alerts)
 
     def current(self) -> DataFrame:

@@ -52,8 +52,8 @@ class SurveyLoad(StreamJob):
         refused = batch.where(F.col(MONTH).isNull()).withColumns({"motivo": reason, "lote": F.lit(batch_id)})
         rejected = self.rejects.append_new(refused, among=F.col("lote") == batch_id)
 
-        # At most twelve values for each year of the survey.
-        touched = F.col(MONTH).isin(batch.agg(F.collect_set(MONTH)).first()[0])
+        # At most twelve values for each year of the survey; as literals they prune the stored partitions.
+        touched = F.col(MONTH).isin([row[MONTH] for row in batch.select(MONTH).dropna().distinct().collect()])
         arrived = batch.where(F.col(MONTH).isNotNull()).select(*PERSONS.names).dropDuplicates(["persona_id"])
         accepted = self.persons.append_new(arrived.hint("rebalance", MONTH), among=touched)
         self.totals.replace(_monthly_totals(self.persons.read().where(touched)))

@@ -7,8 +7,8 @@ import pytest
 from jornada.session import build_session
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import INPUTS
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import write_odd_tables
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -27,11 +27,14 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Small hand-made tables that are full of awkward rows."""
-    from tests.odd_tables import write_odd_tables
-
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUTS, []))
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> Output:
     return Output(spark, str(tmp_path / "output"))

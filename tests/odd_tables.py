@@ -72,7 +72,8 @@ def sheet(workbook: int, territory: int, name: str, rows: dict[int, list]) -> li
 
 def person(number: int, **answers) -> dict:
     place = {"carpeta": "2024", "archivo": "personas.csv", "mes": 1, "dpto": "31", "recibido": SOME_TIME}
-    return {"persona_id": number, "directorio": number // 3, "p6040": 30, "condicion": 1, "fex": 1.0, **place, **answers}
+    employed_adult = {"p6040": 30, "condicion": 1, "fex": 1.0}
+    return {"persona_id": number, "directorio": number // 3, **place, **employed_adult, **answers}
 
 
 def lake_file(number: int, territory: int, folder: str, name: str, content: bytes | str) -> dict:
@@ -100,8 +101,9 @@ def monthly_rates() -> list[dict]:
 
 
 def lake_files() -> list[dict]:
-    quoted = f'﻿{ENROLMENT_HEADER.upper()}\r\n"Guías, ""A""\r\nnuevos",T, 12 ,3.5\r\n x ,T,"12,5",1\r\n x ,T,"12,5",1'
-    survey = 'nota, P6020 ,MES,dpto,p6040,inglabo\n"a,b",2.0,3,5,28,ns/nr\n,9,13,KA,29,1\n,,2.0,ka,46,10.5\n,1,,31,14,\n'
+    quoted = f'\ufeff{ENROLMENT_HEADER.upper()}\r\n"Guías, ""A""\r\nnuevos",T, 12 ,3.5' + '\r\n x ,T,"12,5",1' * 2
+    survey = 'nota, P6020 ,MES,dpto,p6040,inglabo\n'
+    survey += '"a,b",2.0,3,5,28,ns/nr\n,9,13,KA,29,1\n,,2.0,ka,46,10.5\n,1,,31,14,\n'
     files = [
         (1, "sena", "sena_inscritos.csv", quoted),
         (1, "sena", "otro.csv", "a,b,c\n1\n1,2,3,4\n,,\n\n1\n"),
@@ -151,7 +153,7 @@ def _stored_forecasts() -> list[dict]:
 
 def _enrolments() -> list[dict]:
     lines = [
-        (5, " ÓPTICA a/b 3d\t", "Técnico", "12.7", "-12.7"),
+        (5, "\u00a0ÓPTICA a/b 3d\t", "Técnico", "12.7", "-12.7"),
         (5, "óptica A/B 3D", None, "100", "100"),
         (5, "óptica A/B 3D", None, "100", "100"),
         (5, 'guía "o\'neil",\r\n  (nivel\\a)', "", " 2.5 ", "3.5"),
@@ -188,7 +190,7 @@ def _catalog_links() -> list[dict]:
 
 
 def _bulletin_pages() -> list[dict]:
-    table = [None, "Total nacional 10,0", "Cabeceras 9,0 50,0 60,0", "TOTAL NACIONAL 164,2 8.5 72,0"]
+    table = [None, "Total nacional 10,0", "Cabeceras 9,0 50,0 60,0", "TOTAL\u00a0NACIONAL 164,2 8.5 72,0"]
     pages = [
         page(1, f"bol-GEIH-{MONTH_NAMES[index % 12]}{2023 + index // 12}.pdf", 1, prose(wave(index)))
         for index in range(31)
@@ -196,7 +198,7 @@ def _bulletin_pages() -> list[dict]:
     return [
         *pages,
         pages[0],
-        page(1, "BOL-GEIH-ENE2023.PDF", 1, prose(7.7).upper().replace(" ", " ")),
+        page(1, "BOL-GEIH-ENE2023.PDF", 1, prose(7.7).upper().replace(" ", "\u00a0")),
         page(2, "bol-GEIH-ene2024.pdf", 1, prose(8.8)[:27]),
         page(2, "bol-GEIH-ene2024.pdf", 2, None),
         page(2, "bol-GEIH-ene2024.pdf", 4, prose(8.8)[28:]),
@@ -216,13 +218,13 @@ def _bulletin_pages() -> list[dict]:
 def _sheet_cells() -> list[dict]:
     header = {
         10: ["1999", None, " 2023.0 ", None, "2024p", "", "2024", None, "2030"],
-        11: ["Ciudad", "Oct - dic", "ENE - mar", " nov-ene*", "Ene - mar", "Dic 25 - feb 26", "Nov21-Ene22", "Prom", "Abr"],
+        11: ["", "Oct - dic", "ENE - mar", " nov-ene*", "Ene - mar", "Dic 25 - feb 26", "Nov21-Ene22", "Prom", "Abr"],
     }
     cities = {
         12: ["Total nacional", "1", "56.785", "-", "57", "0", " 55.5 ", "1", "1"],
         13: ["Zurabón A.M. ", "1", "nan", "40.1", "40.2", "40.5", "40.2"],
         14: ["Zurabón A.M.", "1", "99", "99"],
-        15: ["PEÑA", "1", "56,3", "56.3*", None, "61.3", "61.3"],
+        15: ["PEN\u0303A", "1", "56,3", "56.3*", None, "61.3", "61.3"],
         16: ["Sin mapa", "1", "61.3", "", "", "61.3"],
         17: ["nan", "1", "1"],
         18: [None, "1", "1"],
@@ -274,6 +276,7 @@ def _survey_persons() -> list[dict]:
         "cotiza": [1, 2, 2, None, 1, 2],
         "fex": [*(10.5 + weight for weight in range(20)), 0.0, NAN, None],
     }
-    rows = [person(number, **dict(zip(answers, row))) for number, *row in zip(range(600), *map(cycle, answers.values()))]
+    combinations = zip(range(600), *map(cycle, answers.values()))
+    rows = [person(number, **dict(zip(answers, row))) for number, *row in combinations]
     yearly = [person(1000 + number, archivo="anual.csv", mes=None, rama2d=77, inglabo=5.0) for number in range(2)]
     return [*rows, *rows[:40], *rows[:3], *yearly]

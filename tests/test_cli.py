@@ -1,3 +1,5 @@
+import pytest
+
 from jornada.catalog import JOBS, STREAMS
 from jornada.cli import main
 from tests.odd_tables import lake_file
@@ -20,5 +22,11 @@ def test_load_compact_and_query(spark, odd_dir, output, capsys):
 
 def test_stream_catches_up_and_stops(spark, tmp_path, output, capsys):
     inbox = write_inputs(tmp_path / "inbox", lake_files=[lake_file(1, 1, "a", "corto.pdf", b"x")])
-    main(["stream", "lake_alerts_stream", "--inbox", inbox, "--output", output.root])
-    assert "corto.pdf" in capsys.readouterr().out
+    for options in ([], ["--compact"]):
+        main(["stream", "lake_alerts_stream", "--inbox", inbox, "--output", output.root, *options])
+        assert "[corto.pdf]" in capsys.readouterr().out
+
+
+def test_a_mistyped_data_folder_is_an_error(spark, tmp_path, output):
+    with pytest.raises(SystemExit, match="No such folder"):
+        main(["run", "star_schema_load", "--data", str(tmp_path / "nowhere"), "--output", output.root])

@@ -42,12 +42,12 @@ def test_clipping_keeps_null(check):
 
 
 def test_strip_and_title_case_agree_with_python(check):
-    names = [" ÓPTICA a/b 3d\t", "o'neil  (nivel\na)", "3d", "", " ", "ñandú-güero", "x y", "a_b.c"]
+    names = ["\u00a0ÓPTICA a/b 3d\t", "o'neil  (nivel\na)", "3d", "", " ", "ñandú-güero", "x\u2003y", "a_b.c"]
     check(lambda given: text.title_case(text.strip(given)), "string", {name: name.strip().title() for name in names})
 
 
 def test_spelling_key(check):
-    cases = {"Zurabón A.M.": "zurabonam", "ZURABÓN AM": "zurabonam", "Peña 2": "pena2", "Güí": "gui"}
+    cases = {"Zurabón A.M.": "zurabonam", "ZURABO\u0301N AM": "zurabonam", "Peña 2": "pena2", "Güí": "gui"}
     check(text.spelling_key, "string", cases)
 
 

@@ -61,10 +61,10 @@ def test_validation_report_nests_summary_alerts_and_profile(spark, run):
     enrolment, bulletins, survey, _ = report["fuentes"]
     counts = {"total_fuentes": 4, "ok": 1, "advertencia": 2, "parcial": 1, "pendiente": 0, "error": 0}
     assert report["resumen"] == {**counts, "listo_para_f3": True}
-    columns = ["nivel", "nombre_de_la_ocupaci_n"]
+    columns = ["nivel", "nombre de la ocupaci n"]
     assert enrolment["perfil"] == {"registros": 1, "columnas": columns, "nulos": [1, 0], "duplicados": 0}
     assert enrolment["alertas"] == [
-        "faltan columnas: n_mero_de_inscritos_2019, n_mero_de_inscritos_2020",
+        "faltan columnas: nombre_de_la_ocupaci_n, n_mero_de_inscritos_2019, n_mero_de_inscritos_2020",
         "más del 20% de campos vacíos en: nivel",
     ]
     assert bulletins["alertas"] == ["PDF de menos de 50000 bytes: 1"]

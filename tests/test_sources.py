@@ -25,7 +25,7 @@ from tests.odd_tables import lake_files
 from tests.support import tuples
 
 ENTRIES = schema(key=INT, value=STRING)
-AWKWARD_TEXTS = [None, "", " a ", "\t", "a,b", '"', '""', "a\\", '\\"', "a\r\nb", "a\rb", "a\nb", "#", "﻿ñ"]
+AWKWARD_TEXTS = [None, "", " a ", "\t", "a,b", '"', '""', "a\\", '\\"', "a\r\nb", "a\rb", "a\nb", "#", "\ufeffñ"]
 
 
 @pytest.fixture
@@ -105,12 +105,12 @@ def test_csv_records_agree_with_pythons_reader(spark):
     csv.field_size_limit(10**6)
     parsed = [[record for record in csv.reader(io.StringIO(text, newline="")) if record] for text in texts]
     expected = [(file, line, fields) for file, rows in enumerate(parsed) for line, fields in enumerate(rows) if line]
-    files = spark.createDataFrame([(file, text.encode()) for file, text in enumerate(texts)], "id int, contenido binary")
+    files = spark.createDataFrame(list(enumerate(map(str.encode, texts))), "id int, contenido binary")
     assert tuples(csv_files.records(files, ["id"])) == expected
 
 
 def test_a_single_publishers_csv_gets_a_territory_and_line_numbers(spark, tmp_path):
-    text = "﻿Fecha,tasa_desocupacion,mes,otra\n2024-02-01,9.5,2.0,x\n2024-01-01,n/d,1,x\n"
+    text = "\ufeffFecha,tasa_desocupacion,mes,otra\n2024-02-01,9.5,2.0,x\n2024-01-01,n/d,1,x\n"
     (tmp_path / "monthly_rates.csv").write_text(text, encoding="utf-8")
     rows = read_table(spark, str(tmp_path), "monthly_rates")
     assert tuples(rows, "fila_id", "territorio_id", "fecha", "mes", "tasa_desocupacion", "tasa_ocupacion") == [

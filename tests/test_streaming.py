@@ -91,8 +91,9 @@ def test_survey_load(output, deliver, table):
     job = SurveyLoad(output, table("departments", DEPARTMENTS))
     first = [person(1, inglabo=10.0), person(2, carpeta="2025", mes=12, dpto="5", condicion=2, inglabo=NAN)]
     refused = [person(5, mes=None), person(6, mes=13), person(7, carpeta="_temp_downloads")]
+    late = [person(3, inglabo=5.0), person(4, dpto="zz", inglabo=-1.0)]
     deliver(job, first * 2)
-    deliver(job, [*first, person(3, inglabo=5.0), person(4, dpto="zz", inglabo=-1.0), *refused], killed_after=job.persons)
+    deliver(job, first + late + refused, killed_after=job.persons)
     deliver(job, [person(8, mes=0)])
     assert tuples(job.current()) == [
         (date(2024, 1, 1), None, 1, 1, 0, 0.0),
@@ -117,7 +118,8 @@ def test_models_advance_as_if_line_by_line(output, deliver):
     for key, rates in sorted(accepted.items()):
         if len(values := list(rates.values())) >= 24:
             end = replay(values, 0.3, 0.05, 0.2, *two_year_start(values))
-            expected.append((key, len(values), skipped[key], max(rates), *map(pytest.approx, (end.level, end.forecasts[0]))))
+            level, next_month = pytest.approx(end.level), pytest.approx(end.forecasts[0])
+            expected.append((key, len(values), skipped[key], max(rates), level, next_month))
 
     job = HoltWintersUpdate(output)
     deliver(job, lines[:15])
@@ -145,7 +147,7 @@ def test_monthly_refresh(spark, output, deliver, tmp_path, reports):
 
     final = write_inputs(tmp_path / "final", monthly_rates=rate_lines({1: [*history[1], 10.5], 2: history[2]}))
     forecasts = tuples(saved_model_forecast(spark, final), "territorio_id", "fecha", "td_predicha")
-    expected = [(key, month(index), "historico", rate, None) for key in (1, 2) for index, rate in enumerate(history[key])]
+    expected = [(key, month(i), "historico", rate, None) for key in (1, 2) for i, rate in enumerate(history[key])]
     expected += [(1, month(24), "boletin", 10.5, None), (3, month(24), "boletin", 7.0, None)]
     expected += [(key, day, "prediccion", None, round(rate, 2)) for key, day, rate in forecasts]
     assert tuples(job.current()) == sorted(expected)
