@@ -57,14 +57,9 @@ def safe_file_name(text: Column, extensions: tuple[str, ...], max_length: int =
 
 def readable_size(size: Column) -> Column:
     """A byte count such as '48.8 KB', in the largest unit that leaves at least 1."""
-
-    def in_unit(power: int) -> Column:
-        amount = F.bround(size / 1024**power, 1).cast("decimal(20,1)")
-        return F.concat(amount.cast("string"), F.lit(f" {_SIZE_UNITS[power]}"))
-
-    largest = len(_SIZE_UNITS) - 1
-    smaller = [F.when(size < 1024 ** (power + 1), in_unit(power)) for power in range(largest)]
-    return F.coalesce(*smaller, in_unit(largest))
+    power = F.least(F.floor((F.length(F.bin(size)) - 1) / 10), F.lit(len(_SIZE_UNITS) - 1)).cast("int")
+    amount = F.bround(size / F.pow(1024, power), 1).cast("decimal(20,1)")
+    return F.concat(amount.cast("string"), F.lit(" "), F.get(F.lit(list(_SIZE_UNITS)), power))
 
 
 def _any_of(literals: Iterable[str]) -> str:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from jornada.session import PARTITIONS_SETTING
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash the rows over all of the session's shuffle partitions.
@@ -9,4 +11,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution merges partitions by their bytes, which would leave a step such as model fitting
     with a few long tasks. It leaves a stated partition count alone.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get(PARTITIONS_SETTING)), *keys)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jornada.operators.joins import join_on
+from jornada.session import materialize
 
 WEIGHT = "_weight"
 
-# Each slice spans about 0.1% of a value's magnitude; all finite doubles fit in 1.5 million slices.
-_SLICES_PER_LOG_UNIT = 1024
+_MAX_SORTED = 50_000
 
 
 def quantile(q: float, value_at: Callable[[Column], Column]) -> Column:
@@ -25,45 +25,41 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias(WEIGHT))
 
 
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    counts: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], max_sorted: int = _MAX_SORTED
+) -> DataFrame:
     """From ``value_counts``: each group's ``n``, ``media`` and the named quantiles.
 
-    Spark's ``percentile`` gathers a group's values in one task. Here the number line is cut into narrow
-    slices, the slices are counted, and only the few that hold a wanted rank are sorted.
+    Spark's ``percentile`` gathers a group's values in one task. Here a group with more than ``max_sorted``
+    distinct values is cut into that many slices, and only the slices that hold a wanted rank are kept,
+    until they are small enough to sort. One or two passes do that for any realistic group.
     """
-    sliced = counts.withColumn("_slice", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_LOG_UNIT))
+    number, weight, below = F.col(value).cast("double"), F.col(WEIGHT), F.col("_below")
+    extent = [F.min(number).alias("_low"), F.max(number).alias("_high"), F.count("*").alias("_distinct")]
+    wanted_ranks = F.array(*(side(q * (F.col("n") - 1)) for q in quantiles.values() for side in (F.floor, F.ceil)))
 
     def holds(rank: Column) -> Column:
-        return rank.between(F.col("_below"), F.col("_below") + F.col(WEIGHT) - 1)
-
-    by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    group = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranks = F.array(*(side(q * (F.col("n") - 1)) for q in quantiles.values() for side in (F.floor, F.ceil)))
-    wanted = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(WEIGHT).alias(WEIGHT), F.sum(F.col(WEIGHT) * F.col(value).cast("double")).alias("_sum"))
-        .withColumns(
-            {
-                "_below": F.sum(WEIGHT).over(by_slice) - F.col(WEIGHT),
-                "n": F.sum(WEIGHT).over(group),
-                "media": F.sum("_sum").over(group) / F.sum(WEIGHT).over(group),
-            }
-        )
-        .where(F.exists(ranks, holds))
-        .drop(WEIGHT, "_sum")
-    )
+        return rank.between(below, below + weight - 1)
 
-    by_value = Window.partitionBy(*keys, "_slice").orderBy(value)
-    ranked = join_on(sliced, wanted, [*keys, "_slice"]).withColumn(
-        "_below", F.col("_below") + F.sum(WEIGHT).over(by_value) - F.col(WEIGHT)
-    )
+    def values_in(slices: DataFrame) -> DataFrame:
+        return join_on(counts, slices, keys).where(number.between(F.col("_low"), F.col("_high")))
+
+    def wanted(pieces: DataFrame, order: str) -> DataFrame:
+        """The pieces of a slice that hold a wanted rank; ``_below`` counts the group's values before each."""
+        up_to_here = F.sum(weight).over(Window.partitionBy(*keys, "_below").orderBy(order))
+        return pieces.withColumn("_below", below + up_to_here - weight).where(F.exists(wanted_ranks, holds))
+
+    totals = [F.sum(weight).alias("n"), (F.sum(weight * number) / F.sum(weight)).alias("media")]
+    slices = materialize(counts.groupBy(*keys).agg(*totals, F.lit(0).alias("_below"), *extent))
+    while not slices.where((F.col("_distinct") > max_sorted) & (F.col("_low") < F.col("_high"))).isEmpty():
+        parts = values_in(slices).groupBy(*keys, "n", "media", "_below", _part(number, max_sorted).alias("_part"))
+        slices = materialize(wanted(parts.agg(*extent, F.sum(weight).alias(WEIGHT)), "_part").drop("_part", WEIGHT))
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when(holds(rank), F.col(value)))
+        return F.max(F.when(holds(rank), number))
 
-    return ranked.groupBy(*keys, "n").agg(
-        F.max("media").alias("media"), *(quantile(q, value_at).alias(name) for name, q in quantiles.items())
-    )
+    results = [quantile(q, value_at).alias(name) for name, q in quantiles.items()]
+    return wanted(values_in(slices), value).groupBy(*keys, "n", "media").agg(*results)
 
 
 def approximate_percentiles(
@@ -77,3 +73,10 @@ def approximate_percentiles(
         .select(*keys, "n", F.explode("_estimates").alias("percentil", "valor"))
         .select(*keys, "percentil", "n", "valor")
     )
+
+
+def _part(value: Column, parts: int) -> Column:
+    """Which equal part of its slice a value is in. The extremes get their own, so that every cut makes progress."""
+    low, high = F.col("_low"), F.col("_high")
+    share = F.nanvl(F.try_divide(value - low, high - low), F.lit(0.0))
+    return F.when(value == low, -1).when(value == high, parts + 1).otherwise(F.floor(share * parts))

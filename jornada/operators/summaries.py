@@ -1,7 +1,7 @@
 """Descriptive statistics per group.
 
 ``describe`` and ``boxplot`` work on groups of any size. Their ``_series`` twins take one pass instead of
-three but hold a group's values in memory, so they are for groups that the calendar bounds.
+several but hold a group's values in memory, so they are for groups that the calendar bounds.
 """
 
 from collections.abc import Sequence

@@ -17,7 +17,7 @@ STATUSES = (OK, WARNING, PARTIAL, PENDING, ERROR) = ("OK", "ADVERTENCIA", "PARCI
 REQUIRED_ENROLMENT_COLUMNS = (OCCUPATION, *ENROLMENT_COUNTS.values())
 
 # Each source's status when it has nothing usable, and when it has files but also alerts.
-_VERDICTS = {
+_STATUS_RULES = {
     "SENA": (ERROR, WARNING),
     "DANE_boletines": (ERROR, WARNING),
     "GEIH": (PENDING, PARTIAL),
@@ -40,7 +40,7 @@ def validation_reports(files: DataFrame, counted: DataFrame) -> DataFrame:
     """One nested row per territory: a ``resumen`` of the statuses, and the four ``fuentes``.
 
     A report has a fixed size. It counts the files and their alerts, which ``counted`` lists one by one.
-    The enrolment header is judged as written, case aside, so drift that the loaders absorb still warns.
+    The enrolment header is taken as written, case aside, so drift that the loaders absorb still warns.
     """
     profiles = keep_first(csv_profiles(files.where(layout.is_enrolment_file()), F.lower), [TERRITORY], ["archivo_id"])
     holdings = counted.groupBy(TERRITORY).agg(*(_holding(name).alias(name) for name in layout.SOURCES))
@@ -109,7 +109,7 @@ def _source_report(source: str) -> Column:
         profile = F.when(usable, F.struct("registros", "columnas", "nulos", "duplicados"))
         alerts += _enrolment_alerts()
     raised = F.array_compact(F.array(*alerts))
-    unusable_status, alert_status = _VERDICTS[source]
+    unusable_status, alert_status = _STATUS_RULES[source]
     return F.struct(
         F.lit(source).alias("fuente"),
         F.when(~usable, unusable_status).when(F.size(raised) > 0, alert_status).otherwise(OK).alias("estado"),

@@ -1,4 +1,4 @@
-"""Data tests as queries: they return counts and verdicts per territory or run instead of stopping at a failure.
+"""Data tests as queries: they return counts and flags per territory or run instead of stopping at a failure.
 
 The suites read their input as it was delivered, because its columns and types are under test too.
 """

@@ -37,7 +37,7 @@ def audit_stored(warehouse: Warehouse) -> DataFrame:
         audit_foreign_key(tables[fact].read(), f"{fact}->{dimension}", key, tables[dimension].read())
         for fact, dimension, key in FOREIGN_KEYS
     ]
-    return _with_verdicts(unique + foreign)
+    return _combined(unique + foreign)
 
 
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "ocupacion_largo": F.length(OCCUPATION) > MAX_OCCUPATION_LENGTH,
         "nivel_largo": F.length("nivel") > MAX_LEVEL_LENGTH,
     }
-    return _with_verdicts(
+    return _combined(
         [
             audit_unique_key(departments, "codigo_unico", ["codigo_dane"]),
             audit_unique_key(read("cities"), "ciudad_unica", [TERRITORY, "ciudad"]),
@@ -73,5 +73,5 @@ def warehouse_integrity_check(spark: SparkSession, data_dir: str, output_dir: st
     return audit_stored(load_inputs(Output(spark, output_dir), data_dir, *inputs))
 
 
-def _with_verdicts(audits: Iterable[DataFrame]) -> DataFrame:
+def _combined(audits: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, audits).selectExpr("regla", "filas", "violaciones", "violaciones = 0 as ok")

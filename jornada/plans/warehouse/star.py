@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jornada.domain import UNEMPLOYMENT
+from jornada.domain import MONTH, UNEMPLOYMENT
 from jornada.plans.warehouse.facts import load_inputs
 from jornada.plans.warehouse.tables import SURVEY, Warehouse
 from jornada.sources.outputs import Output
@@ -11,12 +11,8 @@ from jornada.sources.outputs import Output
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per source and period of the stored facts: rows, rows with a department, and the sum of the main measure."""
-    measures = {
-        "fact_demanda_sena": F.col("inscritos"),
-        "fact_mercado_laboral": F.when(F.col("fuente") == SURVEY, F.col("ingreso_laboral")).otherwise(
-            F.col(UNEMPLOYMENT)
-        ),
-    }
+    labour_measure = F.when(F.col("fuente") == SURVEY, F.col("ingreso_laboral")).otherwise(F.col(UNEMPLOYMENT))
+    measures = {"fact_demanda_sena": F.col("inscritos"), "fact_mercado_laboral": labour_measure}
     demand, labour = (
         warehouse.tables[name]
         .read()
@@ -31,7 +27,8 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
     return (
         demand.unionByName(labour)
-        .join(warehouse.calendar.read(), "id_periodo")
+        .join(warehouse.periods(), "id_periodo")
+        .withColumnRenamed(MONTH, "fecha_inicio")
         .select("tabla", "fuente", "id_periodo", "fecha_inicio", "filas", "con_departamento", "suma")
     )
 

@@ -1,8 +1,10 @@
 """The tables of the star schema: three dimensions, three facts and the published forecasts."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from jornada.domain import TERRITORY
+from jornada.domain import MONTH, TERRITORY
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import DATE, DOUBLE, INPUTS, INT, LONG, RATE_COLUMNS, STRING, schema
 from jornada.sources.tables import AppendOnlyTable, ReplaceableTable, Table
@@ -88,6 +90,10 @@ class Warehouse:
         for table in self.tables.values():
             table.create()
 
+    def periods(self) -> DataFrame:
+        """Each stored ``id_periodo`` and its month, to be broadcast: the calendar's key allows twelve rows a year."""
+        return F.broadcast(self.calendar.read().select("id_periodo", F.col("fecha_inicio").alias(MONTH)))
+
     def register_views(self) -> None:
         """Make the tables, as they are now, available to ``spark.sql`` under their names."""
         for name, table in self.tables.items():

@@ -10,6 +10,7 @@ WITH rules (regla, filas, violaciones) AS (
     UNION ALL SELECT 'fact_demanda_sena' || unnest(['', '->dim_periodo']), count(*), 0 FROM enrolment_fact_load
     UNION ALL SELECT 'fact_informalidad' || unnest(['', '->dim_periodo']), count(*), 0 FROM informality_fact_load
     UNION ALL SELECT 'fact_informalidad->dim_ciudad', count(*), count(*) - count(id_ciudad)
-              FROM informality_fact_load LEFT JOIN cities USING (territorio_id, ciudad)
+              FROM informality_fact_load
+              LEFT JOIN (SELECT DISTINCT ON (territorio_id, ciudad) * FROM cities) USING (territorio_id, ciudad)
 )
 SELECT *, violaciones = 0 AS ok FROM rules

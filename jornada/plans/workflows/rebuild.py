@@ -19,6 +19,10 @@ from jornada.sources.outputs import Output
 
 _SOURCES = ("lake_files", "bulletin_pages", "sheet_cells", "enrolments")
 
+# The parsed series has one line per month, so all its lines can share a number. It is the highest one, which
+# lets a series file loaded into the same warehouse take precedence, as it does in the monthly refresh.
+_BULLETIN_LINE = 2**63 - 1
+
 
 def end_to_end_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the lake, parse the bulletins, load the warehouse and forecast; count what each territory got.
@@ -39,8 +43,7 @@ def end_to_end_rebuild(spark: SparkSession, data_dir: str, output_dir: str | Non
     series = publish_bulletin_series(admitted("bulletin_pages"), output).read()
 
     load_calendar(warehouse)
-    # The parsed series has one line per month, so territory and period alone identify its facts.
-    facts.load_rates(warehouse, series.withColumn(LINE, F.lit(0)))
+    facts.load_rates(warehouse, series.withColumn(LINE, F.lit(_BULLETIN_LINE)))
     facts.load_informality(warehouse, admitted("sheet_cells"))
     facts.load_enrolments(warehouse, admitted("enrolments"))
 

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -21,7 +23,10 @@ _SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("jornada").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _on_one_machine(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _on_one_machine(spark):
         raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="jornada-"))
     return context.getCheckpointDir()
@@ -49,3 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_work_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

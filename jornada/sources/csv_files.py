@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from jornada.functions.text import header_name
 
+# Options that make Spark's own reader and writer follow RFC 4180. By default they escape with a backslash,
+# and the reader swallows a NUL character before a quote.
+STANDARD_CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 # A record starts after any byte-order mark and blank lines, and holds line breaks only inside quotes.

@@ -1,6 +1,7 @@
 """Reading the input tables of a data folder.
 
-Each is stored as ``<name>.parquet`` or ``<name>.csv``. The lake may also be a tree of real files in ``lake_files/``.
+Each is stored as ``<name>.parquet``, as ``<name>.csv``, or in ``<name>/`` as a decoding job published it. The
+lake may also be a tree of real files in ``lake_files/``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from jornada.domain import TERRITORY
 from jornada.operators.columns import conform, normalise_names
-from jornada.sources import filesystem
+from jornada.sources import filesystem, versions
+from jornada.sources.csv_files import STANDARD_CSV
 from jornada.sources.lake_tree import read_lake_tree
 from jornada.sources.schemas import INPUTS
 
@@ -42,6 +44,8 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
         return _with_identifiers(normalise_names(spark.read.parquet(f"{base}.parquet")), INPUTS[name])
     if filesystem.exists(spark, f"{base}.csv"):
         return read_csv(spark, f"{base}.csv", INPUTS[name])
+    if published := versions.current_versions(spark, base):
+        return spark.read.parquet(published[-1])
     if name == "lake_files" and filesystem.exists(spark, base):
         return read_lake_tree(spark, base)
     return None
@@ -49,13 +53,16 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """CSV with a header, in any column order. Declared columns get their types and other columns stay text."""
-    text = normalise_names(spark.read.csv(path, header=True, escape='"', multiLine=True))
+    text = normalise_names(spark.read.csv(path, multiLine=True, **STANDARD_CSV))
     typed = StructType([declared[field.name] if field.name in declared.names else field for field in text.schema])
     return _with_identifiers(conform(text, typed), declared)
 
 
 def _with_identifiers(rows: DataFrame, declared: StructType) -> DataFrame:
-    """A single publisher's file names no territory and no line numbers; supply them."""
+    """A single publisher's file names no territory and no line numbers; supply them.
+
+    The numbers repeat from run to run only for a single file, so a delivery of many should bring its own.
+    """
     defaults = {TERRITORY: F.lit(_SOLE_TERRITORY).cast("bigint")}
     defaults.update(dict.fromkeys(_LINE_NUMBERS, F.monotonically_increasing_id()))
     absent = set(declared.names) - set(rows.columns)

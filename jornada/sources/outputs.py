@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from jornada import reporting
 from jornada.session import new_work_folder
 from jornada.sources import filesystem, versions
+from jornada.sources.csv_files import STANDARD_CSV
 
-_CSV = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_CSV = {**STANDARD_CSV, "lineSep": "\n"}
 _WRITE_OPTIONS = {
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     "json": {"ignoreNullFields": False},

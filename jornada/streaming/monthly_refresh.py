@@ -37,7 +37,8 @@ class MonthlyRefresh(StreamJob):
     """Parse arriving bulletins, add the months that the history lacks, and forecast the changed territories again.
 
     A bulletin's pages may come apart, and a late page can complete or overturn it. So pages are kept,
-    and every bulletin that a batch touches is parsed again from all of its pages.
+    and every bulletin that a batch touches is parsed again from all of its pages. Its outcome is logged
+    in ``outcomes``, with the reason if it is rejected.
     """
 
     name = "monthly_refresh_stream"

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from jornada.catalog import JOBS, STREAMS
@@ -11,6 +13,11 @@ def test_list_describes_every_job_and_stream(capsys):
     assert [line.split(maxsplit=1)[0] for line in capsys.readouterr().out.splitlines()] == [*JOBS, *STREAMS]
 
 
+def test_the_job_list_in_the_docs_is_complete():
+    docs = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in (*JOBS, *STREAMS) if f"| `{name}` |" not in docs] == []
+
+
 def test_load_compact_and_query(spark, odd_dir, output, capsys):
     main(["run", "enrolment_fact_load", "--data", odd_dir, "--output", output.root, "--format", "csv"])
     assert f"54 rows in {output.latest('results/enrolment_fact_load')}" in capsys.readouterr().out

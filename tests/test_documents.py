@@ -6,7 +6,7 @@ import zlib
 
 import pytest
 
-from jornada.plans.bulletins.extraction import extract_rates
+from jornada.plans.bulletins.series import bulletin_extraction_log
 from jornada.plans.lake.documents import bulletin_pdf_decode, workbook_decode
 from jornada.sources import pdf
 from tests.odd_tables import lake_file
@@ -62,7 +62,8 @@ def test_bulletins_decode_into_pages_that_give_their_rates(spark, tmp_path, outp
         (2, "Total nacional 9,5 50,1 72,0", ["Total nacional 9,5 50,1 72,0"]),
         (3, "", []),
     ]
-    assert tuples(extract_rates(pages), "resultado", "tasa_desocupacion") == [("tabla", 9.5)]
+    extracted = bulletin_extraction_log(spark, output.path("decoded"))
+    assert tuples(extracted, "resultado", "tasa_desocupacion") == [("tabla", 9.5)]
     set_aside = spark.read.json(output.latest("logs/undecoded_bulletin_pages"))
     assert tuples(set_aside, "nombre") == [("cortado.pdf",), ("vacío.PDF",)]
 

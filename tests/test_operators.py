@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from jornada.operators import columns, quality, ranking, summaries
+from jornada.operators import columns, quality, quantiles, ranking, summaries
 from jornada.operators.interpolation import repair_series
 from jornada.operators.joins import join_on, lookup
 from jornada.sources.schemas import DATE, DOUBLE, INT, schema
@@ -66,6 +66,17 @@ def test_describe_equals_numpy(describe, groups, grouped_rows):
         assert row[4:9] == pytest.approx(np.percentile(values, [0, 25, 50, 75, 100]), rel=1e-14)
 
 
+def test_quantiles_stay_exact_when_groups_are_cut_again_and_again(spark, groups, grouped_rows):
+    unbounded = [-np.inf, *np.arange(99.0), np.inf]
+    rows = grouped_rows.union(spark.createDataFrame([("unbounded", float(value), 0) for value in unbounded]))
+    counts = quantiles.value_counts(rows, ["key"], "value")
+    result = quantiles.exact_quantiles(counts, ["key"], "value", {"low": 0.1, "middle": 0.5}, max_sorted=8).collect()
+    assert len(result) == len(groups) + 1
+    for row in result:
+        expected = np.quantile(groups.get(row.key, unbounded), [0.1, 0.5])
+        assert (row.low, row.middle) == pytest.approx(expected, rel=1e-14)
+
+
 @pytest.mark.parametrize("boxplot", [summaries.boxplot, summaries.boxplot_series])
 def test_boxplot_equals_numpy(boxplot, groups, grouped_rows):
     result = boxplot(grouped_rows, ["key"], "value").collect()

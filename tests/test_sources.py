@@ -83,6 +83,17 @@ def test_exports_read_back_intact_and_replace_earlier_ones(output, entries, file
     assert output.latest("name") == export.path
 
 
+def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, output):
+    generator = random.Random(8)
+    # Random control characters and punctuation, made up to trip a CSV writer.
+    texts = ["".join(generator.choices('",\\\n\r\t #\0\ufeffñ', k=generator.randint(1, 4))) for _ in range(4000)]
+    rows = sorted(zip(texts[::2], texts[1::2]))
+    export = output.csv("name", spark.createDataFrame(rows, "first string, last string"))
+    assert tuples(export.read()) == rows
+    files = (io.StringIO(file.read_bytes().decode(), newline="") for file in Path(export.path).glob("*.csv"))
+    assert sorted(tuple(record.values()) for file in files for record in csv.DictReader(file)) == rows
+
+
 def test_a_failed_export_leaves_the_earlier_one_current(output, entries):
     earlier = output.csv("name", entries((1, "a")))
     with pytest.raises((Py4JJavaError, PySparkException)):
