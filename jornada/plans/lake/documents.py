@@ -31,7 +31,10 @@ def decode_bulletins(files: DataFrame, output: Output, reader: Reader = pdf.read
 
 
 def decode_workbooks(files: DataFrame, output: Output, reader: Reader = xlsx.read_cells) -> DataFrame:
-    """Write and return the ``sheet_cells`` of the lake's informality workbooks; a file's id is its ``libro_id``."""
+    """Write and return the ``sheet_cells`` of the lake's informality workbooks.
+
+    A file's id becomes its ``libro_id``, so where a territory has several editions, newer ones need higher ids.
+    """
     workbooks = files.where((layout.source_of_file() == "FILCO") & ~layout.is_csv())
     return _publish(_decode(workbooks, reader, _CELL), "sheet_cells", output)
 

@@ -52,8 +52,8 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """CSV with a header, in any column order. Declared columns get their types and other columns stay text."""
-    text = normalise_names(spark.read.csv(path, multiLine=True, **STANDARD_CSV))
+    """CSV files that share a header, in any column order. Declared columns get their types; others stay text."""
+    text = normalise_names(spark.read.csv(path, multiLine=True, enforceSchema=False, **STANDARD_CSV))
     typed = StructType([declared[field.name] if field.name in declared.names else field for field in text.schema])
     return _with_identifiers(conform(text, typed), declared)
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from jornada.operators.joins import join_on
 from jornada.sources import filesystem, versions
@@ -48,7 +48,8 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        versioned = StructType([*self.schema, StructField("version", IntegerType())])
+        return self.spark.read.schema(versioned).option("basePath", self.path).parquet(*folders)
 
     def _write(self, rows: DataFrame, snapshot: bool = False) -> int:
         self.create()

@@ -12,6 +12,9 @@ from jornada.sources.outputs import Output
 from jornada.sources.schemas import INPUTS
 from jornada.sources.tables import Table
 
+# By default Spark silently skips a file whose change time is a week behind the newest, as a late copy's may be.
+_INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 class StreamJob(ABC):
     """Applies the arriving rows of the input table ``source`` to tables under ``streams/<name>``.
@@ -62,7 +65,7 @@ class StreamJob(ABC):
         return self.output.path(f"streams/{self.name}/{table}")
 
     def _start(self, inbox: str, files_per_batch: int | None, **trigger) -> StreamingQuery:
-        reader = self.spark.readStream.schema(INPUTS[self.source]).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(INPUTS[self.source]).options(**_INBOX_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return (

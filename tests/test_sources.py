@@ -130,6 +130,15 @@ def test_a_single_publishers_csv_gets_a_territory_and_line_numbers(spark, tmp_pa
     ]
 
 
+def test_csv_files_of_one_table_must_share_their_header(spark, tmp_path):
+    folder = tmp_path / "external_rates.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("anio,tasa\n2020,9\n")
+    (folder / "b.csv").write_text("tasa,anio\n9,2021\n")
+    with pytest.raises((Py4JJavaError, PySparkException), match="header"):
+        read_table(spark, str(tmp_path), "external_rates").collect()
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     assert read_optional(spark, str(tmp_path), "cities") is None
     with pytest.raises(FileNotFoundError, match="cities"):

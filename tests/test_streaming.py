@@ -1,5 +1,6 @@
 """Each stream is killed in the middle of a batch and restarted, and must still give the batch answer."""
 
+import os
 from collections import defaultdict
 from datetime import date
 from unittest import mock
@@ -73,6 +74,15 @@ def test_a_running_stream_takes_its_files_in_batches(output, tmp_path, reports):
     assert tuples(job.current(), "archivos") == [(2,)]
 
 
+def test_a_file_that_keeps_an_old_change_time_is_not_ignored(output, tmp_path):
+    job = LakeAlerts(output)
+    for number, changed in enumerate([1_700_000_000, 1_600_000_000]):
+        folder = write_inputs(tmp_path / "inbox" / str(number), lake_files=[lake_file(number, 1, "a", "z.txt", b"x")])
+        os.utime(f"{folder}/lake_files.parquet", (changed, changed))
+        job.catch_up(str(tmp_path / "inbox"))
+    assert tuples(job.current(), "archivos") == [(2,)]
+
+
 def test_informality_upsert(output, deliver):
     def edition(number: int, *rates: str) -> list[dict]:
         rows = {10: ["", "2024"], 11: ["", "Ene - mar", "Feb - abr"], 12: ["Sola", *rates]}
