@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jornada.domain import HORIZON, MONTH, UNEMPLOYMENT
 from jornada.functions.numbers import clip
-from jornada.functions.periods import month_number
+from jornada.functions.periods import month_number, months_after
 from jornada.models import holt_winters
 from jornada.models.evaluation import array_deviation, array_mean, band
 from jornada.operators.series import pack
@@ -18,38 +18,22 @@ _SEASONAL_PARAMETERS = holt_winters.PARAMETERS - 1
 
 
 def department_forecasts(records: DataFrame, departments: DataFrame) -> DataFrame:
-    """Six months with a 90% band for each department that has a rate in at least two months.
-
-    These series are short and carry sampling noise, which a seasonal model would mistake for a pattern.
-    It is therefore used only for unbroken series of two years on which it has a lower final prediction
-    error (Akaike, 1969) than the plain mean. That error also sets the band.
-    """
+    """Each department's monthly rates (``tipo`` 'historico') and, given two or more, six months of 'prediccion'."""
     rates = labour_rates(labour_totals(records, departments).where(F.col(DEPARTMENT).isNotNull()), DEPARTMENT, MONTH)
-    n, values = F.col("n"), F.col("valores")
-    unbroken = month_number("ultima_fecha") - month_number(F.array_min("fechas")) + 1 == n
-    mean_error = array_deviation(values) ** 2 * (1 + 1 / n)
-    seasonal_error = F.try_divide("model.sse", n - _SEASONAL_PARAMETERS) * (1 + _SEASONAL_PARAMETERS / n)
-    seasonal = seasonal_error < mean_error
-    path = F.when(seasonal, holt_winters.forecast(F.col("model.final"), HORIZON))
+    index, future = F.col("index"), F.col("index") >= F.col("n")
     return (
-        pack(rates, [DEPARTMENT], UNEMPLOYMENT)
-        .where(n >= 2)
-        .withColumn("model", holt_winters.fit(F.when(unbroken, values)))
-        .withColumns(
-            {
-                "modelo": F.when(seasonal, "holt-winters").otherwise("media"),
-                "spread": F.sqrt(F.least(seasonal_error, mean_error)),
-            }
-        )
-        .select("*", F.posexplode(F.coalesce(path, F.array_repeat(array_mean(values), HORIZON))))
-        .withColumnRenamed("col", "td_predicha")
+        _with_best_model(pack(rates, [DEPARTMENT], UNEMPLOYMENT))
+        .select("*", F.posexplode(F.concat("fechas", months_after("ultima_fecha", HORIZON))).alias("index", MONTH))
+        .where(~future | (F.col("n") >= 2))
+        .withColumn("td_predicha", F.get("horizonte", index - F.col("n")))
         .withColumns(band(F.col("spread")))
         .select(
             DEPARTMENT,
-            F.add_months("ultima_fecha", F.col("pos") + 1).alias(MONTH),
+            MONTH,
+            F.when(future, "prediccion").otherwise("historico").alias("tipo"),
+            F.get("valores", index).alias(UNEMPLOYMENT),
             *(clip(F.round(name, 2), 0.0, 100.0).alias(name) for name in BOUNDED_FORECAST),
-            "modelo",
-            "n",
+            F.when(future, F.col("modelo")).alias("modelo"),
         )
     )
 
@@ -58,3 +42,25 @@ def survey_department_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each department's weighted monthly unemployment rate and forecast six months with a band."""
     records, departments = (read_table(spark, data_dir, name) for name in ("survey_persons", "departments"))
     return department_forecasts(records, departments)
+
+
+def _with_best_model(series: DataFrame) -> DataFrame:
+    """Add the ``modelo`` of each packed series, its forecasts (``horizonte``) and the ``spread`` of their band.
+
+    These series are short and carry sampling noise, which a seasonal model would mistake for a pattern.
+    It is therefore used only for unbroken series of two years on which it has a lower final prediction
+    error (Akaike, 1969) than the plain mean. That error also sets the band.
+    """
+    n, values = F.col("n"), F.when(F.col("n") >= 2, F.col("valores"))
+    unbroken = month_number("ultima_fecha") - month_number(F.array_min("fechas")) + 1 == n
+    mean_error = array_deviation(values) ** 2 * F.try_divide(n + 1, n)
+    seasonal_error = F.col("model.sse") * F.try_divide(n + _SEASONAL_PARAMETERS, n * (n - _SEASONAL_PARAMETERS))
+    seasonal = seasonal_error < mean_error
+    flat = F.array_repeat(array_mean(values), HORIZON)
+    return series.withColumn("model", holt_winters.fit(F.when(unbroken, values))).withColumns(
+        {
+            "modelo": F.when(seasonal, "holt-winters").otherwise("media"),
+            "horizonte": F.when(seasonal, holt_winters.forecast(F.col("model.final"), HORIZON)).otherwise(flat),
+            "spread": F.sqrt(F.least(seasonal_error, mean_error)),
+        }
+    )
