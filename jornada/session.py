@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jornada.sources import filesystem
+
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,6 +22,7 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,19 +47,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/jornada/{uuid.uuid4().hex}"
+    """A path under the shared folder that no other run uses. It lasts as long as the enclosing ``work_scope``."""
+    parent = _scope_folder.get() or f"{shared_folder(spark)}/jornada"
+    return f"{parent}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the working tables made inside the block when it ends. Store what you need before then."""
+    folder = new_work_folder(spark)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        filesystem.remove_own_folder(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, for plans that read them several times.
 
     Unlike a cache, the table outlives lost executors, and its size is known to the join planner.
     """
-    path = new_work_folder(rows.sparkSession)
+    path = path or new_work_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,4 +1,4 @@
-"""The three file operations that DataFrame readers lack, on any file system Spark can reach."""
+"""The few file operations that DataFrame readers lack, on any file system Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,18 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has named and made itself."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
