@@ -19,7 +19,8 @@ from jornada.session import materialize
 
 # Window widths in words, each with the stride at which documents are cut. An item takes the widest window for
 # which it has width + stride - 1 words: wherever it then lies in a document, one window falls wholly inside it.
-_STRIDES = {1: 1, 3: 1, 5: 2, 7: 3, 11: 4, 15: 5, 21: 7, 31: 10, 43: 14, 63: 21}
+# Longer items are covered by several of the widest, as the code for a wider one is too long for the JVM to compile.
+_STRIDES = {1: 1, 3: 1, 5: 2, 7: 3, 11: 4, 15: 5, 21: 7, 31: 10}
 
 
 @dataclass(frozen=True)

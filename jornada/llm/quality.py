@@ -4,6 +4,7 @@ Everything here is built from Spark's own functions.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def text_measures(text: Column, repeat_window: int = 8) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(word_windows(words, repeat_window), lambda runs: _covered(runs, repeat_window)),
+            "n_repeat_words": _repeated_words(words, repeat_window),
             "n_lines": F.size(lines),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
@@ -106,7 +107,7 @@ def text_measures(text: Column, repeat_window: int = 8) -> Column:
     return let(all_words, lambda words: let(worded_lines, lambda lines: measures(words, lines)))
 
 
-def _covered(windows: Column, size: int) -> Column:
+def _repeated_words(words: Column, size: int) -> Column:
     """How many words lie in a window that occurs more than once. Sorting brings equal windows together."""
 
     def repeated_starts(ordered: Column) -> Column:
@@ -118,9 +119,19 @@ def _covered(windows: Column, size: int) -> Column:
     def coverage(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(size))))
 
-    numbered = F.transform(windows, lambda words, start: F.struct(words.alias("words"), start.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(numbered), repeated_starts), coverage))
+    numbered = F.transform(word_windows(words, size), lambda run, at: F.struct(run.alias("words"), at.alias("start")))
+    return F.when(_may_repeat(words, size), let(let(F.sort_array(numbered), repeated_starts), coverage)).otherwise(0)
+
+
+def _may_repeat(words: Column, size: int) -> Column:
+    """False if no two windows can be equal, which spares most texts the sort. Hashes double their reach per pass."""
+
+    def doubled(hashes: Column, reach: int) -> Column:
+        return let(hashes, lambda own: F.zip_with(own, F.slice(own, reach + 1, F.size(own)), lambda a, b: F.xxhash64(a, b)))
+
+    reaches = (2**step for step in range(size.bit_length() - 1))
+    runs = reduce(doubled, reaches, F.transform(words, lambda word: F.xxhash64(word)))
+    return F.size(F.array_distinct(runs)) < F.size(words)
 
 
 def _judged(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:

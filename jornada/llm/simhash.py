@@ -17,12 +17,10 @@ def with_fingerprint(windows: DataFrame, widths: list[int]) -> DataFrame:
     as all-zeros, so that the majority is the highest digit of the count.
     """
     kept, n_digits = windows.columns, max(widths).bit_length()
-
-    def vote(slot: int) -> str:
-        word = f"if({slot} < width, get(hashes, start + {slot}), NULL)" if slot < max(widths) else "NULL"
-        return f"coalesce({word}, {-(slot % 2)}L)"
-
-    digits = [[vote(slot) for slot in range(2**n_digits - 1)], *([] for _ in range(n_digits - 1))]
+    slots = range(2**n_digits - 1)
+    padding = ", ".join(f"{-(slot % 2)}L" for slot in slots)
+    windows = windows.selectExpr(*kept, f"explode(array(slice(hashes, start + 1, width) || array({padding}))) AS _votes")
+    digits = [[f"coalesce(get(_votes, {slot}), 0)" for slot in slots], *([] for _ in range(n_digits - 1))]
     while not digits[-1]:
         names = [[f"_digit_{place}_{n}" for n in range(len(addends))] for place, addends in enumerate(digits)]
         windows = windows.selectExpr(*kept, *map("{} AS {}".format, chain(*digits), chain(*names)))
