@@ -20,11 +20,14 @@ RATES = tuple(RATE_RANGES)
 # Spanish month abbreviations, as file names and sheet headers write them.
 MONTH_NAMES = ("ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct", "nov", "dic")
 
-# First and last year of the warehouse calendar.
+# First and last year of the warehouse calendar, unless a load names others. Periods count from January of the
+# origin in every calendar, so that widening one changes no key.
 CALENDAR_YEARS = (2010, 2026)
+PERIOD_ORIGIN = 2010
 
 # Years of the labour survey; each has its own folder.
 SURVEY_YEARS = (2024, 2025)
+SURVEY_HISTORY_YEARS = (2021, 2022, 2023)
 
 # Columns of the enrolment file, as the open-data API spells them.
 OCCUPATION = "nombre_de_la_ocupaci_n"

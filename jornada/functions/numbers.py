@@ -1,9 +1,12 @@
 """Reading numbers from dirty text, range rules and rounding."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLAIN_DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
+_NUMBER = r"\A\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 _EXACT = "decimal(38,18)"
 
 
@@ -22,6 +25,12 @@ def parse_decimal(text: Column | str, data_type: str = "double") -> Column:
     return F.when(is_plain_decimal(text), F.trim(text).try_cast(data_type))
 
 
+def parse_number(text: Column | str) -> Column:
+    """The value of any finite number, also one written like '1.5E7'; null for other text."""
+    value = F.when(F.regexp_like(text, F.lit(_NUMBER)), F.trim(text).try_cast("double"))
+    return F.when(F.abs(value) < math.inf, value)
+
+
 def parse_rounded(text: Column | str, digits: int) -> Column:
     """A plain decimal rounded half up on its written digits, so that '2.675' gives 2.68."""
     return parse_decimal(text, f"decimal(38,{digits})").cast("double")

@@ -1,5 +1,7 @@
 """Months as dates, numbers and names."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def months_after(month: Column | str, horizon: int) -> Column:
     return F.array(*(F.add_months(month, step) for step in range(1, horizon + 1)))
 
 
-def utc_now() -> Column:
-    """The time of the query in UTC, without a zone, like the times in the input tables."""
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+def utc_now() -> datetime:
+    """The present in UTC, without a zone, like the times in the input tables."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def zoneless(time: datetime | None) -> Column:
+    """A literal time that doesn't pass through the session's zone."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")

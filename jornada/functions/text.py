@@ -34,11 +34,6 @@ def spelling_key(text: Column | str) -> Column:
     return F.regexp_replace(plain, r"[^\p{L}\p{N}]", "")
 
 
-def header_name(text: Column | str) -> Column:
-    """A header cell as a column name: trimmed, lower-cased and with underscores for spaces."""
-    return F.translate(F.lower(strip(text)), " ", "_")
-
-
 def contains_any(text: Column, words: Iterable[str]) -> Column:
     """Whether the text contains one of the words, in any case."""
     return text.rlike(f"(?iu){_any_of(words)}")

@@ -11,9 +11,13 @@ class SchemaError(ValueError):
     """An input lacks a required column or holds it with the wrong type."""
 
 
+def column_name(header: str) -> str:
+    """A header cell as a column name: trimmed, lower-cased and with underscores for spaces."""
+    return header.lstrip("\ufeff").strip().lower().replace(" ", "_")
+
+
 def normalise_names(rows: DataFrame) -> DataFrame:
-    """Trim and lower-case every column name, with underscores for spaces."""
-    return rows.toDF(*(name.lstrip("\ufeff").strip().lower().replace(" ", "_") for name in rows.columns))
+    return rows.toDF(*map(column_name, rows.columns))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -11,6 +11,7 @@ from jornada.domain import MONTH
 from jornada.functions.numbers import is_outside, keep_within
 from jornada.operators.joins import join_on
 from jornada.operators.series import in_time_order
+from jornada.session import materialize
 
 
 def repair_series(
@@ -32,13 +33,12 @@ def repair_series(
         *(keep_within(F.col(name), bounds).alias(name) for name, bounds in ranges.items()),
         *(is_outside(F.col(name), bounds).alias(f"{name}_outside") for name, bounds in ranges.items()),
     )
-    months = checked.groupBy(*month).agg(
-        F.count("*").alias("lineas"), *(figure for name in ranges for figure in _month_figures(name, line))
-    )
+    figures = [figure for name in ranges for figure in _month_figures(name, line)]
+    months = materialize(checked.groupBy(*month).agg(F.count("*").alias("lineas"), *figures))
     offsets = _holes_at_month_ends(checked, months, month, line, list(ranges))
 
     lines_so_far = F.sum("lineas").over(in_time_order(keys))
-    placed = months.join(offsets, month, "left").withColumn("_at", lines_so_far - F.col("lineas"))
+    placed = months.join(offsets.hint("shuffle_hash"), month, "left").withColumn("_at", lines_so_far - F.col("lineas"))
     kept = [*month, "lineas", "_at", *ranges]
     return (
         placed.select(*kept, *(column for name in ranges for column in _known_points(name, keys)))

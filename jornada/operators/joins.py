@@ -16,10 +16,13 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
     Adaptive execution splits a skewed partition only when both sides come straight from a shuffle. A
     plain join to a per-key aggregate reuses the aggregate's partitioning and so loses that protection;
     a null-safe join partitions afresh and keeps it. A side found to be small is still broadcast.
+
+    Without keys, all rows are one group, and ``other`` must be its aggregate.
     """
     renamed = {key: f"_other_{key}" for key in keys}
-    condition = F.expr(" and ".join(f"`{key}` <=> `{alias}`" for key, alias in renamed.items()))
-    return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    condition = F.expr(" and ".join(f"`{key}` <=> `{alias}`" for key, alias in renamed.items()) or "true")
+    other = other.withColumnsRenamed(renamed) if keys else F.broadcast(other)
+    return rows.join(other, condition, how).drop(*renamed.values())
 
 
 def lookup(

@@ -1,7 +1,8 @@
 """Operators on monthly series.
 
 They expect one row per key and month, dated on its first day. Reduce raw lines to that grain first: the
-calendar then bounds every window and array here, however many lines a key was sent.
+calendar then bounds every window and array here, however many lines a key was sent. Without keys, all
+rows are one series.
 """
 
 from collections.abc import Iterable, Sequence
@@ -41,9 +42,9 @@ def change_over_twelve_rows(value: str, keys: Sequence[str]) -> Column:
 
 def change_over_calendar_year(value: str, keys: Sequence[str]) -> Column:
     """The change from the same month of the year before, to 2 decimals; null if that month is missing."""
-    series = ", ".join(f"`{key}`" for key in keys)
+    series = "partition by " + ", ".join(f"`{key}`" for key in keys) if keys else ""
     frame = "range between interval 1 year preceding and interval 1 year preceding"
-    return F.round(F.expr(f"`{value}` - max(`{value}`) over (partition by {series} order by {MONTH} {frame})"), 2)
+    return F.round(F.expr(f"`{value}` - max(`{value}`) over ({series} order by {MONTH} {frame})"), 2)
 
 
 def with_month_indicators(rows: DataFrame, levels_from: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from jornada.functions.text import contains_any, safe_file_name
 from jornada.operators.joins import join_on
 from jornada.plans.bulletins.extraction import bulletin_month
 from jornada.plans.lake.layout import BULLETIN_FOLDER, SURVEY_EXTENSIONS, SURVEY_ROOT
-from jornada.sources.inputs import read_table
+from jornada.sources.inputs import read_lake, read_table
 from jornada.sources.outputs import Output
 
 # Words in a link's text that mark the survey modules about the labour market.
@@ -71,13 +71,19 @@ def bulletin_holdings(
 
 def catalog_download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the survey modules to download, name their files safely and skip those already in the lake."""
-    return plan_downloads(read_table(spark, data_dir, "catalog_links"), read_table(spark, data_dir, "lake_files"))
+    return plan_downloads(read_table(spark, data_dir, "catalog_links"), read_lake(spark, data_dir))
 
 
-def bulletin_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bulletin_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first: tuple[int, int] = FIRST_BULLETIN,
+    last: tuple[int, int] = LAST_BULLETIN,
+) -> DataFrame:
     """List the monthly bulletins that each territory of the lake still lacks."""
     output = Output(spark, output_dir)
-    holdings = bulletin_holdings(read_table(spark, data_dir, "lake_files"))
+    holdings = bulletin_holdings(read_lake(spark, data_dir), first, last)
     export = output.parquet("raw/bulletin_holdings", holdings, present=F.count_if("presente"))
     present = export.figures["present"]
     output.report("bulletin_backlog", present=present, missing=export.count - present)

@@ -42,13 +42,14 @@ def extract_rates(pages: DataFrame) -> DataFrame:
 
     The result is 'texto' or 'tabla' by what gave all three rates in range, else 'sin_datos', or
     'nombre_invalido' when the name gives no month. Each summary page has one slot in the aggregate, so
-    repeated pages collapse before the shuffle.
+    repeated pages collapse before the shuffle. Later pages are emptied first, and only keep their file in the list.
     """
     page = F.col("pagina")
     texts = [F.max(F.when(page == number, F.col("texto"))) for number in SUMMARY_PAGES]
     tables = [F.max(F.when(page == number, F.col("from_table"))) for number in SUMMARY_PAGES]
     bulletins = (
         pages.where(is_pdf())
+        .withColumns({name: F.when(page.isin(*SUMMARY_PAGES), F.col(name)) for name in ("texto", "filas_tabla")})
         .withColumn("from_table", _table_rates(F.col("filas_tabla")))
         .groupBy(*BULLETIN)
         .agg(F.lower(F.concat_ws("\n", *texts)).alias("prose"), F.coalesce(*tables).alias("from_table"))

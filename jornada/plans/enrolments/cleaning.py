@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jornada.domain import ENROLMENT_COUNTS, LINE, OCCUPATION, TERRITORY
-from jornada.functions.numbers import parse_whole_part
+from jornada.functions.numbers import parse_nearest_whole, parse_whole_part
 from jornada.functions.text import strip, title_case
+from jornada.operators.columns import stack
 from jornada.operators.ranking import keep_first
 from jornada.sources.inputs import read_table
 from jornada.sources.outputs import Export, Output
 
 
+def by_year(lines: DataFrame) -> DataFrame:
+    """One row per line and year (``anio``); ``inscritos`` is that year's count, null where unreadable."""
+    counts = {year: {"inscritos": parse_nearest_whole(text)} for year, text in ENROLMENT_COUNTS.items()}
+    return stack(lines, [LINE, TERRITORY, F.col(OCCUPATION).alias("ocupacion"), "nivel"], "anio", counts)
+
+
 def clean_enrolments(lines: DataFrame) -> DataFrame:
     """The first line of each territory and tidied occupation, with whole counts (0 where unreadable)."""
     named = lines.where(F.col(OCCUPATION).isNotNull()).select(
@@ -26,13 +33,14 @@ def clean_enrolments(lines: DataFrame) -> DataFrame:
     )
 
 
-def publish_clean_enrolments(lines: DataFrame, output: Output) -> Export:
+def publish_clean_enrolments(enrolments: DataFrame, output: Output) -> Export:
     removed = F.zeroifnull(F.sum("duplicados"))
-    export = output.csv("intermediate/clean_enrolments", clean_enrolments(lines), removed=removed)
+    export = output.csv("intermediate/clean_enrolments", enrolments, removed=removed)
     output.report("enrolment_clean", rows=export.count, duplicates_removed=export.figures["removed"], csv=export.path)
     return export
 
 
 def enrolment_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trim and title-case occupations, turn counts into integers and keep one line per occupation, as CSV."""
-    return publish_clean_enrolments(read_table(spark, data_dir, "enrolments"), Output(spark, output_dir)).read()
+    enrolments = clean_enrolments(read_table(spark, data_dir, "enrolments"))
+    return publish_clean_enrolments(enrolments, Output(spark, output_dir)).read()

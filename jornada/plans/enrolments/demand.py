@@ -4,23 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jornada.domain import ENROLMENT_COUNTS, LINE, OCCUPATION, TERRITORY, UNKNOWN
-from jornada.functions.numbers import parse_decimal, parse_nearest_whole, percent
-from jornada.operators.columns import stack
+from jornada.functions.numbers import parse_decimal, percent
 from jornada.operators.joins import join_on
 from jornada.operators.ranking import top_rows
-from jornada.plans.enrolments.cleaning import clean_enrolments
+from jornada.plans.enrolments.cleaning import by_year, clean_enrolments
+from jornada.plans.warehouse.holdings import holdings
 from jornada.session import materialize
 from jornada.sources.inputs import read_table
 
 _LABEL_LENGTH = 30
 
 
-def by_year(lines: DataFrame) -> DataFrame:
-    """One row per line and year (``anio``); ``inscritos`` is that year's count, null where unreadable."""
-    counts = {year: {"inscritos": parse_nearest_whole(text)} for year, text in ENROLMENT_COUNTS.items()}
-    return stack(lines, [LINE, TERRITORY, F.col(OCCUPATION).alias("ocupacion"), "nivel"], "anio", counts)
-
-
 def top_occupations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Rank the occupations, exactly as written, by their enrolments in all territories and years."""
     totals = (
@@ -36,10 +30,10 @@ def top_enrolment_lines(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     """Show each territory's largest raw lines over both years, for a first look before any cleaning."""
     total = sum(F.zeroifnull(parse_decimal(text)) for text in ENROLMENT_COUNTS.values())
     lines = read_table(spark, data_dir, "enrolments").select(
-        TERRITORY, LINE, F.left(OCCUPATION, F.lit(_LABEL_LENGTH)).alias("etiqueta"), total.alias("total")
+        TERRITORY, LINE, F.col(OCCUPATION).alias("ocupacion"), total.alias("total")
     )
     ranked = top_rows(lines, k, [F.desc("total"), F.asc(LINE)], [TERRITORY])
-    return ranked.select(TERRITORY, "puesto", LINE, "etiqueta", "total")
+    return ranked.select(TERRITORY, "puesto", LINE, "ocupacion", "total")
 
 
 def occupation_year_comparison(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
@@ -58,12 +52,14 @@ def occupation_year_comparison(spark: SparkSession, data_dir: str, k: int = 15)
     )
 
 
-def enrolment_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the enrolments by skill level and year, with each level's share of its territory."""
-    levels = materialize(
-        by_year(read_table(spark, data_dir, "enrolments"))
-        .groupBy(TERRITORY, F.coalesce("nivel", F.lit(UNKNOWN)).alias("nivel"), "anio")
-        .agg(F.count("*").alias("lineas"), F.zeroifnull(F.sum("inscritos")).alias("inscritos"))
-    )
+def level_shares(yearly: DataFrame) -> DataFrame:
+    """Total the rows of ``by_year`` by territory, skill level and year, with each level's share in percent."""
+    cells = yearly.groupBy(TERRITORY, F.coalesce("nivel", F.lit(UNKNOWN)).alias("nivel"), "anio")
+    levels = materialize(cells.agg(F.count("*").alias("lineas"), F.zeroifnull(F.sum("inscritos")).alias("inscritos")))
     totals = levels.groupBy(TERRITORY, "anio").agg(F.sum("inscritos").alias("total"))
     return join_on(levels, totals, [TERRITORY, "anio"]).withColumn("pct", percent("inscritos", "total")).drop("total")
+
+
+def enrolment_by_level(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Total the enrolments by skill level and year, with each level's share of its territory."""
+    return level_shares(holdings(spark, data_dir, warehouse_dir).yearly_enrolments())

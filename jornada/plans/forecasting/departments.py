@@ -1,66 +1,51 @@
 """Unemployment forecasts per department, from rates estimated on the survey's person records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jornada.domain import HORIZON, MONTH, UNEMPLOYMENT
+from jornada.domain import HORIZON, MONTH, PARTICIPATION, SURVEY_YEARS, UNEMPLOYMENT
 from jornada.functions.numbers import clip
-from jornada.functions.periods import month_number, months_after
-from jornada.models import holt_winters
-from jornada.models.evaluation import array_deviation, array_mean, band
-from jornada.operators.series import pack
+from jornada.models import month_effects
+from jornada.models.evaluation import band
 from jornada.plans.forecasting.runs import BOUNDED_FORECAST
 from jornada.plans.microdata.labour_rates import DEPARTMENT, labour_rates, labour_totals
+from jornada.session import materialize
 from jornada.sources.inputs import read_table
 
-# A seasonal model's free parameters: its starting level and terms share one.
-_SEASONAL_PARAMETERS = holt_winters.PARAMETERS - 1
+MODEL = "nivel y mes"
+
 
+def department_forecasts(records: DataFrame, departments: DataFrame, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
+    """Each department's monthly rates (``tipo`` 'historico'), and six months of 'prediccion' with a 90% band.
 
-def department_forecasts(records: DataFrame, departments: DataFrame) -> DataFrame:
-    """Each department's monthly rates (``tipo`` 'historico') and, given two or more, six months of 'prediccion'."""
-    rates = labour_rates(labour_totals(records, departments).where(F.col(DEPARTMENT).isNotNull()), DEPARTMENT, MONTH)
-    index, future = F.col("index"), F.col("index") >= F.col("n")
-    return (
-        _with_best_model(pack(rates, [DEPARTMENT], UNEMPLOYMENT))
-        .select("*", F.posexplode(F.concat("fechas", months_after("ultima_fecha", HORIZON))).alias("index", MONTH))
-        .where(~future | (F.col("n") >= 2))
-        .withColumn("td_predicha", F.get("horizonte", index - F.col("n")))
+    One model serves every department, however few its months and whatever its gaps.
+    """
+    totals = labour_totals(records, departments, years).where(F.col(DEPARTMENT).isNotNull())
+    rates = materialize(labour_rates(totals, DEPARTMENT, MONTH).dropna(subset=[UNEMPLOYMENT]))
+
+    # The variance of a proportion among the labour force interviewed, kept above zero as Agresti and Coull do.
+    interviewed = F.col("personas") * F.col(PARTICIPATION) / 100
+    share = (F.col(UNEMPLOYMENT) * interviewed + 200) / (interviewed + 4)
+    sampling_variance = share * (100 - share) / (interviewed + 4)
+    forecasts = (
+        month_effects.forecast(rates, DEPARTMENT, UNEMPLOYMENT, HORIZON, sampling_variance)
+        .withColumnRenamed("forecast", "td_predicha")
         .withColumns(band(F.col("spread")))
         .select(
             DEPARTMENT,
             MONTH,
-            F.when(future, "prediccion").otherwise("historico").alias("tipo"),
-            F.get("valores", index).alias(UNEMPLOYMENT),
+            F.lit("prediccion").alias("tipo"),
             *(clip(F.round(name, 2), 0.0, 100.0).alias(name) for name in BOUNDED_FORECAST),
-            F.when(future, F.col("modelo")).alias("modelo"),
+            F.lit(MODEL).alias("modelo"),
         )
     )
+    history = rates.select(DEPARTMENT, MONTH, F.lit("historico").alias("tipo"), UNEMPLOYMENT)
+    return history.unionByName(forecasts, allowMissingColumns=True)
 
 
-def survey_department_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_department_forecast(spark: SparkSession, data_dir: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
     """Estimate each department's weighted monthly unemployment rate and forecast six months with a band."""
     records, departments = (read_table(spark, data_dir, name) for name in ("survey_persons", "departments"))
-    return department_forecasts(records, departments)
-
-
-def _with_best_model(series: DataFrame) -> DataFrame:
-    """Add the ``modelo`` of each packed series, its forecasts (``horizonte``) and the ``spread`` of their band.
-
-    These series are short and carry sampling noise, which a seasonal model would mistake for a pattern.
-    It is therefore used only for unbroken series of two years on which it has a lower final prediction
-    error (Akaike, 1969) than the plain mean. That error also sets the band.
-    """
-    n, values = F.col("n"), F.when(F.col("n") >= 2, F.col("valores"))
-    unbroken = month_number("ultima_fecha") - month_number(F.array_min("fechas")) + 1 == n
-    mean_error = array_deviation(values) ** 2 * F.try_divide(n + 1, n)
-    seasonal_error = F.col("model.sse") * F.try_divide(n + _SEASONAL_PARAMETERS, n * (n - _SEASONAL_PARAMETERS))
-    seasonal = seasonal_error < mean_error
-    flat = F.array_repeat(array_mean(values), HORIZON)
-    return series.withColumn("model", holt_winters.fit(F.when(unbroken, values))).withColumns(
-        {
-            "modelo": F.when(seasonal, "holt-winters").otherwise("media"),
-            "horizonte": F.when(seasonal, holt_winters.forecast(F.col("model.final"), HORIZON)).otherwise(flat),
-            "spread": F.sqrt(F.least(seasonal_error, mean_error)),
-        }
-    )
+    return department_forecasts(records, departments, years)

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from jornada.domain import INFORMALITY, TERRITORY
 from jornada.operators.summaries import boxplot_series
 from jornada.operators.variance import one_way_anova, tukey_comparisons
-from jornada.plans.informality.sheets import city_rates
-from jornada.sources.inputs import read_table
+from jornada.plans.warehouse.holdings import city_rates, holdings
 
 
-def informality_anova(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether a territory's cities differ in informality, and give the gap between the extreme ones."""
-    return one_way_anova(_read_city_rates(spark, data_dir), [TERRITORY], "ciudad", INFORMALITY).select(
+def compare_cities(rates: DataFrame) -> DataFrame:
+    """The analysis of variance between each territory's cities."""
+    return one_way_anova(rates, [TERRITORY], "ciudad", INFORMALITY).select(
         TERRITORY,
         "k",
         "n",
@@ -27,17 +26,19 @@ def informality_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def informality_tukey(spark: SparkSession, data_dir: str) -> DataFrame:
+def informality_anova(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Test whether a territory's cities differ in informality, and give the gap between the extreme ones."""
+    return compare_cities(city_rates(holdings(spark, data_dir, warehouse_dir)))
+
+
+def informality_tukey(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find which cities of a territory differ from each other, allowing for the number of comparisons."""
-    return tukey_comparisons(_read_city_rates(spark, data_dir), [TERRITORY], "ciudad", INFORMALITY).select(
+    rates = city_rates(holdings(spark, data_dir, warehouse_dir))
+    return tukey_comparisons(rates, [TERRITORY], "ciudad", INFORMALITY).select(
         TERRITORY, "ciudad_a", "ciudad_b", "media_a", "media_b", "diferencia", "q", "p_ajustada", "significativo"
     )
 
 
-def informality_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
+def informality_boxplot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every city's quartiles, whiskers and number of outliers."""
-    return boxplot_series(_read_city_rates(spark, data_dir), [TERRITORY, "ciudad"], INFORMALITY)
-
-
-def _read_city_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return city_rates(read_table(spark, data_dir, "sheet_cells"))
+    return boxplot_series(city_rates(holdings(spark, data_dir, warehouse_dir)), [TERRITORY, "ciudad"], INFORMALITY)

@@ -11,7 +11,6 @@ from jornada.domain import CALENDAR_YEARS, INFORMALITY, MONTH, NATIONAL, TERRITO
 from jornada.functions.numbers import parse_rounded, parse_whole_part
 from jornada.functions.periods import first_of_month, month_of_name
 from jornada.functions.text import strip
-from jornada.operators.columns import stack
 from jornada.operators.ranking import keep_first
 from jornada.sources.inputs import read_table
 
@@ -23,6 +22,9 @@ RATES_SHEET, FIRST_CITY_ROW = "Prop informalidad", 12
 SEX_SHEET, FIRST_SEX_ROW = "Sexo", 13
 YEAR_ROW, QUARTER_ROW = 10, 11
 SEX_LABELS = ("Hombres", "Mujeres")
+# The counts of workers, each with the number of rows by which it follows a sex's label.
+_WORKERS = {"ocupados_formal": 1, "ocupados_informal": 2}
+_SHEET = (TERRITORY, WORKBOOK, "sheet")
 
 
 def column_periods(cells: DataFrame) -> DataFrame:
@@ -32,14 +34,13 @@ def column_periods(cells: DataFrame) -> DataFrame:
     """
     row, text = F.col("row_idx"), strip("valor")
     label = F.col("etiqueta")
-    leftwards = Window.partitionBy(WORKBOOK, "sheet").orderBy("col_idx")
+    leftwards = Window.partitionBy(*_SHEET).orderBy("col_idx")
     own_year = 2000 + F.regexp_substr(label, F.lit(r"\b[0-9]{2}\b")).cast("int")
     start = first_of_month(F.coalesce(own_year, "anio_cabecera"), month_of_name(F.left(label, F.lit(3))))
     return (
         cells.where(row.isin(YEAR_ROW, QUARTER_ROW) & (F.col("col_idx") >= 1))
         .select(
-            WORKBOOK,
-            "sheet",
+            *_SHEET,
             "col_idx",
             F.when(row == QUARTER_ROW, text).alias("etiqueta"),
             F.last(F.when(row == YEAR_ROW, parse_whole_part(text).try_cast("int")), ignorenulls=True)
@@ -51,50 +52,10 @@ def column_periods(cells: DataFrame) -> DataFrame:
     )
 
 
-def rate_readings(cells: DataFrame) -> DataFrame:
+def rate_readings(cells: DataFrame, years: tuple[int, int] = CALENDAR_YEARS) -> DataFrame:
     """Every informality rate of every workbook, with the row and column that it came from."""
-    sheet = cells.where(F.col("sheet") == RATES_SHEET)
-    cities = _row_labels(sheet, FIRST_CITY_ROW, "ciudad").where(~F.col("ciudad").isin("", "nan"))
-    return _dated(_figures(sheet, FIRST_CITY_ROW, digits=2).join(cities, [WORKBOOK, "row_idx"]), sheet).select(
-        TERRITORY,
-        MONTH,
-        "ciudad",
-        F.lit(TOTAL).alias("sexo"),
-        F.col("figure").alias(INFORMALITY),
-        WORKBOOK,
-        "row_idx",
-        "col_idx",
-    )
-
-
-def worker_readings(cells: DataFrame) -> DataFrame:
-    """Every complete, non-zero pair of formal and informal workers: the two rows under a sex's label."""
-    sheet = cells.where(F.col("sheet") == SEX_SHEET)
-    blocks = _row_labels(sheet, FIRST_SEX_ROW, "sexo").where(F.col("sexo").isin(*SEX_LABELS))
-    measures = {"ocupados_formal": 1, "ocupados_informal": 2}
-    rows = stack(
-        blocks.withColumnRenamed("row_idx", "block"),
-        [WORKBOOK, "sexo", "block"],
-        "measure",
-        {measure: {"row_idx": F.col("block") + offset} for measure, offset in measures.items()},
-    )
-    figures = _figures(sheet, FIRST_SEX_ROW, digits=1).where(F.col("figure") != 0).join(rows, [WORKBOOK, "row_idx"])
-    pairs = (
-        figures.groupBy(TERRITORY, WORKBOOK, "sexo", "block", "col_idx")
-        .agg(*(F.max(F.when(F.col("measure") == measure, F.col("figure"))).alias(measure) for measure in measures))
-        .dropna(subset=list(measures))
-    )
-    return _dated(pairs, sheet).select(
-        TERRITORY,
-        MONTH,
-        F.lit(NATIONAL).alias("ciudad"),
-        "sexo",
-        F.round(F.col("ocupados_formal") + F.col("ocupados_informal"), 1).alias("ocupados_total"),
-        *measures,
-        WORKBOOK,
-        F.col("block").alias("row_idx"),
-        "col_idx",
-    )
+    figures = _labelled_figures(cells.where(F.col("sheet") == RATES_SHEET), years)
+    return figures.select(*FACT_KEY, F.col("figure").alias(INFORMALITY), WORKBOOK, "row_idx", "col_idx")
 
 
 def first_readings(readings: DataFrame) -> DataFrame:
@@ -102,40 +63,56 @@ def first_readings(readings: DataFrame) -> DataFrame:
     return keep_first(readings, FACT_KEY, [WORKBOOK, "row_idx", "col_idx"]).drop("row_idx", "col_idx")
 
 
-def informality_facts(cells: DataFrame) -> DataFrame:
-    """Rates by city (``sexo`` 'Total') and national worker counts by sex, one row per ``FACT_KEY``."""
-    rates, workers = first_readings(rate_readings(cells)), first_readings(worker_readings(cells))
-    return rates.unionByName(workers, allowMissingColumns=True)
+def informality_facts(cells: DataFrame, years: tuple[int, int] = CALENDAR_YEARS) -> DataFrame:
+    """Rates by city (``sexo`` 'Total') and national worker counts by sex, one row per ``FACT_KEY``.
 
-
-def city_rates(cells: DataFrame) -> DataFrame:
-    """The rate facts of real cities, without the national row."""
-    return first_readings(rate_readings(cells).where(F.col("ciudad") != NATIONAL))
+    The counts of formal and informal workers must both be there, and not be zero.
+    """
+    formal, informal = map(F.col, _WORKERS)
+    figures = {name: F.when(F.col("measure") == name, F.col("figure")) for name in (INFORMALITY, *_WORKERS)}
+    readings = (
+        _labelled_figures(cells.where(F.col("sheet").isin(RATES_SHEET, SEX_SHEET)), years)
+        .groupBy(*FACT_KEY, WORKBOOK, "sheet", "col_idx", F.col("label_row").alias("row_idx"))
+        .agg(*(F.max(figure).alias(name) for name, figure in figures.items()))
+        .where(F.col(INFORMALITY).isNotNull() | ((formal != 0) & (informal != 0)))
+        .withColumn("ocupados_total", F.round(formal + informal, 1))
+        .select(*FACT_KEY, INFORMALITY, "ocupados_total", *_WORKERS, WORKBOOK, "row_idx", "col_idx")
+    )
+    return first_readings(readings)
 
 
 def sheet_header_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the month that each workbook column maps to, and flag columns that claim an earlier one's month."""
     cells = read_table(spark, data_dir, "sheet_cells").where(F.col("sheet").isin(RATES_SHEET, SEX_SHEET))
-    claim = F.row_number().over(Window.partitionBy(WORKBOOK, "sheet", MONTH).orderBy("col_idx"))
-    return column_periods(cells).withColumn("repetida", F.col(MONTH).isNotNull() & (claim > 1))
-
-
-def _row_labels(sheet: DataFrame, first_row: int, name: str) -> DataFrame:
-    return _body(sheet, first_row, F.col("col_idx") == 0).select(WORKBOOK, "row_idx", strip("valor").alias(name))
+    claim = F.row_number().over(Window.partitionBy(*_SHEET, MONTH).orderBy("col_idx"))
+    return column_periods(cells).withColumn("repetida", F.col(MONTH).isNotNull() & (claim > 1)).drop(TERRITORY)
 
 
-def _figures(sheet: DataFrame, first_row: int, digits: int) -> DataFrame:
+def _labelled_figures(cells: DataFrame, years: tuple[int, int]) -> DataFrame:
+    """Every ``figure`` with what its row says about it and the month of its column."""
+    text = strip("valor")
+    figure = F.when(F.col("sheet") == RATES_SHEET, parse_rounded(text, 2)).otherwise(parse_rounded(text, 1))
+    months = column_periods(cells).where(F.year(MONTH).between(*years)).select(*_SHEET, "col_idx", MONTH)
     return (
-        _body(sheet, first_row, F.col("col_idx") >= 1)
-        .select(TERRITORY, WORKBOOK, "row_idx", "col_idx", parse_rounded(strip("valor"), digits).alias("figure"))
+        cells.where((F.col("row_idx") >= FIRST_CITY_ROW) & (F.col("col_idx") >= 1))
+        # As a generated column the figure is parsed once; a filter on a plain one would parse it again.
+        .select(*_SHEET, "row_idx", "col_idx", F.explode(F.array(figure)).alias("figure"))
         .where(F.col("figure").isNotNull())
+        .join(_row_meanings(cells), [*_SHEET, "row_idx"])
+        .join(months, [*_SHEET, "col_idx"])
     )
 
 
-def _body(sheet: DataFrame, first_row: int, columns: Column) -> DataFrame:
-    return sheet.where((F.col("row_idx") >= first_row) & columns)
+def _row_meanings(cells: DataFrame) -> DataFrame:
+    """The ``ciudad``, ``sexo`` and ``measure`` of each row of figures, and the ``label_row`` that says so."""
+    label, row, sheet = strip("valor"), F.col("row_idx"), F.col("sheet")
 
+    def meaning(offset: int, city: Column | str, sex: Column | str, measure: str) -> Column:
+        fields = {"row_idx": row + offset, "ciudad": city, "sexo": sex, "measure": measure}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
-def _dated(figures: DataFrame, sheet: DataFrame) -> DataFrame:
-    months = column_periods(sheet).where(F.year(MONTH).between(*CALENDAR_YEARS))
-    return figures.join(months.select(WORKBOOK, "col_idx", MONTH), [WORKBOOK, "col_idx"])
+    is_city = (sheet == RATES_SHEET) & (row >= FIRST_CITY_ROW) & ~label.isin("", "nan")
+    is_sex = (sheet == SEX_SHEET) & (row >= FIRST_SEX_ROW) & label.isin(*SEX_LABELS)
+    workers = F.array(*(meaning(offset, NATIONAL, label, name) for name, offset in _WORKERS.items()))
+    meanings = F.when(is_city, F.array(meaning(0, label, TOTAL, INFORMALITY))).when(is_sex, workers)
+    return cells.where(F.col("col_idx") == 0).select(*_SHEET, row.alias("label_row"), F.inline(meanings))

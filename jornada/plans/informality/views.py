@@ -9,8 +9,8 @@ from jornada.functions.text import spelling_key
 from jornada.operators.joins import join_on
 from jornada.operators.ranking import descending_ranks, keep_first
 from jornada.plans.informality import sheets
+from jornada.plans.warehouse.holdings import city_rates, holdings
 from jornada.session import materialize
-from jornada.sources.inputs import read_table
 
 
 def latest_year_ranking(facts: DataFrame, cities: DataFrame) -> DataFrame:
@@ -71,23 +71,23 @@ def yearly_trend(facts: DataFrame) -> DataFrame:
     )
 
 
-def informality_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def informality_latest_year(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rank the informality facts of each territory's latest year, for the cities of its dimension."""
-    facts = materialize(sheets.informality_facts(read_table(spark, data_dir, "sheet_cells")))
-    return latest_year_ranking(facts, read_table(spark, data_dir, "cities"))
+    source = holdings(spark, data_dir, warehouse_dir)
+    return latest_year_ranking(materialize(source.informality()), source.cities())
 
 
-def informality_city_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def informality_city_map(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Place each city's latest rate on the map despite spelling differences; cities without a place stay, marked."""
-    rates = sheets.city_rates(read_table(spark, data_dir, "sheet_cells"))
-    return locate_cities(rates, read_table(spark, data_dir, "cities"))
+    source = holdings(spark, data_dir, warehouse_dir)
+    return locate_cities(city_rates(source), source.cities())
 
 
-def informality_sex_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def informality_sex_gap(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Derive the informality rates of men and women from the worker counts, and the gap between them."""
-    return sex_gap(sheets.first_readings(sheets.worker_readings(read_table(spark, data_dir, "sheet_cells"))))
+    return sex_gap(holdings(spark, data_dir, warehouse_dir).informal_workers())
 
 
-def informality_trend_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def informality_trend_view(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show yearly mean informality by city and sex, beside the previous year's."""
-    return yearly_trend(sheets.informality_facts(read_table(spark, data_dir, "sheet_cells")))
+    return yearly_trend(holdings(spark, data_dir, warehouse_dir).informality())

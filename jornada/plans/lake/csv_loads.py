@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jornada.domain import ENROLMENT_COUNTS, OCCUPATION, TERRITORY
+from jornada.domain import ENROLMENT_COUNTS, OCCUPATION, SURVEY_YEARS, TERRITORY
 from jornada.functions.labels import SEXES, ZONES, age_band, code_label
-from jornada.functions.numbers import parse_decimal
+from jornada.functions.numbers import parse_decimal, parse_number
 from jornada.plans.lake import layout
-from jornada.plans.lake.inventory import FILE, csv_headers
+from jornada.plans.lake.inventory import FILE
 from jornada.plans.microdata.people import with_department
-from jornada.sources.csv_files import named_records
-from jornada.sources.inputs import read_table
+from jornada.sources import csv_files
+from jornada.sources.inputs import read_lake, read_table
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import DOUBLE, ENROLMENT_COLUMNS, INT, LONG, STRING, schema
 from jornada.sources.tables import AppendOnlyTable
@@ -35,33 +35,25 @@ SURVEY_RECORDS = schema(
 _SURVEY_COLUMNS = ("mes", "dpto", "clase", "p6020", "p6040", "inglabo")
 
 
-def enrolment_lines(files: DataFrame) -> DataFrame:
-    """The records of enrolment files. Empty fields, absent columns and unreadable counts are null."""
-    return (
-        named_records(files, [TERRITORY], list(ENROLMENT_COLUMNS))
-        .select(
-            TERRITORY,
-            "linea",
-            F.nullif(OCCUPATION, F.lit("")).alias("ocupacion"),
-            F.nullif("nivel", F.lit("")).alias("nivel"),
-            *(parse_decimal(text).alias(f"inscritos_{year}") for year, text in ENROLMENT_COUNTS.items()),
-        )
-        .to(ENROLMENT_LINES)
-    )
+def enrolment_lines(records: DataFrame) -> DataFrame:
+    """Type the text records of enrolment files. Empty fields, absent columns and unreadable counts are null."""
+    return records.select(
+        TERRITORY,
+        "linea",
+        F.nullif(OCCUPATION, F.lit("")).alias("ocupacion"),
+        F.nullif("nivel", F.lit("")).alias("nivel"),
+        *(parse_decimal(text).alias(f"inscritos_{year}") for year, text in ENROLMENT_COUNTS.items()),
+    ).to(ENROLMENT_LINES)
 
 
-def survey_records(files: DataFrame, departments: DataFrame) -> DataFrame:
-    """The labelled records of survey files that have a valid month. A file without the column is yearly: month 1."""
+def survey_records(records: DataFrame, departments: DataFrame) -> DataFrame:
+    """Label the text records of survey files that have a valid month. A file without the column is yearly: month 1."""
 
     def label(column: str, labels: dict[int, str]) -> Column:
-        return F.when(F.col(column).isNotNull(), code_label(parse_decimal(column), labels))
+        return F.when(F.col(column).isNotNull(), code_label(parse_number(column), labels))
 
-    records = (
-        named_records(files, ["archivo_id", TERRITORY, "carpeta"], _SURVEY_COLUMNS)
-        .withColumn("mes", parse_decimal(F.coalesce("mes", F.lit("1"))))
-        .where(F.col("mes").isin(*range(1, 13)))
-    )
-    return with_department(records, departments).select(
+    dated = records.withColumn("mes", parse_number(F.coalesce("mes", F.lit("1"))))
+    return with_department(dated.where(F.col("mes").isin(*range(1, 13))), departments).select(
         "archivo_id",
         "linea",
         TERRITORY,
@@ -69,41 +61,41 @@ def survey_records(files: DataFrame, departments: DataFrame) -> DataFrame:
         F.col("mes").cast("int"),
         "id_departamento",
         label("p6020", SEXES).alias("sexo"),
-        age_band(parse_decimal("p6040")).alias("grupo_edad"),
+        age_band(parse_number("p6040")).alias("grupo_edad"),
         label("clase", ZONES).alias("zona"),
-        parse_decimal("inglabo").alias("ingreso_laboral"),
+        parse_number("inglabo").alias("ingreso_laboral"),
     )
 
 
 def enrolment_csv_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every territory's enrolment file into one table, whatever its header's case, order or gaps."""
     output = Output(spark, output_dir)
-    files = read_table(spark, data_dir, "lake_files").where(layout.is_enrolment_file())
-    problems = _log_problems(files, list(ENROLMENT_COLUMNS), output, "logs/enrolment_files")
-    table = output.parquet("intermediate/enrolment_lines", enrolment_lines(files))
+    files = read_lake(spark, data_dir).where(layout.is_enrolment_file())
+    records, problems = _read_columns(files, list(ENROLMENT_COLUMNS), output, "logs/enrolment_files")
+    table = output.parquet("intermediate/enrolment_lines", enrolment_lines(records))
     output.report("enrolment_csv_files_load", rows=table.count, **problems)
     return table.read()
 
 
-def survey_csv_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def survey_csv_files_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Sequence[int] = SURVEY_YEARS
+) -> DataFrame:
     """Append the survey files of the yearly folders to one labelled table; a second run adds nothing."""
     output = Output(spark, output_dir)
-    files = read_table(spark, data_dir, "lake_files").where(
-        F.col("carpeta").isin(*layout.SURVEY_FOLDERS) & layout.is_csv()
-    )
-    problems = _log_problems(files, _SURVEY_COLUMNS, output, "logs/survey_files")
+    files = read_lake(spark, data_dir).where(F.col("carpeta").isin(*layout.survey_folders(years)) & layout.is_csv())
+    records, problems = _read_columns(files, _SURVEY_COLUMNS, output, "logs/survey_files")
     table = AppendOnlyTable(spark, output.path("intermediate/survey_records"), SURVEY_RECORDS, ["archivo_id", "linea"])
-    added = table.append_new(survey_records(files, read_table(spark, data_dir, "departments")))
+    added = table.append_new(survey_records(records, read_table(spark, data_dir, "departments")))
     output.report("survey_csv_files_load", rows_added=added, **problems)
     return table.read()
 
 
-def _log_problems(files: DataFrame, expected: Sequence[str], output: Output, name: str) -> dict[str, object]:
-    """Log the files that are skipped, with the reason, or that lack columns; return the counts."""
-    absent = F.array_except(F.lit(list(expected)), "columnas").alias("columnas_ausentes")
-    problems = csv_headers(files).select(*FILE, "motivo", absent)
-    log = output.json(
-        name, problems.where(F.col("motivo").isNotNull() | (F.size("columnas_ausentes") > 0)), skipped=F.count("motivo")
-    )
+def _read_columns(files: DataFrame, names: Sequence[str], output: Output, log_name: str) -> tuple[DataFrame, dict]:
+    """The records with one text column per name, and the counts of a log of files that are skipped or lack any."""
+    scan = csv_files.scan(files, FILE, names=names)
+    absent = F.array_except(F.lit(list(names)), "columnas").alias("columnas_ausentes")
+    problems = scan.files.select(*FILE, "motivo", absent).where("motivo is not null or size(columnas_ausentes) > 0")
+    log = output.json(log_name, problems, skipped=F.count("motivo"))
     skipped = log.figures["skipped"]
-    return {"files_skipped": skipped, "files_lacking_columns": log.count - skipped, "log": log.path}
+    records = scan.readable_records().withColumns({name: F.col("campos")[at] for at, name in enumerate(names)})
+    return records, {"files_skipped": skipped, "files_lacking_columns": log.count - skipped, "log": log.path}

@@ -1,27 +1,28 @@
 """Decoding the lake's PDF bulletins and workbooks into the tables of pages and cells that later jobs read."""
 
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
 
-from jornada.domain import TERRITORY
 from jornada.plans.lake import layout
 from jornada.plans.lake.inventory import FILE
 from jornada.session import materialize
 from jornada.sources import pdf, xlsx
-from jornada.sources.inputs import read_table
+from jornada.sources.inputs import read_lake
+from jornada.sources.lake_tree import read_contents
 from jornada.sources.outputs import Output
-from jornada.sources.schemas import INPUTS, INT, STRING, schema
+from jornada.sources.schemas import INPUTS
 
-# Turns one file's bytes into rows, or raises.
+# Turns one file's bytes into rows. It raises NotImplementedError for a sound file that it cannot read.
 Reader = Callable[[bytes], list[tuple]]
 
-_PAGE = schema(pagina=INT, texto=STRING, filas_tabla=ArrayType(STRING))
-_CELL = schema(sheet=STRING, row_idx=INT, col_idx=INT, valor=STRING)
+UNSUPPORTED, CORRUPT = "no soportado", "dañado"
+
+_PAGE = "pagina int, texto string, filas_tabla array<string>"
+_CELL = "sheet string, row_idx int, col_idx int, valor string"
+_TIE_BREAKERS = 1 << 20
 
 
 def decode_bulletins(files: DataFrame, output: Output, reader: Reader = pdf.read_pages) -> DataFrame:
@@ -30,50 +31,61 @@ def decode_bulletins(files: DataFrame, output: Output, reader: Reader = pdf.read
     return _publish(_decode(bulletins, reader, _PAGE), "bulletin_pages", output)
 
 
-def decode_workbooks(files: DataFrame, output: Output, reader: Reader = xlsx.read_cells) -> DataFrame:
+def decode_workbooks(
+    files: DataFrame, output: Output, reader: Reader = xlsx.read_cells, edition: Column | None = None
+) -> DataFrame:
     """Write and return the ``sheet_cells`` of the lake's informality workbooks.
 
-    A file's id becomes its ``libro_id``, so where a territory has several editions, newer ones need higher ids.
+    A newer edition needs a higher ``libro_id``. Unless ``edition`` gives it, it is made of the millisecond of
+    the file's last change and of its id.
     """
+    if edition is None:
+        changed = F.expr("timestampdiff(millisecond, timestamp_ntz '1970-01-01', modificado)")
+        edition = changed * _TIE_BREAKERS + F.pmod("archivo_id", F.lit(_TIE_BREAKERS))
     workbooks = files.where((layout.source_of_file() == "FILCO") & ~layout.is_csv())
-    return _publish(_decode(workbooks, reader, _CELL), "sheet_cells", output)
+    return _publish(_decode(workbooks, reader, _CELL).withColumn("libro_id", edition), "sheet_cells", output)
 
 
 def bulletin_pdf_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode every PDF bulletin into page texts and table rows, logging the files that cannot be read."""
-    return decode_bulletins(read_table(spark, data_dir, "lake_files"), Output(spark, output_dir))
+    return decode_bulletins(read_lake(spark, data_dir), Output(spark, output_dir))
 
 
 def workbook_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode every informality workbook into a grid of cells, logging the files that cannot be read."""
-    return decode_workbooks(read_table(spark, data_dir, "lake_files"), Output(spark, output_dir))
+    return decode_workbooks(read_lake(spark, data_dir), Output(spark, output_dir))
 
 
-def _decode(files: DataFrame, reader: Reader, item: StructType) -> DataFrame:
-    """Each file with its ``items`` or the ``motivo`` why it has none. Bytes are decoded where they are read."""
-    items_type = to_arrow_type(ArrayType(item))
+def _decode(files: DataFrame, reader: Reader, item: str) -> DataFrame:
+    """One row per ``item`` of each file, or one with the ``causa`` and ``motivo`` why it has none."""
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, content in enumerate(batch["contenido"]):
-                # A damaged file can make a reader raise anything, and must not stop the other files.
-                try:
-                    items, reason = reader(content.as_py()), None
-                except Exception as error:
-                    items, reason = None, f"{type(error).__name__}: {error}"
-                file = batch.slice(index, 1).drop_columns("contenido")
-                file = file.append_column("items", pa.array([items], items_type))
-                yield file.append_column("motivo", pa.array([reason], pa.string()))
+    def decode(stream: BinaryIO) -> Iterator[tuple]:
+        content = stream.read()
+        # A damaged file can make a reader raise anything, and must not stop the other files.
+        try:
+            items = reader(content)
+        except NotImplementedError as error:
+            yield None, UNSUPPORTED, str(error)
+        except Exception as error:
+            yield None, CORRUPT, f"{type(error).__name__}: {error}"
+        else:
+            yield from ((item, None, None) for item in items)
 
-    described = files.select(*FILE, "modificado", "contenido")
-    result = StructType([*described.drop("contenido").schema, *schema(items=ArrayType(item), motivo=STRING)])
-    return materialize(described.mapInArrow(decode_batches, result))
+    schema = f"item struct<{item}>, causa string, motivo string"
+    return materialize(read_contents(files, [*FILE, "modificado"], decode, schema))
 
 
 def _publish(decoded: DataFrame, table: str, output: Output) -> DataFrame:
-    failed = decoded.where(F.col("motivo").isNotNull()).select(*FILE, "motivo")
-    log = output.json(f"logs/undecoded_{table}", failed)
-    rows = decoded.selectExpr("archivo_id as libro_id", TERRITORY, "nombre", "modificado as recibido", "inline(items)")
+    failed = decoded.where(F.col("causa").isNotNull()).select(*FILE, "causa", "motivo")
+    log = output.json(f"logs/undecoded_{table}", failed, corrupt=F.count_if(F.col("causa") == CORRUPT))
+    rows = decoded.where(F.col("causa").isNull()).select("*", "item.*", F.col("modificado").alias("recibido"))
     export = output.parquet(f"decoded/{table}", rows.select(*INPUTS[table].names))
-    output.report(f"{table}_decode", rows=export.count, files_set_aside=log.count, table=export.path, log=log.path)
+    output.report(
+        f"{table}_decode",
+        rows=export.count,
+        files_corrupt=log.figures["corrupt"],
+        files_unsupported=log.count - log.figures["corrupt"],
+        table=export.path,
+        log=log.path,
+    )
     return export.read()

@@ -1,46 +1,48 @@
 """What lies in the lake: its data files, and the columns of its CSV files."""
 
-from collections.abc import Callable
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jornada.domain import TERRITORY
-from jornada.functions.text import header_name, readable_size
+from jornada.functions.text import readable_size
 from jornada.operators.quality import too_many_missing
 from jornada.plans.lake import layout
-from jornada.session import materialize
 from jornada.sources import csv_files
-from jornada.sources.inputs import read_table
+from jornada.sources.inputs import read_lake
+from jornada.sources.lake_tree import read_contents
 from jornada.sources.outputs import Output
 
 FILE = ("archivo_id", TERRITORY, "carpeta", "nombre")
+LISTED = (*FILE, "bytes", "modificado")
 
 
-def inventory(files: DataFrame, *more: Column) -> DataFrame:
-    """Size, change time and MD5 of every file that is data of a source, followed by the ``more`` columns."""
-    return files.where(layout.source_of_file().isNotNull()).select(
+def inventory(files: DataFrame, *more: Column | str) -> DataFrame:
+    """The size, change time and ``md5`` of files, as people read them, followed by the ``more`` columns."""
+    return files.select(
         *FILE,
-        layout.file_size().alias("bytes"),
-        readable_size(layout.file_size()).alias("tamanio"),
+        "bytes",
+        readable_size(F.col("bytes")).alias("tamanio"),
         # The text of a zoneless time is cut, because date_format would pass it through the session's zone.
         F.left(F.col("modificado").cast("string"), F.lit(len("yyyy-MM-dd HH:mm"))).alias("modificado"),
-        F.md5("contenido").alias("md5"),
+        "md5",
         *more,
     )
 
 
-def csv_headers(files: DataFrame, name_of: Callable[[Column], Column] = header_name) -> DataFrame:
-    """Each file without its bytes: its ``columnas`` or the ``motivo`` why it cannot be read."""
-    return files.select(*FILE, csv_files.problem().alias("motivo"), csv_files.header(name_of).alias("columnas"))
+def with_md5(files: DataFrame) -> DataFrame:
+    if "contenido" in files.columns:
+        return files.withColumn("md5", F.md5("contenido"))
+    return read_contents(files, LISTED, lambda file: [(hashlib.file_digest(file, "md5").hexdigest(),)], "md5 string")
 
 
-def csv_profiles(files: DataFrame, name_of: Callable[[Column], Column] = header_name) -> DataFrame:
-    """``csv_headers`` with each file's ``registros``, ``duplicados`` and ``nulos``, one count per column.
+def csv_profiles(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The files of a scan with their ``registros``, ``duplicados`` and ``nulos``, one count per column.
 
     Equal records are merged first, across the cluster, so a large file is not profiled in one task.
     """
-    copies = csv_files.records(files, ["archivo_id"]).groupBy("archivo_id", "campos").count()
+    copies = records.groupBy("archivo_id", "campos").count()
     columns = (
         copies.select("archivo_id", "count", F.posexplode("campos").alias("index", "field"))
         .groupBy("archivo_id", "index")
@@ -58,8 +60,7 @@ def csv_profiles(files: DataFrame, name_of: Callable[[Column], Column] = header_
     )
     nulls = F.transform("columnas", lambda _, index: F.col("registros") - F.zeroifnull(F.col("filled")[index]))
     return (
-        csv_headers(files, name_of)
-        .join(counts, "archivo_id", "left")
+        files.join(counts, "archivo_id", "left")
         .fillna({"registros": 0, "duplicados": 0})
         .withColumn("nulos", nulls)
         .drop("filled")
@@ -68,7 +69,7 @@ def csv_profiles(files: DataFrame, name_of: Callable[[Column], Column] = header_
 
 def lake_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory the lake's data files with readable size, change time and content hash."""
-    return inventory(read_table(spark, data_dir, "lake_files"))
+    return inventory(with_md5(read_lake(spark, data_dir).where(layout.source_of_file().isNotNull())))
 
 
 def lake_csv_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,8 +78,9 @@ def lake_csv_profile(spark: SparkSession, data_dir: str, output_dir: str | None
     Files that are empty or not UTF-8 are logged instead.
     """
     output = Output(spark, output_dir)
-    profiles = materialize(csv_profiles(read_table(spark, data_dir, "lake_files").where(layout.is_csv())))
-    unreadable = output.json("logs/unreadable_csv", profiles.where(F.col("motivo").isNotNull()).select(*FILE, "motivo"))
+    files, records = csv_files.scan(read_lake(spark, data_dir).where(layout.is_csv()), FILE)
+    profiles = csv_profiles(files, records)
+    unreadable = output.json("logs/unreadable_csv", files.where(F.col("motivo").isNotNull()).select(*FILE, "motivo"))
     output.report("lake_csv_profile", unreadable_files=unreadable.count, log=unreadable.path)
     nulls = F.get("nulos", F.col("index"))
     return profiles.select("*", F.posexplode("columnas").alias("index", "columna")).select(

@@ -1,5 +1,6 @@
 """Which raw files belong to which source."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -13,13 +14,16 @@ ENROLMENT_FILE = "sena_inscritos.csv"
 BULLETIN_FOLDER = "dane_boletines"
 INFORMALITY_FOLDER = "filco"
 SURVEY_ROOT = "geih"
-SURVEY_FOLDERS = tuple(f"{SURVEY_ROOT}/{year}" for year in SURVEY_YEARS)
 SURVEY_EXTENSIONS = (".zip", ".csv", ".sav", ".dta")
 
 # A PDF below this size is more likely an error page than a bulletin.
 MIN_BULLETIN_BYTES = 50_000
 
 
+def survey_folders(years: Iterable[int]) -> tuple[str, ...]:
+    return tuple(f"{SURVEY_ROOT}/{year}" for year in years)
+
+
 class Source(NamedTuple):
     folders: tuple[str, ...]
     extensions: tuple[str, ...]
@@ -29,7 +33,7 @@ class Source(NamedTuple):
 SOURCES = {
     "SENA": Source((ENROLMENT_FOLDER,), (".csv",)),
     "DANE_boletines": Source((BULLETIN_FOLDER,), (".pdf",)),
-    "GEIH": Source(SURVEY_FOLDERS, SURVEY_EXTENSIONS),
+    "GEIH": Source(survey_folders(SURVEY_YEARS), SURVEY_EXTENSIONS),
     "FILCO": Source((INFORMALITY_FOLDER,), (".xlsx", ".xls", ".csv")),
 }
 
@@ -56,9 +60,5 @@ def is_enrolment_file() -> Column:
     return (F.col("carpeta") == ENROLMENT_FOLDER) & (F.col("nombre") == ENROLMENT_FILE)
 
 
-def file_size() -> Column:
-    return F.octet_length("contenido").cast("bigint")
-
-
 def is_small_bulletin() -> Column:
-    return is_pdf() & (file_size() < MIN_BULLETIN_BYTES)
+    return is_pdf() & (F.col("bytes") < MIN_BULLETIN_BYTES)

@@ -1,5 +1,7 @@
 """Deciding for each territory whether its raw files are fit to load."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from jornada.functions.text import readable_size
 from jornada.operators.quality import too_many_missing
 from jornada.operators.ranking import keep_first
 from jornada.plans.lake import layout
-from jornada.plans.lake.inventory import csv_profiles, inventory
+from jornada.plans.lake.inventory import LISTED, csv_profiles, inventory
+from jornada.session import concurrently
 from jornada.sources import csv_files
-from jornada.sources.inputs import read_table
+from jornada.sources.inputs import read_lake
 from jornada.sources.outputs import Export, Output
 
 STATUSES = (OK, WARNING, PARTIAL, PENDING, ERROR) = ("OK", "ADVERTENCIA", "PARCIAL", "PENDIENTE", "ERROR")
@@ -25,24 +28,36 @@ _STATUS_RULES = {
 }
 
 
-def counted_files(files: DataFrame) -> DataFrame:
-    """The inventory of the files that count, each with its ``fuente``, any ``alerta`` and a CSV's ``columnas``."""
+def scan_counted_files(files: DataFrame) -> csv_files.Scan:
+    """Read each file that counts, once: all for their MD5, CSVs for their header, enrolments for their records.
+
+    Headers are taken as written, case aside, so drift that the loaders absorb still warns.
+    """
+    in_place = (F.col("carpeta") != layout.ENROLMENT_FOLDER) | layout.is_enrolment_file()
+    depth = (
+        F.when(layout.is_enrolment_file(), csv_files.RECORDS)
+        .when(layout.is_csv(), csv_files.HEADER)
+        .otherwise(csv_files.CHECKSUM)
+    )
+    return csv_files.scan(files.where(layout.source_of_file().isNotNull() & in_place), LISTED, depth, name_of=str.lower)
+
+
+def counted_files(scanned: DataFrame) -> DataFrame:
+    """The inventory of the scanned files, each with its ``fuente``, any ``alerta`` and a CSV's ``columnas``."""
     source = layout.source_of_file()
     alert = F.when(layout.is_small_bulletin(), f"PDF de menos de {layout.MIN_BULLETIN_BYTES} bytes").when(
-        (source == "FILCO") & (layout.file_size() == 0), "archivo vacío"
+        (source == "FILCO") & (F.col("bytes") == 0), "archivo vacío"
     )
-    counted = files.where((F.col("carpeta") != layout.ENROLMENT_FOLDER) | layout.is_enrolment_file())
-    header = F.when(layout.is_csv(), csv_files.header())
-    return inventory(counted, source.alias("fuente"), alert.alias("alerta"), header.alias("columnas"))
+    return inventory(scanned, source.alias("fuente"), alert.alias("alerta"), "columnas")
 
 
-def validation_reports(files: DataFrame, counted: DataFrame) -> DataFrame:
+def validation_reports(files: DataFrame, scan: csv_files.Scan) -> DataFrame:
     """One nested row per territory: a ``resumen`` of the statuses, and the four ``fuentes``.
 
-    A report has a fixed size. It counts the files and their alerts, which ``counted`` lists one by one.
-    The enrolment header is taken as written, case aside, so drift that the loaders absorb still warns.
+    A report has a fixed size. It counts the files and their alerts, which ``counted_files`` lists one by one.
     """
-    profiles = keep_first(csv_profiles(files.where(layout.is_enrolment_file()), F.lower), [TERRITORY], ["archivo_id"])
+    enrolments, counted = scan.files.where(layout.is_enrolment_file()), counted_files(scan.files)
+    profiles = keep_first(csv_profiles(enrolments, scan.records), [TERRITORY], ["archivo_id"])
     holdings = counted.groupBy(TERRITORY).agg(*(_holding(name).alias(name) for name in layout.SOURCES))
     statuses = F.col("fuentes.estado")
     summary = F.struct(
@@ -62,9 +77,13 @@ def validation_reports(files: DataFrame, counted: DataFrame) -> DataFrame:
 
 def publish_validation(files: DataFrame, output: Output) -> Export:
     """Write the file inventory, and one JSON report per territory that points to it."""
-    counted = output.parquet("validation/files", counted_files(files), alerts=F.count("alerta"))
-    documents = validation_reports(files, counted.read()).withColumn("inventario", F.lit(counted.path))
-    reports = output.json("validation/reports", documents, ready=F.count_if("resumen.listo_para_f3"))
+    scan = scan_counted_files(files)
+    documents = validation_reports(files, scan).withColumn("inventario", F.lit(output.path("validation/files")))
+    counted, reports = concurrently(
+        output.spark,
+        partial(output.parquet, "validation/files", counted_files(scan.files), alerts=F.count("alerta")),
+        partial(output.json, "validation/reports", documents, ready=F.count_if("resumen.listo_para_f3")),
+    )
     output.report(
         "lake_validation_report",
         territories=reports.count,
@@ -78,7 +97,7 @@ def publish_validation(files: DataFrame, output: Output) -> Export:
 
 def lake_validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each territory's four sources a status, and say whether loading may start: not if one is 'ERROR'."""
-    reports = publish_validation(read_table(spark, data_dir, "lake_files"), Output(spark, output_dir)).read()
+    reports = publish_validation(read_lake(spark, data_dir), Output(spark, output_dir)).read()
     return reports.select(TERRITORY, "resumen.listo_para_f3", F.inline("fuentes")).select(
         TERRITORY, "fuente", "estado", "archivos", "bytes", "listo_para_f3"
     )

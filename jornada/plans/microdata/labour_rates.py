@@ -1,5 +1,7 @@
 """Labour-market rates estimated from the person records and their weights."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,18 @@ DEPARTMENT = "id_departamento"
 _TOTALS = ("personas", "poblacion", "ocupados", "desocupados")
 
 
-def labour_totals(records: DataFrame, departments: DataFrame) -> DataFrame:
-    """People interviewed and weighted population, employed and unemployed, by month, department, sex and zone."""
+def labour_totals(records: DataFrame, departments: DataFrame, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
+    """``monthly_totals`` by department, sex and zone."""
+    cells = monthly_totals(people.with_department(records, departments), years, DEPARTMENT, "p6020", "clase")
+    return cells.withColumns({"sexo": code_label(F.col("p6020"), SEXES), "zona": code_label(F.col("clase"), ZONES)})
+
+
+def monthly_totals(records: DataFrame, years: Sequence[int], *breakdowns: str) -> DataFrame:
+    """People interviewed and weighted population, employed and unemployed, by month and by the given columns."""
     classified = records.where(F.col("condicion").isin(EMPLOYED, UNEMPLOYED, INACTIVE))
-    sex, zone = code_label(F.col("p6020"), SEXES), code_label(F.col("clase"), ZONES)
     return (
-        _weighted_adults(classified, departments, "p6020", "clase", "condicion")
-        .groupBy(MONTH, DEPARTMENT, sex.alias("sexo"), zone.alias("zona"))
+        _weighted_adults(classified, years, *breakdowns, "condicion")
+        .groupBy(MONTH, *breakdowns)
         .agg(
             F.count("*").alias("personas"),
             F.sum("fex").alias("poblacion"),
@@ -47,24 +54,28 @@ def labour_rates(totals: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def survey_labour_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_labour_rates(spark: SparkSession, data_dir: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
     """Estimate the three rates by month, department, sex and zone, with 'Total' rows for sex and zone.
 
     The totals are added up from the finest cells, so the person records are aggregated only once.
     """
-    cells = labour_totals(read_table(spark, data_dir, "survey_persons"), read_table(spark, data_dir, "departments"))
+    records, departments = (read_table(spark, data_dir, name) for name in ("survey_persons", "departments"))
+    cells = labour_totals(records, departments, years)
     for breakdown in ("sexo", "zona"):
         cells = cells.withColumn(breakdown, F.explode(F.array(breakdown, F.lit(TOTAL))))
     return labour_rates(cells, MONTH, DEPARTMENT, "sexo", "zona")
 
 
-def survey_informality_moving_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_informality_moving_quarter(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = SURVEY_YEARS
+) -> DataFrame:
     """Estimate informality per department over three pooled months, dated at the middle one."""
     workers = read_table(spark, data_dir, "survey_persons").where(
         (F.col("condicion") == EMPLOYED) & F.col("cotiza").isin(FORMAL, INFORMAL)
     )
+    placed = people.with_department(workers, read_table(spark, data_dir, "departments"))
     months = (
-        _weighted_adults(workers, read_table(spark, data_dir, "departments"), "cotiza")
+        _weighted_adults(placed, years, DEPARTMENT, "cotiza")
         .where(F.col(DEPARTMENT).isNotNull())
         .groupBy(DEPARTMENT, MONTH)
         .agg(
@@ -76,7 +87,7 @@ def survey_informality_moving_quarter(spark: SparkSession, data_dir: str) -> Dat
     quarters_of_month = F.array(*(F.add_months(MONTH, shift) for shift in (-1, 0, 1)))
     return (
         months.withColumn(MONTH, F.explode(quarters_of_month))
-        .where(F.col(MONTH).between(f"{min(SURVEY_YEARS)}-02-01", f"{max(SURVEY_YEARS)}-11-01"))
+        .where(F.col(MONTH).between(f"{min(years)}-02-01", f"{max(years)}-11-01"))
         .groupBy(DEPARTMENT, MONTH)
         .agg(
             F.sum("personas").alias("personas"),
@@ -86,12 +97,11 @@ def survey_informality_moving_quarter(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-def _weighted_adults(records: DataFrame, departments: DataFrame, *columns: str) -> DataFrame:
+def _weighted_adults(records: DataFrame, years: Sequence[int], *columns: str) -> DataFrame:
     adults = records.where(
         people.has_valid_month() & (F.col("p6040") >= people.WORKING_AGE) & people.is_positive("fex")
     )
-    placed = people.with_department(adults, departments)
-    return people.each_person_once(placed, people.survey_month().alias(MONTH), DEPARTMENT, "fex", *columns)
+    return people.each_person_once(adults, people.survey_month().alias(MONTH), "fex", *columns, years=years)
 
 
 def _weight_of(condition: Column) -> Column:

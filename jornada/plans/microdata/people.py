@@ -1,5 +1,7 @@
 """Selecting and keying the survey's person records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ FORMAL, INFORMAL = 1, 2
 WORKING_AGE = 15
 
 
-def in_year_folder() -> Column:
+def in_year_folder(years: Sequence[int] = SURVEY_YEARS) -> Column:
     """False for stray folders, such as those of unfinished downloads."""
-    return F.col("carpeta").isin(*map(str, SURVEY_YEARS))
+    return F.col("carpeta").isin(*map(str, years))
 
 
 def has_valid_month() -> Column:
@@ -36,13 +38,13 @@ def is_positive(name: str) -> Column:
     return (F.col(name) > 0) & ~F.isnan(name)
 
 
-def each_person_once(records: DataFrame, *columns: Column | str) -> DataFrame:
+def each_person_once(records: DataFrame, *columns: Column | str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
     """``persona_id`` and the given columns, once per person of the yearly folders.
 
     Records that share an id are copies. Narrowing them first keeps the shuffle small, and ``distinct``
     drops each task's copies before it.
     """
-    return records.where(in_year_folder()).select("persona_id", *columns).distinct()
+    return records.where(in_year_folder(years)).select("persona_id", *columns).distinct()
 
 
 def with_department(records: DataFrame, departments: DataFrame) -> DataFrame:

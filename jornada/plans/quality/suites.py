@@ -15,6 +15,7 @@ from jornada.operators.columns import conform, find_column, require_columns, req
 from jornada.operators.joins import join_on
 from jornada.operators.quality import count_descents, is_missing, too_many_missing
 from jornada.plans.forecasting.runs import BOUNDED_FORECAST, RUN
+from jornada.plans.warehouse.holdings import holdings
 from jornada.reporting import report, report_skipped
 from jornada.sources.inputs import read_as_delivered
 from jornada.sources.schemas import ENROLMENT_COLUMNS, INPUTS
@@ -24,6 +25,7 @@ MIN_SERIES_ROWS = 12
 MIN_FORECAST_ROWS = 6
 # Plausible range of a forecast unemployment rate, in percent.
 FORECAST_RANGE = (3, 25)
+FORECAST_TESTS = ("horizonte_ok", "rango_ok", "banda_ok", "futuro_ok", "mae_ok", "rmse_ok", "orden_ok")
 
 # The part of its name by which each required enrolment column is recognised, however its accents were mangled.
 _ENROLMENT_FRAGMENTS = {OCCUPATION: "ocupaci", **{name: str(year) for year, name in ENROLMENT_COUNTS.items()}}
@@ -87,6 +89,11 @@ def check_enrolments(lines: DataFrame) -> DataFrame:
 
 def check_forecasts(forecasts: DataFrame, lines: DataFrame) -> DataFrame:
     """Seven tests per run. ``futuro_ok`` is null, and does not fail the run, for a territory without a series."""
+    return tested_runs(forecasts, lines).select("corrida_id", TERRITORY, "modelo", "filas", *FORECAST_TESTS, "ok")
+
+
+def tested_runs(forecasts: DataFrame, lines: DataFrame) -> DataFrame:
+    """``check_forecasts``, together with the figures of each run that the tests look at."""
     require_columns(forecasts, [MONTH, *BOUNDED_FORECAST])
     predicted, lower, upper = map(F.col, BOUNDED_FORECAST)
     runs = (
@@ -98,21 +105,22 @@ def check_forecasts(forecasts: DataFrame, lines: DataFrame) -> DataFrame:
             (F.count("*") >= MIN_FORECAST_ROWS).alias("horizonte_ok"),
             (F.count_if(predicted.between(*FORECAST_RANGE)) == F.count("*")).alias("rango_ok"),
             (F.count_if(predicted.between(lower, upper)) == F.count("*")).alias("banda_ok"),
-            F.min(MONTH).alias("first_month"),
+            F.min(MONTH).alias("primera_fecha"),
+            F.min(predicted).alias("td_min"),
+            F.max(predicted).alias("td_max"),
             *(F.min_by(name, "prediccion_id").alias(name) for name in ("mae", "rmse")),
         )
     )
-    tests = ["horizonte_ok", "rango_ok", "banda_ok", "futuro_ok", "mae_ok", "rmse_ok", "orden_ok"]
     return (
         join_on(runs, lines.groupBy(TERRITORY).agg(F.max(MONTH).alias("last_observed")), [TERRITORY], "left")
         .withColumns(
             {
-                "futuro_ok": F.col("first_month") > F.col("last_observed"),
+                "futuro_ok": F.col("primera_fecha") > F.col("last_observed"),
                 **acceptance(),
                 "orden_ok": F.coalesce(F.col("mae") <= F.col("rmse"), F.lit(False)),
             }
         )
-        .select("corrida_id", TERRITORY, "modelo", "filas", *tests, F.least(*tests).alias("ok"))
+        .withColumn("ok", F.least(*FORECAST_TESTS))
     )
 
 
@@ -126,8 +134,11 @@ def enrolment_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_enrolments(_read_or_skip(spark, data_dir, "enrolments", "enrolment_quality_suite"))
 
 
-def forecast_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_quality_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the consistency tests on every stored forecast run before it is published."""
+    if warehouse_dir:
+        stored = holdings(spark, data_dir, warehouse_dir)
+        return check_forecasts(stored.forecasts(), stored.rate_lines())
     names = ("stored_forecasts", "monthly_rates")
     return check_forecasts(*(_read_or_skip(spark, data_dir, name, "forecast_quality_suite") for name in names))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jornada.domain import EMPLOYMENT, HORIZON, MONTH, PARTICIPATION, TERRITORY, UNEMPLOYMENT
 from jornada.plans.forecasting.runs import last_generated
 from jornada.plans.series.monthly import first_lines
-from jornada.sources.inputs import read_optional, read_table
+from jornada.plans.warehouse.holdings import holdings
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import INPUTS
 from jornada.sources.tables import no_rows
@@ -42,11 +42,12 @@ def metrics_documents(lines: DataFrame, forecasts: DataFrame | None) -> DataFram
     )
 
 
-def metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metrics_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Write each territory's JSON document of period, current rates and model errors, and return it flattened."""
-    output = Output(spark, output_dir)
-    lines, forecasts = read_table(spark, data_dir, "monthly_rates"), read_optional(spark, data_dir, "stored_forecasts")
-    export = output.json("reports/metrics", metrics_documents(lines, forecasts))
+    output, source = Output(spark, output_dir), holdings(spark, data_dir, warehouse_dir)
+    export = output.json("reports/metrics", metrics_documents(source.rate_lines(), source.forecasts_if_any()))
     output.report("metrics_report", documents=export.count, json=export.path)
     flat = export.read().select(TERRITORY, "datos.*", "indicadores_actuales.*", "modelo.*")
     return flat.withColumnRenamed("algoritmo", "modelo")

@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from jornada.domain import INFORMALITY, MONTH, NATIONAL, RATES, TERRITORY, UNEMPLOYMENT
 from jornada.operators.joins import join_on
 from jornada.plans.forecasting.runs import RUN, last_generated, one_row_per_month
-from jornada.plans.informality.sheets import first_readings, rate_readings
-from jornada.plans.series.monthly import plausible_only, read_first_lines
-from jornada.sources.inputs import read_table
+from jornada.plans.series.monthly import first_lines, plausible_only
+from jornada.plans.warehouse.holdings import holdings
 
 
-def panorama_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each territory's headline figures per year: the latest usable value of each rate and of informality."""
-    rates = plausible_only(read_first_lines(spark, data_dir)).withColumn("in_series", F.lit(True))
-    readings = rate_readings(read_table(spark, data_dir, "sheet_cells"))
-    informality = first_readings(readings.where(F.col("ciudad") == NATIONAL)).select(TERRITORY, MONTH, INFORMALITY)
+def panorama(lines: DataFrame, informality_rates: DataFrame) -> DataFrame:
+    """Per territory and year, the months of the series and the latest usable value of each rate."""
+    rates = plausible_only(first_lines(lines)).withColumn("in_series", F.lit(True))
+    informality = informality_rates.where(F.col("ciudad") == NATIONAL).select(TERRITORY, MONTH, INFORMALITY)
     latest = [F.max_by(rate, F.when(F.isnotnull(rate), F.col(MONTH))).alias(rate) for rate in (*RATES, INFORMALITY)]
     return (
         rates.unionByName(informality, allowMissingColumns=True)
@@ -24,12 +22,11 @@ def panorama_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def history_forecast_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each territory's unemployment history and its newest forecast run, with the band, into one table."""
-    history = read_first_lines(spark, data_dir).select(
+def history_and_forecast(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``tipo`` 'historico' from the series, and of 'prediccion' from each territory's newest stored run."""
+    history = first_lines(lines).select(
         TERRITORY, MONTH, F.lit("historico").alias("tipo"), F.col(UNEMPLOYMENT).alias("valor")
     )
-    stored = read_table(spark, data_dir, "stored_forecasts")
     newest = join_on(stored, last_generated(stored.select(*RUN), then_by="modelo"), RUN, "left_semi")
     forecast = one_row_per_month(newest).select(
         TERRITORY,
@@ -41,3 +38,15 @@ def history_forecast_view(spark: SparkSession, data_dir: str) -> DataFrame:
         "modelo",
     )
     return history.where(F.col("valor").isNotNull()).unionByName(forecast, allowMissingColumns=True)
+
+
+def panorama_view(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give each territory's headline figures per year: the latest usable value of each rate and of informality."""
+    source = holdings(spark, data_dir, warehouse_dir)
+    return panorama(source.rate_lines(), source.informality_rates())
+
+
+def history_forecast_view(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Put each territory's unemployment history and its newest forecast run, with the band, into one table."""
+    source = holdings(spark, data_dir, warehouse_dir)
+    return history_and_forecast(source.rate_lines(), source.forecasts())

@@ -26,10 +26,9 @@ def clean_series(lines: DataFrame) -> DataFrame:
     )
 
 
-def publish_clean_series(lines: DataFrame, output: Output) -> Export:
-    export = output.csv(
-        "intermediate/clean_series", clean_series(lines), omit=["repetidos"], removed=F.zeroifnull(F.sum("repetidos"))
-    )
+def publish_clean_series(series: DataFrame, output: Output) -> Export:
+    removed = F.zeroifnull(F.sum("repetidos"))
+    export = output.csv("intermediate/clean_series", series, omit=["repetidos"], removed=removed)
     output.report("series_clean", rows=export.count, repeated_months_removed=export.figures["removed"], csv=export.path)
     return export
 
@@ -39,7 +38,8 @@ def series_clean(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Interpolation comes first, so a month sent twice counts as two positions. The result is written as CSV.
     """
-    return publish_clean_series(read_table(spark, data_dir, "monthly_rates"), Output(spark, output_dir)).read()
+    series = clean_series(read_table(spark, data_dir, "monthly_rates"))
+    return publish_clean_series(series, Output(spark, output_dir)).read()
 
 
 def rates_range_offenders(spark: SparkSession, data_dir: str) -> DataFrame:

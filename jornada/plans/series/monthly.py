@@ -1,5 +1,7 @@
 """The ways in which raw lines of monthly rates reduce to one row per territory and month."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ def plausible_only(rates: DataFrame) -> DataFrame:
     return rates.withColumns({rate: keep_within(F.col(rate), bounds) for rate, bounds in RATE_RANGES.items()})
 
 
-def by_indicator(rates: DataFrame, *keep: str) -> DataFrame:
+def by_indicator(rates: DataFrame, *keep: str, keys: Sequence[str] = (TERRITORY,)) -> DataFrame:
     """Three rows per input row: ``indicador`` is the rate's name and ``valor`` its value."""
-    return rates.unpivot([*keep, TERRITORY, MONTH], list(RATES), "indicador", "valor")
+    return rates.unpivot([*keep, *keys, MONTH], list(RATES), "indicador", "valor")
 
 
 def plausible_unemployment(lines: DataFrame) -> DataFrame:

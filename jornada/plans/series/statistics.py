@@ -1,4 +1,7 @@
-"""Descriptive statistics of each territory's plausible monthly rates."""
+"""Descriptive statistics of monthly rates: of each territory's plausible ones, or of a single series."""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,34 +10,65 @@ from jornada.domain import MONTH, RATES, TERRITORY, UNEMPLOYMENT
 from jornada.functions.periods import month_label
 from jornada.operators.summaries import correlation_matrix, describe_series, histogram
 from jornada.plans.series.monthly import by_indicator, plausible_only, read_first_lines
+from jornada.session import concurrently
+from jornada.sources.outputs import Output
 
 
-def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average unemployment by calendar month, to show each territory's seasonal pattern."""
+def monthly_profile(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        _plausible_rates(spark, data_dir)
-        .where(F.col(UNEMPLOYMENT).isNotNull())
-        .groupBy(TERRITORY, F.month(MONTH).alias("mes"))
+        rates.where(F.col(UNEMPLOYMENT).isNotNull())
+        .groupBy(*keys, F.month(MONTH).alias("mes"))
         .agg(F.count("*").alias("n"), F.avg(UNEMPLOYMENT).alias("td_promedio"))
-        .select(TERRITORY, "mes", month_label(F.col("mes")).alias("etiqueta"), "n", "td_promedio")
+        .select(*keys, "mes", month_label(F.col("mes")).alias("etiqueta"), "n", "td_promedio")
+    )
+
+
+def rate_summaries(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return describe_series(by_indicator(rates, keys=keys), [*keys, "indicador"], "valor", MONTH)
+
+
+def rate_correlations(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return correlation_matrix(rates, keys, RATES).select(
+        *keys, F.col("a").alias("indicador_a"), F.col("b").alias("indicador_b"), "n", F.round("r", 6).alias("r")
     )
 
 
+def rate_histograms(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return histogram(by_indicator(rates, keys=keys), [*keys, "indicador"], "valor")
+
+
+_REPORTS = {
+    "summary": rate_summaries,
+    "histogram": rate_histograms,
+    "correlation": rate_correlations,
+    "monthly_profile": monthly_profile,
+}
+
+
+def publish_statistics(rates: DataFrame, output: Output, folder: str, keys: Sequence[str] = ()) -> dict[str, str]:
+    """Write all four reports as CSV, and return their paths. Without keys, all rows are one series."""
+    writes = (partial(output.csv, f"{folder}/{name}", report(rates, keys)) for name, report in _REPORTS.items())
+    return {name: export.path for name, export in zip(_REPORTS, concurrently(output.spark, *writes))}
+
+
+def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average unemployment by calendar month, to show each territory's seasonal pattern."""
+    return monthly_profile(_plausible_rates(spark, data_dir), [TERRITORY])
+
+
 def rates_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each rate: count, mean, spread, quartiles, extremes and latest value."""
-    return describe_series(by_indicator(_plausible_rates(spark, data_dir)), [TERRITORY, "indicador"], "valor", MONTH)
+    return rate_summaries(_plausible_rates(spark, data_dir), [TERRITORY])
 
 
 def rates_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the three rates, each two over the months in which both have a value."""
-    return correlation_matrix(_plausible_rates(spark, data_dir), [TERRITORY], RATES).select(
-        TERRITORY, F.col("a").alias("indicador_a"), F.col("b").alias("indicador_b"), "n", F.round("r", 6).alias("r")
-    )
+    return rate_correlations(_plausible_rates(spark, data_dir), [TERRITORY])
 
 
 def rates_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each rate's values in ten bins of equal width."""
-    return histogram(by_indicator(_plausible_rates(spark, data_dir)), [TERRITORY, "indicador"], "valor")
+    return rate_histograms(_plausible_rates(spark, data_dir), [TERRITORY])
 
 
 def _plausible_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ def audit_stored(warehouse: Warehouse) -> DataFrame:
     return _combined(unique + foreign)
 
 
-def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_constraint_audit(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = CALENDAR_YEARS
+) -> DataFrame:
     """Count the incoming rows that would break a unique key, a foreign key, a check or a length limit."""
     read = partial(read_table, spark, data_dir)
     survey, departments = read("survey_persons"), read("departments")
@@ -55,7 +57,7 @@ def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             audit_unique_key(departments, "codigo_unico", ["codigo_dane"]),
             audit_unique_key(read("cities"), "ciudad_unica", [TERRITORY, "ciudad"]),
             audit_unique_key(read("stored_forecasts"), "prediccion_unica", [TERRITORY, MONTH]),
-            audit_checks(read("monthly_rates"), {"serie_periodo": ~F.col("anio").between(*CALENDAR_YEARS)}),
+            audit_checks(read("monthly_rates"), {"serie_periodo": ~F.col("anio").between(*years)}),
             audit_foreign_key(codes, "encuesta_departamento", ["codigo_dane"], departments),
             audit_checks(survey, months),
             audit_checks(read("enrolments"), lengths),
@@ -63,14 +65,16 @@ def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_integrity_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warehouse_integrity_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: tuple[int, int] = CALENDAR_YEARS
+) -> DataFrame:
     """Bring all dimensions and facts up to date, then count each stored table's rows and broken keys.
 
     Informality facts name their city as the workbook spells it, so the last rule shows how many of them
     an exact join to the city dimension would lose.
     """
     inputs = ("departments", "cities", "enrolments", "monthly_rates", "survey_persons", "sheet_cells")
-    return audit_stored(load_inputs(Output(spark, output_dir), data_dir, *inputs))
+    return audit_stored(load_inputs(Warehouse(Output(spark, output_dir), years), data_dir, *inputs))
 
 
 def _combined(audits: Iterable[DataFrame]) -> DataFrame:

@@ -1,18 +1,22 @@
 """The whole warehouse load, and the totals by which to check it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jornada.domain import MONTH, UNEMPLOYMENT
+from jornada.domain import CALENDAR_YEARS, MONTH, SURVEY_YEARS, UNEMPLOYMENT
 from jornada.plans.warehouse.facts import load_inputs
 from jornada.plans.warehouse.tables import SURVEY, Warehouse
 from jornada.sources.outputs import Output
 
 
+def labour_measure() -> Column:
+    """The main measure of a labour fact: a person's income, or a month's unemployment rate."""
+    return F.when(F.col("fuente") == SURVEY, F.col("ingreso_laboral")).otherwise(F.col(UNEMPLOYMENT))
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per source and period of the stored facts: rows, rows with a department, and the sum of the main measure."""
-    labour_measure = F.when(F.col("fuente") == SURVEY, F.col("ingreso_laboral")).otherwise(F.col(UNEMPLOYMENT))
-    measures = {"fact_demanda_sena": F.col("inscritos"), "fact_mercado_laboral": labour_measure}
+    measures = {"fact_demanda_sena": F.col("inscritos"), "fact_mercado_laboral": labour_measure()}
     demand, labour = (
         warehouse.tables[name]
         .read()
@@ -33,11 +37,18 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def star_schema_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def star_schema_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: tuple[int, int] = CALENDAR_YEARS,
+    survey_years: tuple[int, ...] = SURVEY_YEARS,
+) -> DataFrame:
     """Load calendar, departments, training demand, monthly rates and survey, and return the control totals.
 
     Every table commits on its own and skips what it already holds, so a stopped load is simply run again.
     """
-    output = Output(spark, output_dir)
-    Warehouse(output).create()
-    return control_totals(load_inputs(output, data_dir, "departments", "enrolments", "monthly_rates", "survey_persons"))
+    warehouse = Warehouse(Output(spark, output_dir), years, survey_years)
+    warehouse.create()
+    load_inputs(warehouse, data_dir, "departments", "enrolments", "monthly_rates", "survey_persons")
+    return control_totals(warehouse)

@@ -1,10 +1,12 @@
 """The tables of the star schema: three dimensions, three facts and the published forecasts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from jornada.domain import MONTH, TERRITORY
+from jornada.domain import CALENDAR_YEARS, MONTH, SURVEY_YEARS, TERRITORY
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import DATE, DOUBLE, INPUTS, INT, LONG, RATE_COLUMNS, STRING, schema
 from jornada.sources.tables import AppendOnlyTable, ReplaceableTable, Table
@@ -15,6 +17,8 @@ SURVEY = "GEIH"
 ENROLMENTS = "SENA"
 WORKBOOKS = "DANE_GEIH_EISS"
 
+# Facts are partitioned by the first period of a span: a month of the survey, and a year of the far smaller rest.
+_SPAN = {"tramo": f"if(fuente = '{SURVEY}', id_periodo, id_periodo - pmod(id_periodo - 1, 12))"}
 _LINEAGE = {"fecha_carga": TimestampType(), "fuente": STRING}
 
 CALENDAR = schema(id_periodo=INT, anio=INT, mes=INT, trimestre=INT, fecha_inicio=DATE)
@@ -66,10 +70,15 @@ INFORMALITY_FACT = schema(
 
 
 class Warehouse:
-    """The tables under ``warehouse/`` in an output folder, each with the key that makes its loads repeatable."""
+    """The tables under ``warehouse/`` in an output folder, each with the key that makes its loads repeatable.
+
+    Loads take the months from the first to the last of ``years``, and the survey folders of ``survey_years``.
+    """
 
-    def __init__(self, output: Output):
-        self.output = output
+    def __init__(
+        self, output: Output, years: tuple[int, int] = CALENDAR_YEARS, survey_years: Sequence[int] = SURVEY_YEARS
+    ):
+        self.output, self.years, self.survey_years = output, years, survey_years
         self.tables: dict[str, Table] = {}
 
         def declare(kind: type[Table], name: str, *definition):
@@ -80,10 +89,11 @@ class Warehouse:
         self.departments = declare(AppendOnlyTable, "dim_departamento", INPUTS["departments"], ["codigo_dane"])
         self.cities = declare(AppendOnlyTable, "dim_ciudad", INPUTS["cities"], [TERRITORY, "ciudad"])
         labour_key = ["fuente", TERRITORY, "id_periodo", "id_origen"]
-        self.labour = declare(AppendOnlyTable, "fact_mercado_laboral", LABOUR_FACT, labour_key, ["fuente"])
+        labour_layout = ["fuente", *_SPAN], _SPAN
+        self.labour = declare(AppendOnlyTable, "fact_mercado_laboral", LABOUR_FACT, labour_key, *labour_layout)
         self.demand = declare(AppendOnlyTable, "fact_demanda_sena", DEMAND_FACT, [TERRITORY, "fila_id", "anio"])
-        informality_key = [TERRITORY, "id_periodo", "ciudad", "sexo"]
-        self.informality = declare(AppendOnlyTable, "fact_informalidad", INFORMALITY_FACT, informality_key)
+        informality = INFORMALITY_FACT, [TERRITORY, "id_periodo", "ciudad", "sexo"], [*_SPAN], _SPAN
+        self.informality = declare(AppendOnlyTable, "fact_informalidad", *informality)
         self.forecasts = declare(ReplaceableTable, "prediccion_td", INPUTS["stored_forecasts"], [TERRITORY, "modelo"])
 
     def create(self) -> None:

@@ -7,13 +7,16 @@ from jornada.domain import ENROLMENT_COUNTS, MONTH, RATES, TERRITORY, UNEMPLOYME
 from jornada.models.evaluation import acceptance, band
 from jornada.operators.columns import stack
 from jornada.operators.series import pack, train_on_four_fifths
-from jornada.plans.enrolments.cleaning import publish_clean_enrolments
+from jornada.plans.enrolments.cleaning import clean_enrolments, publish_clean_enrolments
 from jornada.plans.forecasting import seasonal
 from jornada.plans.forecasting.backtests import HOLT_WINTERS
 from jornada.plans.forecasting.runs import BOUNDED_FORECAST
-from jornada.plans.series.cleaning import publish_clean_series
+from jornada.plans.series.cleaning import clean_series, publish_clean_series
+from jornada.session import concurrently, materialize
 from jornada.sources.inputs import read_table
-from jornada.sources.outputs import Export, Output
+from jornada.sources.outputs import Output
+
+DATASET = "primary/consolidated"
 
 
 def consolidate(series: DataFrame, enrolments: DataFrame) -> DataFrame:
@@ -29,11 +32,24 @@ def consolidate(series: DataFrame, enrolments: DataFrame) -> DataFrame:
     )
 
 
-def integrate(output: Output, data_dir: str) -> Export:
-    """Clean both sources into ``intermediate/`` and consolidate those files into ``primary/``."""
-    series = publish_clean_series(read_table(output.spark, data_dir, "monthly_rates"), output)
-    enrolments = publish_clean_enrolments(read_table(output.spark, data_dir, "enrolments"), output)
-    dataset = output.csv("primary/consolidated", consolidate(series.read(), enrolments.read()))
+def integrate(output: Output, data_dir: str) -> DataFrame:
+    """Clean both sources into ``intermediate/``, consolidate them into ``primary/`` and return that dataset.
+
+    The CSV files are for people and other tools; the steps hand their rows on as Parquet.
+    """
+    spark = output.spark
+    cleaned = concurrently(
+        spark,
+        lambda: materialize(clean_series(read_table(spark, data_dir, "monthly_rates"))),
+        lambda: materialize(clean_enrolments(read_table(spark, data_dir, "enrolments"))),
+    )
+    consolidated = consolidate(*cleaned)
+    series, enrolments, dataset = concurrently(
+        spark,
+        lambda: publish_clean_series(cleaned[0], output),
+        lambda: publish_clean_enrolments(cleaned[1], output),
+        lambda: output.csv(DATASET, consolidated),
+    )
     output.report(
         "consolidated_dataset_build",
         series_rows=series.count,
@@ -41,12 +57,12 @@ def integrate(output: Output, data_dir: str) -> Export:
         consolidated_rows=dataset.count,
         csv=dataset.path,
     )
-    return dataset
+    return consolidated
 
 
 def consolidated_dataset_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the series and the enrolments, and attach each year's total enrolment to the monthly series."""
-    return integrate(Output(spark, output_dir), data_dir).read()
+    return integrate(Output(spark, output_dir), data_dir)
 
 
 def forecast_full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,7 +73,7 @@ def forecast_full_run(spark: SparkSession, data_dir: str, output_dir: str | None
     output = Output(spark, output_dir)
     dataset = integrate(output, data_dir)
     models = (
-        seasonal.train_models(pack(dataset.read(), [TERRITORY], UNEMPLOYMENT), train_on_four_fifths)
+        seasonal.train_models(pack(dataset, [TERRITORY], UNEMPLOYMENT), train_on_four_fifths)
         .withColumns({name: F.round(name, 4) for name in ("mae", "rmse")})
         .withColumns(acceptance())
     )
@@ -76,5 +92,6 @@ def forecast_full_run(spark: SparkSession, data_dir: str, output_dir: str | None
         )
     )
     export = output.csv("forecasts/unemployment", forecasts)
-    output.report("forecast_full_run", **saved.figures, dataset=dataset.path, models=saved.path, csv=export.path)
+    paths = {"dataset": output.path(DATASET), "models": saved.path, "csv": export.path}
+    output.report("forecast_full_run", **saved.figures, **paths)
     return export.read()

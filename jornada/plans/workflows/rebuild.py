@@ -5,34 +5,39 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jornada.domain import LINE, MONTH, TERRITORY
+from jornada.domain import CALENDAR_YEARS, LINE, MONTH, TERRITORY
 from jornada.operators.joins import join_on
 from jornada.plans.bulletins.series import publish_bulletin_series
-from jornada.plans.forecasting.publishing import forecast_run, publish_run, stored_rate_lines
+from jornada.plans.forecasting.publishing import forecast_run, publish_run
 from jornada.plans.lake.validation import publish_validation
 from jornada.plans.warehouse import facts
 from jornada.plans.warehouse.dimensions import load_calendar
+from jornada.plans.warehouse.holdings import StoredHoldings
 from jornada.plans.warehouse.tables import Warehouse
-from jornada.session import materialize
-from jornada.sources.inputs import read_table
+from jornada.session import concurrently, materialize
+from jornada.sources.inputs import read_lake, read_table
 from jornada.sources.outputs import Output
 
-_SOURCES = ("lake_files", "bulletin_pages", "sheet_cells", "enrolments")
+_SOURCES = ("bulletin_pages", "sheet_cells", "enrolments")
 
 # The parsed series has one line per month, so all its lines can share a number. It is the highest one, which
 # lets a series file loaded into the same warehouse take precedence, as it does in the monthly refresh.
 _BULLETIN_LINE = 2**63 - 1
 
 
-def end_to_end_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def end_to_end_rebuild(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: tuple[int, int] = CALENDAR_YEARS
+) -> DataFrame:
     """Validate the lake, parse the bulletins, load the warehouse and forecast; count what each territory got.
 
     A territory whose validation found an error loads nothing. Each stage reads what the one before
-    stored, and none stores a row twice, so a stopped run is simply started again.
+    stored, and none stores a row twice, so a stopped run is simply started again. It fails if the forecasts
+    cannot be stored, after keeping them as CSV.
     """
     output = Output(spark, output_dir)
-    warehouse = Warehouse(output)
+    warehouse = Warehouse(output, years)
     raw = {name: read_table(spark, data_dir, name) for name in _SOURCES}
+    raw["lake_files"] = read_lake(spark, data_dir)
 
     reports = publish_validation(raw["lake_files"], output).read()
     blocked = materialize(reports.where(~F.col("resumen.listo_para_f3")).select(TERRITORY))
@@ -40,14 +45,18 @@ def end_to_end_rebuild(spark: SparkSession, data_dir: str, output_dir: str | Non
     def admitted(name: str) -> DataFrame:
         return join_on(raw[name], blocked, [TERRITORY], "left_anti")
 
-    series = publish_bulletin_series(admitted("bulletin_pages"), output).read()
+    def parse_load_and_forecast() -> None:
+        series = publish_bulletin_series(admitted("bulletin_pages"), output).read()
+        facts.load_rates(warehouse, series.withColumn(LINE, F.lit(_BULLETIN_LINE)))
+        publish_run(warehouse, forecast_run(StoredHoldings(warehouse).rate_lines()), required=True)
 
     load_calendar(warehouse)
-    facts.load_rates(warehouse, series.withColumn(LINE, F.lit(_BULLETIN_LINE)))
-    facts.load_informality(warehouse, admitted("sheet_cells"))
-    facts.load_enrolments(warehouse, admitted("enrolments"))
-
-    publish_run(warehouse, forecast_run(stored_rate_lines(warehouse)))
+    concurrently(
+        spark,
+        parse_load_and_forecast,
+        lambda: facts.load_informality(warehouse, admitted("sheet_cells")),
+        lambda: facts.load_enrolments(warehouse, admitted("enrolments")),
+    )
 
     territories = reduce(DataFrame.union, (rows.select(TERRITORY) for rows in raw.values()))
     return _stored_counts(warehouse, territories, blocked)
@@ -55,7 +64,7 @@ def end_to_end_rebuild(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _stored_counts(warehouse: Warehouse, territories: DataFrame, blocked: DataFrame) -> DataFrame:
     counted = {
-        "hechos_tasas": stored_rate_lines(warehouse).select(TERRITORY),
+        "hechos_tasas": StoredHoldings(warehouse).rate_lines().select(TERRITORY),
         "hechos_informalidad": warehouse.informality.read().select(TERRITORY),
         "hechos_inscritos": warehouse.demand.read().select(TERRITORY),
         "predicciones": warehouse.forecasts.read().select(TERRITORY, MONTH),

@@ -1,65 +1,109 @@
 """Reading many CSV files that each have their own header.
 
-Spark's CSV reader applies one schema, by position, to every file it reads. These functions start from
-the files' bytes (``contenido``) instead, so that any number of layouts load in one scan and a bad file
-becomes a row with a reason rather than an error.
+Spark's CSV reader applies one schema, by position, to every file it reads, and repairs bad encodings without
+a word. Here tasks stream each file instead, so that any number of layouts and any size of file load in one
+pass, and a bad file becomes a row with a reason rather than an error.
 """
 
-from collections.abc import Callable, Sequence
+import csv
+import hashlib
+import io
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jornada.functions.text import header_name
+from jornada.operators.columns import column_name
+from jornada.operators.joins import lookup
+from jornada.session import materialize
+from jornada.sources.lake_tree import read_contents
 
 # Options that make Spark's own reader and writer follow RFC 4180. By default they escape with a backslash,
 # and the reader swallows a NUL character before a quote.
 STANDARD_CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-_QUOTED = r'"((?:[^"]++|"")*+)"?+'
-_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
-# A record starts after any byte-order mark and blank lines, and holds line breaks only inside quotes.
-_RECORD = rf"\G(?:\A\ufeff)?+[\r\n]*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-
-
-def problem() -> Column:
-    """Why a file cannot be read; null if it can."""
-    return F.when(~F.is_valid_utf8(_text()), "no es UTF-8").when(~_text().rlike(r"[^\ufeff\r\n]"), "archivo vacío")
-
-
-def header(name_of: Callable[[Column], Column] = header_name) -> Column:
-    """A file's column names, by default fully normalised; null if it cannot be read."""
-    return F.when(problem().isNull(), F.transform(_fields(F.regexp_extract(_text(), _RECORD, 1)), name_of))
+# How far to look into a file.
+CHECKSUM, HEADER, RECORDS = range(3)
+
+_BUFFER_BYTES = 1 << 16
+
+
+class Scan(NamedTuple):
+    """``files`` has each file's ``md5`` and its ``columnas``, or the ``motivo`` why it cannot be read.
+
+    ``records`` has the ``campos`` of each record after the header, with ``linea`` from 1. A file may prove
+    unreadable only after some of its records; ``readable_records`` leaves these out.
+    """
+
+    files: DataFrame
+    records: DataFrame
+
+    def readable_records(self) -> DataFrame:
+        unreadable = self.files.where(F.col("motivo").isNotNull()).select("archivo_id", "motivo")
+        return lookup(self.records, unreadable, ["archivo_id"], "motivo").where(F.isnull("motivo")).drop("motivo")
+
+
+def scan(
+    files: DataFrame,
+    keep: Sequence[str],
+    depth: Column | int = RECORDS,
+    names: Sequence[str] | None = None,
+    name_of: Callable[[str], str] = column_name,
+) -> Scan:
+    """Read each file once. Both results carry the ``keep`` columns, and blank lines are no records.
+
+    With ``names``, ``campos`` holds just these columns: null if the file lacks one, '' if the field is empty.
+    """
+
+    def read(stream: BinaryIO, how_far: int) -> Iterator[tuple]:
+        hashed, header, problem = _Hashed(stream), None, None
+        text = io.TextIOWrapper(io.BufferedReader(hashed, _BUFFER_BYTES), "utf-8-sig", newline="")
+        csv.field_size_limit(sys.maxsize)
+        try:
+            if how_far >= HEADER:
+                records = filter(None, csv.reader(text))
+                header = [name_of(name) for name in next(records, ())]
+                if how_far >= RECORDS:
+                    chosen = records if names is None else _picked(records, header, names)
+                    yield from ((line, fields, None, None) for line, fields in enumerate(chosen, start=1))
+                _drain(text)
+                problem = None if header else "archivo vacío"
+        except UnicodeDecodeError:
+            problem = "no es UTF-8"
+        _drain(hashed)
+        yield 0, None if problem else header, hashed.md5.hexdigest(), problem
+
+    schema = "linea int, campos array<string>, md5 string, motivo string"
+    rows = materialize(read_contents(files, keep, read, schema, F.lit(depth).alias("depth")))
+    return Scan(
+        rows.where("linea = 0").select(*keep, "md5", "motivo", F.col("campos").alias("columnas")),
+        rows.where("linea > 0").select(*keep, "linea", "campos"),
+    )
 
 
-def records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record after the header of each readable file: ``keep``, ``linea`` from 1 and ``campos``."""
-    lines = files.where(problem().isNull()).select(
-        *keep, F.posexplode(F.regexp_extract_all(_text(), F.lit(_RECORD), 1)).alias("linea", "_record")
-    )
-    return lines.where(F.col("linea") > 0).select(*keep, "linea", _fields(F.col("_record")).alias("campos"))
+class _Hashed(io.RawIOBase):
+    """Passes a stream through and keeps its MD5."""
 
+    def __init__(self, stream: BinaryIO):
+        self._stream, self.md5 = stream, hashlib.md5()
 
-def named_records(files: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Records with one text column per name: null if the file lacks the column, '' if the field is empty."""
-    places = {f"_{name}_at": F.nullifzero(F.array_position("_header", name)).cast("int") for name in names}
-    fields = [
-        F.when(F.col(place).isNotNull(), F.coalesce(F.try_element_at("campos", F.col(place)), F.lit(""))).alias(name)
-        for name, place in zip(names, places)
-    ]
-    located = files.withColumn("_header", header()).withColumns(places)
-    return records(located, [*keep, *places]).select(*keep, "linea", *fields)
+    def readable(self) -> bool:
+        return True
 
+    def readinto(self, buffer: bytearray) -> int:
+        count = self._stream.readinto(buffer)
+        self.md5.update(buffer[:count])
+        return count
 
-def _text() -> Column:
-    return F.col("contenido").cast("string")
 
+def _picked(records: Iterator[list[str]], header: list[str], names: Sequence[str]) -> Iterator[list[str | None]]:
+    places = [header.index(name) if name in header else None for name in names]
+    for fields in records:
+        yield [None if place is None else fields[place] if place < len(fields) else "" for place in places]
 
-def _fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-        after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
-        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(with_quotes, unquoted)).otherwise(F.split(record, ","))
+def _drain(stream: io.IOBase) -> None:
+    while stream.read(_BUFFER_BYTES):
+        pass

@@ -23,6 +23,15 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, creating the target's parents. The target must not exist."""
+    file_system, origin = _resolve(spark, source)
+    _, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, which means the same on every machine."""
     file_system, location = _resolve(spark, path)

@@ -4,20 +4,24 @@ Each is stored as ``<name>.parquet``, as ``<name>.csv``, or in ``<name>/`` as a
 lake may also be a tree of real files in ``lake_files/``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jornada.domain import TERRITORY
-from jornada.operators.columns import conform, normalise_names
-from jornada.sources import filesystem, versions
+from jornada.operators.columns import column_name, conform, normalise_names
+from jornada.sources import filesystem
 from jornada.sources.csv_files import STANDARD_CSV
-from jornada.sources.lake_tree import read_lake_tree
+from jornada.sources.lake_tree import list_lake_tree
 from jornada.sources.schemas import INPUTS
 
 # Identifiers that only record the order of the lines, so a file without them can be numbered as it is read.
 _LINE_NUMBERS = ("fila_id", "prediccion_id", "enlace_id", "respuesta_id")
 _SOLE_TERRITORY = 1
+# A generated identifier holds a hash of the file's name above these bits, and the line's number in them.
+_LINE_BITS = 26
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,29 +45,51 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """An input with the columns it really has, under normalised names; None if absent."""
     base = f"{data_dir}/{name}"
     if filesystem.exists(spark, f"{base}.parquet"):
-        return _with_identifiers(normalise_names(spark.read.parquet(f"{base}.parquet")), INPUTS[name])
+        return _with_identifiers(spark.read.parquet(f"{base}.parquet"), f"{base}.parquet", INPUTS[name])
     if filesystem.exists(spark, f"{base}.csv"):
         return read_csv(spark, f"{base}.csv", INPUTS[name])
-    if published := versions.current_versions(spark, base):
-        return spark.read.parquet(published[-1])
-    if name == "lake_files" and filesystem.exists(spark, base):
-        return read_lake_tree(spark, base)
-    return None
+    return spark.read.parquet(base) if name != "lake_files" and filesystem.exists(spark, base) else None
+
+
+def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's files with their size in ``bytes``. Filter them first; ``read_contents`` then gives their bytes."""
+    if filesystem.exists(spark, f"{data_dir}/lake_files"):
+        return list_lake_tree(spark, f"{data_dir}/lake_files")
+    return with_size(read_table(spark, data_dir, "lake_files"))
+
+
+def with_size(files: DataFrame) -> DataFrame:
+    return files.withColumn("bytes", F.octet_length("contenido").cast("bigint"))
 
 
 def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """CSV files that share a header, in any column order. Declared columns get their types; others stay text."""
-    text = normalise_names(spark.read.csv(path, multiLine=True, enforceSchema=False, **STANDARD_CSV))
+    text = _with_identifiers(spark.read.csv(path, multiLine=True, enforceSchema=False, **STANDARD_CSV), path, declared)
     typed = StructType([declared[field.name] if field.name in declared.names else field for field in text.schema])
-    return _with_identifiers(conform(text, typed), declared)
+    return conform(text, typed)
+
+
+def _with_identifiers(scan: DataFrame, path: str, declared: StructType) -> DataFrame:
+    """Normalise the names. A single publisher's files name no territory and no line numbers; supply them."""
+    absent = set(declared.names) - set(map(column_name, scan.columns))
+    if TERRITORY in absent:
+        scan = scan.withColumn(TERRITORY, F.lit(_SOLE_TERRITORY).cast("bigint"))
+    for name in absent.intersection(_LINE_NUMBERS):
+        placed = scan.withColumns({"_file": _name_within(path), "_place": F.monotonically_increasing_id()})
+        scan = placed.withColumn(name, _line_identifier()).drop("_file", "_place")
+    return normalise_names(scan)
+
+
+def _name_within(path: str) -> Column:
+    """The name of a row's file inside the delivered folder; empty if the delivery is a single file."""
+    return F.regexp_extract("_metadata.file_path", rf".*/{re.escape(path.rpartition('/')[2])}(/.+)", 1)
 
 
-def _with_identifiers(rows: DataFrame, declared: StructType) -> DataFrame:
-    """A single publisher's file names no territory and no line numbers; supply them.
+def _line_identifier() -> Column:
+    """Stays the same for a line when lines are added after it, or files beside it. A single file counts from 0.
 
-    The numbers repeat from run to run only for a single file, so a delivery of many should bring its own.
+    Lines are numbered per hash, so files whose names collide still get identifiers of their own.
     """
-    defaults = {TERRITORY: F.lit(_SOLE_TERRITORY).cast("bigint")}
-    defaults.update(dict.fromkeys(_LINE_NUMBERS, F.monotonically_increasing_id()))
-    absent = set(declared.names) - set(rows.columns)
-    return rows.withColumns({name: value for name, value in defaults.items() if name in absent})
+    file = F.when(F.col("_file") != "", F.shiftrightunsigned(F.xxhash64("_file"), _LINE_BITS + 2)).otherwise(0)
+    order = ["_file", "_metadata.file_block_start", "_place"]
+    return F.shiftleft(file, _LINE_BITS) + F.row_number().over(Window.partitionBy(file).orderBy(*order)) - 1

@@ -1,60 +1,88 @@
-"""Reading a tree of real files, ``<root>/<territory id>/<folder>/<name>``, as the ``lake_files`` table.
+"""A tree of real files, ``<root>/<territory id>/<folder>/<name>``: listing it, and streaming the files' bytes.
 
 Spark's ``binaryFile`` source leaves out empty files and folders whose name starts with '_', which are
 just what a validation has to see. So the tree is listed and read by tasks, through ``pyarrow.fs``.
 """
 
-from collections.abc import Iterator
-from pathlib import Path
+import io
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import BinaryIO
 
-import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jornada.operators.batches import stream_rows
 from jornada.operators.partitions import spread
+from jornada.session import materialize
+from jornada.sources.filesystem import qualified
+from jornada.sources.task_files import locate, open_file
 
-_LISTING = pa.schema([("path", pa.string()), ("is_file", pa.bool_()), ("changed_ns", pa.int64())])
-_LISTING_DDL = "path string, is_file boolean, changed_ns bigint"
-_LAYOUT = r"(?s)\A([0-9]+)/(?:(.*)/)?([^/]+)\z"
+_LAYOUT = r"(?s)\A/([0-9]+)/(?:(.*)/)?([^/]+)\z"
+_FOLDER_LEVELS = 3
 
 
-def read_lake_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below the numbered territory folders. ``archivo_id`` is a hash of its path within ``root``."""
-    uri = root if "://" in root else Path(root).absolute().as_uri()
+def list_lake_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below the numbered territory folders, with its ``bytes`` and ``uri``. No file is opened.
 
-    def listing(folders: DataFrame, recursive: bool) -> DataFrame:
-        return folders.mapInArrow(lambda batches: _list(uri, batches, recursive), _LISTING_DDL)
+    ``archivo_id`` is a hash of its path within ``root``. Folders are dealt out anew at each level, so a large
+    territory is listed by many tasks.
+    """
+    root = qualified(spark, root)
 
-    top = listing(spark.range(1, numPartitions=1).select(F.lit("").alias("path")), recursive=False)
-    territories = spread(top.where(~F.col("is_file") & F.col("path").rlike(r"\A[0-9]+\z")), "path")
-    files = spread(listing(territories, recursive=True).where("is_file"), "path")
-    return files.mapInArrow(lambda batches: _read(uri, batches), f"{_LISTING_DDL}, contenido binary").select(
-        F.xxhash64("path").alias("archivo_id"),
-        F.regexp_extract("path", _LAYOUT, 1).cast("bigint").alias("territorio_id"),
-        F.regexp_extract("path", _LAYOUT, 2).alias("carpeta"),
-        F.regexp_extract("path", _LAYOUT, 3).alias("nombre"),
-        F.expr("timestampadd(microsecond, changed_ns div 1000, timestamp_ntz '1970-01-01')").alias("modificado"),
-        "contenido",
+    def descend(entries: DataFrame, all_the_way: bool) -> DataFrame:
+        return stream_rows(
+            spread(entries, "path"),
+            lambda rows: _list(root, rows, all_the_way),
+            "path string, is_file boolean, changed_ns bigint, bytes bigint",
+        )
+
+    entries = spark.range(1, numPartitions=1).selectExpr("'' as path", "false as is_file")
+    for _ in range(_FOLDER_LEVELS):
+        entries = descend(entries, all_the_way=False).where(F.col("path").rlike(r"\A/[0-9]+(/|\z)"))
+    listing = descend(entries, all_the_way=True).where(F.col("path").rlike(_LAYOUT))
+    return materialize(
+        listing.select(
+            F.xxhash64(F.substr("path", F.lit(2))).alias("archivo_id"),
+            F.regexp_extract("path", _LAYOUT, 1).cast("bigint").alias("territorio_id"),
+            F.regexp_extract("path", _LAYOUT, 2).alias("carpeta"),
+            F.regexp_extract("path", _LAYOUT, 3).alias("nombre"),
+            F.expr("timestampadd(microsecond, changed_ns div 1000, timestamp_ntz '1970-01-01')").alias("modificado"),
+            "bytes",
+            F.concat(F.lit(root), "path").alias("uri"),
+        )
     )
 
 
-def _list(uri: str, batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-    file_system, base = fs.FileSystem.from_uri(uri.rstrip("/"))
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            found = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive))
-            entries = [
-                {"path": entry.path.removeprefix(f"{base}/"), "is_file": entry.is_file, "changed_ns": entry.mtime_ns}
-                for entry in found
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _LISTING)
-
-
-def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One output batch per file, so that a task holds one file's bytes at a time."""
-    file_system, base = fs.FileSystem.from_uri(uri.rstrip("/"))
-    for batch in batches:
-        for index, path in enumerate(batch["path"].to_pylist()):
-            with file_system.open_input_file(f"{base}/{path}") as file:
-                yield batch.slice(index, 1).append_column("contenido", pa.array([file.read()], pa.binary()))
+def read_contents(
+    files: DataFrame, keep: Sequence[str], read: Callable[..., Iterable[tuple]], schema: str, *options: Column
+) -> DataFrame:
+    """The ``keep`` columns of each file, beside each row that ``read(stream, *options)`` makes of its bytes.
+
+    Files with a ``uri`` are streamed from there, one at a time; the others bring their bytes in ``contenido``.
+    """
+    in_tree = "uri" in files.columns
+
+    def read_all(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for source, *values in rows:
+            kept, settings = values[: len(keep)], values[len(keep) :]
+            stream: BinaryIO = open_file(source) if in_tree else io.BytesIO(source)
+            with stream:
+                yield from ((*kept, *row) for row in read(stream, *settings))
+
+    wanted = files.select("uri" if in_tree else "contenido", *keep, *options)
+    kept_schema = ", ".join(f"`{name}` {kind}" for name, kind in files.select(*keep).dtypes)
+    return stream_rows(spread(wanted, "uri") if in_tree else wanted, read_all, f"{kept_schema}, {schema}")
+
+
+def _list(root: str, entries: Iterable[tuple], all_the_way: bool) -> Iterator[tuple]:
+    """Replace each folder by what it holds."""
+    file_system, base = locate(root)
+    for path, is_file, *details in entries:
+        if is_file:
+            yield path, is_file, *details
+        else:
+            found = file_system.get_file_info(fs.FileSelector(base + path))
+            held = (entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory))
+            children = ((entry.path.removeprefix(base), entry.is_file, entry.mtime_ns, entry.size) for entry in held)
+            yield from _list(root, children, all_the_way) if all_the_way else children

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from jornada import reporting
 from jornada.session import new_work_folder
-from jornada.sources import filesystem, versions
+from jornada.sources import filesystem
 from jornada.sources.csv_files import STANDARD_CSV
 
 _CSV = {**STANDARD_CSV, "lineSep": "\n"}
@@ -43,7 +43,7 @@ class Export:
 class Output:
     """A job's output folder; without ``root``, a new one under the session's shared folder.
 
-    Publishing a name again replaces it: ``latest`` moves to the new version once that is complete.
+    A name is a folder that any reader can open, and that holds the files of one run: the last that completed.
     Aggregates passed as ``figures`` are measured during the write, at no extra pass.
     """
 
@@ -55,18 +55,27 @@ class Output:
         return f"{self.root}/{name}"
 
     def latest(self, name: str) -> str:
-        """The folder that holds the current version of a published name."""
-        current = versions.current_versions(self.spark, self.path(name))
-        if not current:
+        """The folder of a name that has been published."""
+        if not filesystem.exists(self.spark, self.path(name)):
             raise FileNotFoundError(f"Nothing is published at {self.path(name)}")
-        return current[-1]
+        return self.path(name)
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
-        """Have ``write`` fill a new version's folder, make that version current and return the folder."""
-        version = versions.next_version(self.spark, self.path(name))
-        write(version)
-        versions.commit(self.spark, version, snapshot=True)
-        return version
+        """Have ``write`` fill a new folder, put that in the place of the name, and return the place.
+
+        What was there stays readable until the write is complete, and is then kept under ``_history``.
+        """
+        current, stamp = self.path(name), _stamp()
+        staged, retired = (self.path(f"{area}/{name}/{stamp}") for area in ("_staging", "_history"))
+        write(staged)
+        if filesystem.exists(self.spark, current):
+            filesystem.move(self.spark, current, retired)
+        try:
+            filesystem.move(self.spark, staged, current)
+        finally:
+            if filesystem.exists(self.spark, retired) and not filesystem.exists(self.spark, current):
+                filesystem.move(self.spark, retired, current)
+        return current
 
     def csv(self, name: str, rows: DataFrame, omit: Sequence[str] = (), **figures: Column) -> Export:
         """UTF-8 CSV with a header, from which padding, quotes, line breaks and empty strings read back intact.
@@ -85,9 +94,8 @@ class Output:
     def report(self, job: str, **figures: Any) -> None:
         """Log the job's figures and keep them under ``_runs``."""
         reporting.report(job, **figures)
-        now = datetime.now(UTC)
-        path = self.path(f"_runs/{now:%Y%m%dT%H%M%S}-{job}-{uuid.uuid4().hex[:8]}.json")
-        filesystem.write_text(self.spark, path, reporting.as_json({"job": job, "time": now, **figures}))
+        document = reporting.as_json({"job": job, "time": datetime.now(UTC), **figures})
+        filesystem.write_text(self.spark, self.path(f"_runs/{_stamp()}-{job}.json"), document)
 
     def _export(
         self, name: str, rows: DataFrame, file_format: str, figures: dict[str, Column], omit: Sequence[str] = ()
@@ -98,3 +106,7 @@ class Output:
         path = self.publish(name, observed.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save)
         measured = written.get
         return Export(self.spark, path, file_format, observed.schema, measured.pop("_rows"), measured)
+
+
+def _stamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -11,16 +11,15 @@ import zlib
 _OBJECT = re.compile(rb"(?s)\b(\d{1,10}) \d{1,5} obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj")
 _UNSUPPORTED = re.compile(rb"/(Encrypt|ObjStm|Type0|Differences|(?!Flate|DCT)\w+Decode)\b")
 _TOKEN = re.compile(rb"(?s)\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[0-9A-Fa-f\s]*>|/?[^\s()<>\[\]/]+")
-_TABLE_CELLS = 3
 
 
 def read_pages(content: bytes) -> list[tuple[int, str, list[str]]]:
-    """Each page's number, text and table rows: the lines set in three or more separate pieces."""
+    """Each page's number, text and table rows: the lines that are set in separate pieces."""
     if not content.startswith(b"%PDF-") or b"%%EOF" not in content[-1024:]:
         raise ValueError("not a complete PDF")
     objects = {int(number): (entries, stream) for number, entries, stream in _OBJECT.findall(content)}
     if feature := _UNSUPPORTED.search(_OBJECT.sub(rb"\2", content)):
-        raise ValueError(f"unsupported PDF feature {feature[1].decode()}")
+        raise NotImplementedError(f"PDF feature {feature[1].decode()}")
 
     def linked(entries: bytes, key: bytes) -> list[tuple[bytes, bytes]]:
         value = re.search(rb"/%b\s*(\[[^\]]*\]|\d+ \d+ R)" % key, entries)
@@ -37,7 +36,7 @@ def read_pages(content: bytes) -> list[tuple[int, str, list[str]]]:
     for number, page in enumerate(pages_below(tree), start=1):
         streams = [zlib.decompress(data) if b"/Flate" in about else data for about, data in linked(page, b"Contents")]
         lines = _lines(b"\n".join(streams))
-        rows = [" ".join(pieces) for pieces in lines if len(pieces) >= _TABLE_CELLS]
+        rows = [" ".join(pieces) for pieces in lines if len(pieces) > 1]
         pages.append((number, "\n".join(map(" ".join, lines)), rows))
     return pages
 

@@ -93,3 +93,4 @@ INPUTS = {
         recibido=TIMESTAMP,
     ),
 }
+INPUTS["survey_history"] = INPUTS["survey_persons"]

@@ -1,7 +1,10 @@
 """Parquet tables with a declared schema and a key, whose loads can be repeated safely."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import operator
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +21,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """What append-only and replaceable tables share. A table that does not exist yet reads as empty."""
+    """What append-only and replaceable tables share. A table that does not exist yet reads as empty.
+
+    ``partition_by`` names columns of the schema or of ``derived``, which are SQL expressions over the key that
+    serve only to lay the table out.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
     partition_by: Sequence[str] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     def create(self) -> None:
         """Create the table's folder and record its schema, unless that is done."""
@@ -35,24 +43,60 @@ class Table:
     def has_rows(self) -> bool:
         return bool(self._versions())
 
-    def read(self) -> DataFrame:
-        return self._scan(self._versions()).select(*self.schema.names)
+    def read(self, among: Column | None = None) -> DataFrame:
+        """The current rows, or those that ``among`` selects. It may use the derived columns and ``version``."""
+        return self._scan(self._versions(), among).select(*self.schema.names)
+
+    def written_after_now(self) -> Column:
+        """Selects, in a later ``read``, the rows that were not yet stored at this call."""
+        return F.col("version") > max(map(versions.number, self._versions()), default=0)
+
+    def reach(self, rows: DataFrame, **figures: Column) -> tuple[Column, dict[str, Any]]:
+        """Selects the stored rows that ``rows`` could touch: in their partitions, and in the range of their keys.
+
+        The bounds are literals, so other partitions are not opened, and other row groups not read. Columns that
+        ``rows`` lacks set no bound. The aggregates in ``figures`` are measured in the same pass.
+        """
+        laid_out = self._with_derived(rows)
+        listed = [name for name in self.partition_by if name in laid_out.columns]
+        ranged = [name for name in self.key if name in rows.columns and name not in listed]
+        bounds = {name: F.collect_set(name) for name in listed}
+        bounds.update({name: F.array(F.min(name), F.max(name)) for name in ranged})
+        found = laid_out.agg(
+            *(F.struct(values, F.bool_or(F.isnull(name))).alias(name) for name, values in bounds.items()),
+            *(figure.alias(name) for name, figure in figures.items()),
+        ).first()
+
+        def within(name: str) -> Column:
+            values, has_null = found[name]
+            inside = F.col(name).isin(values) if name in listed else F.col(name).between(*values)
+            return inside | F.isnull(name) if has_null else inside
+
+        return reduce(operator.and_, map(within, bounds)), {name: found[name] for name in figures}
 
     def compact(self) -> int:
         """Rewrite the current rows as one version, so that reads no longer open the earlier ones."""
-        return self._write(self.read().hint("rebalance", *self.partition_by), snapshot=True)
+        rows = self.read()
+        return self._write(rows if self.partition_by else rows.hint("rebalance"), snapshot=True)
 
     def _versions(self) -> list[str]:
         return versions.current_versions(self.spark, self.path)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", *(f"int({value}) as {name}" for name, value in self.derived.items()))
+
+    def _scan(self, folders: list[str], among: Column | None) -> DataFrame:
+        stored = StructType([*self.schema, *(StructField(name, IntegerType()) for name in (*self.derived, "version"))])
         if not folders:
-            return no_rows(self.spark, self.schema)
-        versioned = StructType([*self.schema, StructField("version", IntegerType())])
-        return self.spark.read.schema(versioned).option("basePath", self.path).parquet(*folders)
+            return no_rows(self.spark, stored)
+        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+        return rows if among is None else rows.where(among)
 
     def _write(self, rows: DataFrame, snapshot: bool = False) -> int:
         self.create()
+        if self.partition_by:
+            # Otherwise every task would write a small file to every partition. Large partitions are still split.
+            rows = self._with_derived(rows).hint("rebalance", *self.partition_by)
         version, written = versions.next_version(self.spark, self.path), Observation()
         rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*self.partition_by).parquet(version)
         count = written.get["rows"]
@@ -67,28 +111,29 @@ class AppendOnlyTable(Table):
     def append_new(self, rows: DataFrame, among: Column | None = None) -> int:
         """Append the rows whose key is not stored yet, and count them. Columns that ``rows`` lacks are null.
 
-        ``among`` narrows the stored rows that could share a key, so that other partitions are not read.
+        ``among`` narrows the stored rows that could share a key; by default it is the ``reach`` of the rows.
         """
-        stored = self.read() if among is None else self.read().where(among)
-        return self._write(join_on(rows.to(self.schema), stored.select(*self.key), self.key, "left_anti"))
+        rows = rows.to(self.schema)
+        if self.has_rows():
+            stored = self.read(self.reach(rows)[0] if among is None else among)
+            rows = join_on(rows, stored.select(*self.key), self.key, "left_anti")
+        return self._write(rows)
 
 
 class ReplaceableTable(Table):
-    """A table in which each write replaces all earlier rows of the keys it holds, and no others."""
+    """A table in which each write replaces all earlier rows of the keys it holds, and no others.
 
-    # Reads pay for superseded rows, so the table compacts itself when it has more versions than this.
-    max_versions = 16
+    Reads pay for superseded rows until the table is compacted.
+    """
 
     def replace(self, rows: DataFrame) -> int:
         """Delete and insert in one step, at the cost of writing only ``rows``. Returns their number."""
-        written = self._write(rows.to(self.schema))
-        if len(self._versions()) > self.max_versions:
-            self.compact()
-        return written
+        return self._write(rows.to(self.schema))
 
-    def read(self) -> DataFrame:
+    def read(self, among: Column | None = None) -> DataFrame:
+        """The current rows, or those of the keys that ``among`` selects."""
         folders = self._versions()
-        rows = self._scan(folders)
+        rows = self._scan(folders, among)
         if len(folders) > 1:
             newest = rows.groupBy(*self.key).agg(F.max("version").alias("version"))
             rows = join_on(rows, newest, [*self.key, "version"], "left_semi")

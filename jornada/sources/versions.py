@@ -17,7 +17,7 @@ _INCREMENT = "_COMMITTED_INCREMENT"
 
 def next_version(spark: SparkSession, folder: str) -> str:
     """A path for the next write, past any that an interrupted job left behind."""
-    taken = map(_number, filesystem.glob(spark, f"{folder}/version=*"))
+    taken = map(number, filesystem.glob(spark, f"{folder}/version=*"))
     return f"{folder}/version={max(taken, default=0) + 1}"
 
 
@@ -29,9 +29,9 @@ def commit(spark: SparkSession, version: str, snapshot: bool) -> None:
 def current_versions(spark: SparkSession, folder: str) -> list[str]:
     """The versions to read, oldest first: the last snapshot and the increments after it."""
     markers = filesystem.glob(spark, f"{folder}/version=*/_COMMITTED_*")
-    start = max((_number(marker) for marker in markers if marker.endswith(_SNAPSHOT)), default=0)
-    return [f"{folder}/version={number}" for number in sorted(map(_number, markers)) if number >= start]
+    start = max((number(marker) for marker in markers if marker.endswith(_SNAPSHOT)), default=0)
+    return [f"{folder}/version={n}" for n in sorted(map(number, markers)) if n >= start]
 
 
-def _number(path: str) -> int:
+def number(path: str) -> int:
     return int(re.findall(r"/version=(\d+)", path)[-1])

@@ -5,11 +5,15 @@ import re
 import zipfile
 from xml.etree import ElementTree
 
+# The first bytes of the container that holds the old binary workbooks, and encrypted ones.
+_COMPOUND_FILE = bytes.fromhex("d0cf11e0")
 _CELL_ADDRESS = re.compile(r"([A-Z]+)([0-9]+)")
 
 
 def read_cells(content: bytes) -> list[tuple[str, int, int, str]]:
     """Sheet, row, column (both from 0) and text of every cell that has a value. Formulas give their stored result."""
+    if content.startswith(_COMPOUND_FILE):
+        raise NotImplementedError("binary or encrypted workbook")
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
 
         def elements(part: str, tag: str) -> list[ElementTree.Element]:

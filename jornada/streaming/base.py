@@ -8,10 +8,15 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from jornada.domain import TERRITORY
+from jornada.session import work_scope
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import INPUTS
 from jornada.sources.tables import Table
 
+# The layout of a table that batches read by territory: its partition column, and how that is derived.
+BY_TERRITORY = ["grupo"], {"grupo": f"pmod(xxhash64({TERRITORY}), 16)"}
+
 # By default Spark silently skips a file whose change time is a week behind the newest, as a late copy's may be.
 _INBOX_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
@@ -31,9 +36,9 @@ class StreamJob(ABC):
         self.spark = output.spark
 
     @classmethod
-    def with_data(cls, output: Output, data_dir: str) -> Self:
+    def with_data(cls, output: Output, data_dir: str, **options) -> Self:
         """The job, given whatever standing tables it needs from a data folder."""
-        return cls(output)
+        return cls(output, **options)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming query, with any state kept by Spark."""
@@ -64,6 +69,10 @@ class StreamJob(ABC):
     def path(self, table: str) -> str:
         return self.output.path(f"streams/{self.name}/{table}")
 
+    def _apply_and_release(self, batch: DataFrame, batch_id: int) -> None:
+        with work_scope(self.spark):
+            self.apply(batch, batch_id)
+
     def _start(self, inbox: str, files_per_batch: int | None, **trigger) -> StreamingQuery:
         reader = self.spark.readStream.schema(INPUTS[self.source]).options(**_INBOX_OPTIONS)
         if files_per_batch:
@@ -71,7 +80,7 @@ class StreamJob(ABC):
         return (
             self.prepare(reader.parquet(inbox))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_release)
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**trigger)
             .start()

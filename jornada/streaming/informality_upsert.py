@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jornada.domain import INFORMALITY, MONTH, TERRITORY
+from jornada.domain import CALENDAR_YEARS, INFORMALITY, MONTH, TERRITORY
 from jornada.operators.joins import join_on
 from jornada.operators.ranking import keep_first
 from jornada.plans.informality.sheets import RATES_SHEET, WORKBOOK, rate_readings
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import DATE, DOUBLE, INT, LONG, STRING, schema
 from jornada.sources.tables import AppendOnlyTable, ReplaceableTable
-from jornada.streaming.base import StreamJob, cached
+from jornada.streaming.base import BY_TERRITORY, StreamJob, cached
 
 _READING = {"territorio_id": LONG, "fecha": DATE, "ciudad": STRING, "tasa_informalidad": DOUBLE}
 EDITIONS = schema(**_READING, libro_id=LONG)
@@ -22,25 +22,28 @@ class InformalityUpsert(StreamJob):
     """Keep each city's monthly rate at its newest edition's value, beside the first one published.
 
     A workbook must arrive within one file, but in any order and any number of times. Every edition's
-    readings are kept, and a batch rewrites only the rates that it touches.
+    readings are kept, and a batch reads only the partitions and rewrites only the rates that it touches.
     """
 
     name = "informality_upsert_stream"
     source = "sheet_cells"
 
-    def __init__(self, output: Output):
+    def __init__(self, output: Output, years: tuple[int, int] = CALENDAR_YEARS):
         super().__init__(output)
-        self.editions = AppendOnlyTable(self.spark, self.path("editions"), EDITIONS, [*_KEY, WORKBOOK])
-        self.rates = ReplaceableTable(self.spark, self.path("rates"), RATES, _KEY)
+        self.years = years
+        self.editions = AppendOnlyTable(self.spark, self.path("editions"), EDITIONS, [*_KEY, WORKBOOK], *BY_TERRITORY)
+        self.rates = ReplaceableTable(self.spark, self.path("rates"), RATES, _KEY, *BY_TERRITORY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("sheet") == RATES_SHEET).drop("recibido")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(keep_first(rate_readings(batch.distinct()), self.editions.key, ["row_idx", "col_idx"])) as readings:
-            new = self.editions.append_new(readings)
+        arrived = keep_first(rate_readings(batch.distinct(), self.years), self.editions.key, ["row_idx", "col_idx"])
+        with cached(arrived) as readings:
+            among, _ = self.editions.reach(readings.select(*_KEY))
+            new = self.editions.append_new(readings, among)
             revised = (
-                join_on(self.editions.read(), readings, _KEY, "left_semi")
+                join_on(self.editions.read(among), readings, _KEY, "left_semi")
                 .groupBy(*_KEY)
                 .agg(
                     F.max_by(INFORMALITY, WORKBOOK).alias(INFORMALITY),

@@ -7,6 +7,7 @@ from jornada.domain import TERRITORY
 from jornada.plans.lake import layout
 from jornada.plans.lake.inventory import FILE
 from jornada.plans.lake.validation import OK, WARNING
+from jornada.sources.inputs import with_size
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import LONG, STRING, schema
 from jornada.sources.tables import AppendOnlyTable
@@ -33,7 +34,7 @@ class LakeAlerts(StreamJob):
         self.arrivals = AppendOnlyTable(self.spark, self.path("arrivals"), ARRIVALS, [*_FOLDER, "lote"], ["lote"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*FILE, layout.file_size().alias("bytes"), layout.is_small_bulletin().alias("small"))
+        return with_size(stream).select(*FILE, "bytes", layout.is_small_bulletin().alias("small"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         this_batch = F.col("lote") == batch_id

@@ -8,7 +8,7 @@ from jornada.models import holt_winters
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import DATE, DOUBLES, LONG, schema
 from jornada.sources.tables import ReplaceableTable
-from jornada.streaming.base import StreamJob
+from jornada.streaming.base import BY_TERRITORY, StreamJob
 
 # ``pendientes`` holds a territory's values until there are enough to start its model, and ``lote`` is the
 # last batch applied to it.
@@ -38,7 +38,7 @@ class HoltWintersUpdate(StreamJob):
     def __init__(self, output: Output, alpha: float = 0.3, beta: float = 0.05, gamma: float = 0.2):
         super().__init__(output)
         self.smoothing = (alpha, beta, gamma)
-        self.models = ReplaceableTable(self.spark, self.path("models"), MODELS, [TERRITORY])
+        self.models = ReplaceableTable(self.spark, self.path("models"), MODELS, [TERRITORY], *BY_TERRITORY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(TERRITORY, MONTH, LINE, UNEMPLOYMENT)
@@ -47,9 +47,10 @@ class HoltWintersUpdate(StreamJob):
         last, values, state = F.col("ultima_fecha"), F.col("values"), F.col("estado")
         accepted = F.size("fresh")
         start = F.when(F.size(values) >= holt_winters.MIN_LENGTH, holt_winters.two_year_start(values))
+        among, _ = self.models.reach(batch)
         advanced = (
             _candidates(batch)
-            .join(self.models.read(), TERRITORY, "left")
+            .join(self.models.read(among), TERRITORY, "left")
             .where(F.col("lote").isNull() | (F.col("lote") < batch_id))
             .withColumn("fresh", F.filter("candidates", lambda month: last.isNull() | (month[MONTH] > last)))
             .withColumn("values", F.concat(F.coalesce("pendientes", F.array()), "fresh.value"))

@@ -2,9 +2,9 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from jornada.domain import HORIZON, MONTH, TERRITORY, UNEMPLOYMENT
 from jornada.functions.numbers import clip
@@ -13,16 +13,18 @@ from jornada.models import holt_winters
 from jornada.operators.joins import join_on
 from jornada.operators.ranking import keep_first
 from jornada.operators.series import pack
-from jornada.plans.bulletins.extraction import BULLETIN, extract_rates
+from jornada.plans.bulletins.extraction import BULLETIN, bulletin_month, extract_rates
 from jornada.plans.bulletins.series import rejected
 from jornada.plans.series.monthly import unemployment_series
+from jornada.session import materialize
 from jornada.sources.inputs import read_optional
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import DATE, DOUBLE, DOUBLES, INPUTS, LONG, RATE_COLUMNS, STRING, schema
 from jornada.sources.tables import AppendOnlyTable, ReplaceableTable
-from jornada.streaming.base import StreamJob
+from jornada.streaming.base import BY_TERRITORY, StreamJob
 
 HISTORY = schema(territorio_id=LONG, fecha=DATE, tasa_desocupacion=DOUBLE)
+PAGES = StructType([*INPUTS["bulletin_pages"], *schema(fecha=DATE)])
 OUTCOMES = schema(territorio_id=LONG, nombre=STRING, resultado=STRING, fecha=DATE, **RATE_COLUMNS)
 # A territory's series and its forecast share one row, so that they always change together.
 SERIES = schema(
@@ -38,7 +40,8 @@ class MonthlyRefresh(StreamJob):
 
     A bulletin's pages may come apart, and a late page can complete or overturn it. So pages are kept,
     and every bulletin that a batch touches is parsed again from all of its pages. Its outcome is logged
-    in ``outcomes``, with the reason if it is rejected.
+    in ``outcomes``, with the reason if it is rejected. A batch reads the stored pages of its own months only, and
+    the other tables for its own territories.
     """
 
     name = "monthly_refresh_stream"
@@ -46,14 +49,14 @@ class MonthlyRefresh(StreamJob):
 
     def __init__(self, output: Output):
         super().__init__(output)
-        self.history = AppendOnlyTable(self.spark, self.path("history"), HISTORY, [TERRITORY, MONTH])
-        self.pages = AppendOnlyTable(self.spark, self.path("pages"), INPUTS[self.source], [*BULLETIN, "pagina"])
-        self.outcomes = ReplaceableTable(self.spark, self.path("outcomes"), OUTCOMES, BULLETIN)
-        self.series = ReplaceableTable(self.spark, self.path("series"), SERIES, [TERRITORY])
+        self.history = AppendOnlyTable(self.spark, self.path("history"), HISTORY, [TERRITORY, MONTH], *BY_TERRITORY)
+        self.pages = AppendOnlyTable(self.spark, self.path("pages"), PAGES, [*BULLETIN, "pagina"], [MONTH])
+        self.outcomes = ReplaceableTable(self.spark, self.path("outcomes"), OUTCOMES, BULLETIN, *BY_TERRITORY)
+        self.series = ReplaceableTable(self.spark, self.path("series"), SERIES, [TERRITORY], *BY_TERRITORY)
 
     @classmethod
-    def with_data(cls, output: Output, data_dir: str) -> Self:
-        job = cls(output)
+    def with_data(cls, output: Output, data_dir: str, **options) -> Self:
+        job = cls(output, **options)
         lines = None if job.history.has_rows() else read_optional(output.spark, data_dir, "monthly_rates")
         if lines is not None:
             job.load_history(lines)
@@ -64,12 +67,16 @@ class MonthlyRefresh(StreamJob):
         return self.history.append_new(unemployment_series(lines))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pages = self.pages.append_new(keep_first(batch, self.pages.key, ["recibido"]))
-        touched = batch.select(*BULLETIN).distinct()
-        parsed = self.outcomes.replace(extract_rates(join_on(self.pages.read(), touched, BULLETIN, "left_semi")))
-
-        merged = self._merged_series(batch.select(TERRITORY).distinct())
-        changed = merged.join(self.series.read().hint("shuffle_hash"), [TERRITORY, "fechas", "valores"], "left_anti")
+        dated = batch.withColumn(MONTH, bulletin_month(F.col("nombre")))
+        touched = materialize(dated.select(*BULLETIN, MONTH).distinct())
+        months, _ = self.pages.reach(touched)
+        pages = self.pages.append_new(keep_first(dated, self.pages.key, ["recibido"]), months)
+        parsed = self.outcomes.replace(extract_rates(join_on(self.pages.read(months), touched, BULLETIN, "left_semi")))
+
+        among, _ = self.series.reach(touched)
+        merged = self._merged_series(touched.select(TERRITORY).distinct(), among)
+        stored = self.series.read(among).hint("shuffle_hash")
+        changed = merged.join(stored, [TERRITORY, "fechas", "valores"], "left_anti")
         refitted = changed.withColumn("model", holt_winters.fit(F.col("valores")[UNEMPLOYMENT]))
         updated = self.series.replace(
             refitted.withColumn("prediccion", holt_winters.forecast(F.col("model.final"), HORIZON))
@@ -97,10 +104,10 @@ class MonthlyRefresh(StreamJob):
             )
         )
 
-    def _merged_series(self, territories: DataFrame) -> DataFrame:
+    def _merged_series(self, territories: DataFrame, among: Column) -> DataFrame:
         # History rows get the empty name, which sorts before that of any bulletin.
-        history = self.history.read().withColumns({"nombre": F.lit(""), "tipo": F.lit("historico")})
-        accepted = self.outcomes.read().where(F.col(UNEMPLOYMENT).isNotNull()).withColumn("tipo", F.lit("boletin"))
+        history = self.history.read(among).withColumns({"nombre": F.lit(""), "tipo": F.lit("historico")})
+        accepted = self.outcomes.read(among).dropna(subset=[UNEMPLOYMENT]).withColumn("tipo", F.lit("boletin"))
         claims = join_on(history.unionByName(accepted.select(*history.columns)), territories, [TERRITORY], "left_semi")
         months = keep_first(claims, [TERRITORY, MONTH], ["nombre"])
         return pack(months.withColumn("point", F.struct("tipo", UNEMPLOYMENT)), [TERRITORY], "point")

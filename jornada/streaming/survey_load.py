@@ -1,24 +1,27 @@
 """Continuous loading of survey deliveries, with monthly totals by department."""
 
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jornada.domain import MONTH
+from jornada.domain import MONTH, SURVEY_YEARS
 from jornada.plans.microdata import people
 from jornada.plans.microdata.profiles import SURVEY_FILE
 from jornada.sources.inputs import read_table
 from jornada.sources.outputs import Output
 from jornada.sources.schemas import DATE, DOUBLE, INPUTS, INT, LONG, STRING, schema
-from jornada.sources.tables import AppendOnlyTable, ReplaceableTable
+from jornada.sources.tables import AppendOnlyTable
 from jornada.streaming.base import StreamJob
 
 _ANSWERS = [field for field in INPUTS["survey_persons"] if field.name not in ("mes", "dpto", "recibido", *SURVEY_FILE)]
-PERSONS = StructType([*_ANSWERS, *schema(id_departamento=LONG, fecha=DATE)])
+PERSONS = StructType([*_ANSWERS, *schema(id_departamento=LONG, fecha=DATE, lote=LONG)])
 REJECTS = schema(persona_id=LONG, carpeta=STRING, archivo=STRING, mes=INT, motivo=STRING, lote=LONG)
-TOTALS = schema(fecha=DATE, id_departamento=LONG, personas=LONG, ocupados=LONG, desocupados=LONG, ingreso_total=DOUBLE)
+_CELL = (MONTH, "id_departamento")
+_MEASURES = {"personas": LONG, "ocupados": LONG, "desocupados": LONG, "ingreso_total": DOUBLE}
+TOTALS = schema(fecha=DATE, id_departamento=LONG, **_MEASURES, lote=LONG)
 
 
 class SurveyLoad(StreamJob):
@@ -26,45 +29,45 @@ class SurveyLoad(StreamJob):
 
     A watermark would drop late people, and without one Spark's deduplication state would hold every
     person. The stored table serves as that state instead: copies share their month, so a batch is
-    compared only with the monthly partitions that it touches.
+    compared only with the monthly partitions that it touches. It then stores the totals of the people
+    that it added, under its number (``lote``), so nobody is counted a second time.
     """
 
     name = "survey_load_stream"
     source = "survey_persons"
 
-    def __init__(self, output: Output, departments: DataFrame):
+    def __init__(self, output: Output, departments: DataFrame, years: Sequence[int] = SURVEY_YEARS):
         super().__init__(output)
-        self.departments = departments
-        self.persons = AppendOnlyTable(self.spark, self.path("persons"), PERSONS, ["persona_id"], [MONTH])
+        self.departments, self.years = departments, years
+        self.persons = AppendOnlyTable(self.spark, self.path("persons"), PERSONS, ["persona_id"], ["lote", MONTH])
         self.rejects = AppendOnlyTable(self.spark, self.path("rejects"), REJECTS, ["persona_id", "lote"], ["lote"])
-        self.totals = ReplaceableTable(self.spark, self.path("totals"), TOTALS, [MONTH])
+        self.totals = AppendOnlyTable(self.spark, self.path("totals"), TOTALS, [*_CELL, "lote"], ["lote"])
 
     @classmethod
-    def with_data(cls, output: Output, data_dir: str) -> Self:
-        return cls(output, read_table(output.spark, data_dir, "departments"))
+    def with_data(cls, output: Output, data_dir: str, **options) -> Self:
+        return cls(output, read_table(output.spark, data_dir, "departments"), **options)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        month = F.when(people.in_year_folder(), people.survey_month())
+        month = F.when(people.in_year_folder(self.years), people.survey_month())
         return people.with_department(stream, self.departments).withColumn(MONTH, month)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reason = F.when(people.in_year_folder(), "mes inválido").otherwise("carpeta ajena")
-        refused = batch.where(F.col(MONTH).isNull()).withColumns({"motivo": reason, "lote": F.lit(batch_id)})
-        rejected = self.rejects.append_new(refused, among=F.col("lote") == batch_id)
-
-        # At most twelve values for each year of the survey; as literals they prune the stored partitions.
-        touched = F.col(MONTH).isin([row[MONTH] for row in batch.select(MONTH).dropna().distinct().collect()])
-        arrived = batch.where(F.col(MONTH).isNotNull()).select(*PERSONS.names).dropDuplicates(["persona_id"])
-        accepted = self.persons.append_new(arrived.hint("rebalance", MONTH), among=touched)
-        self.totals.replace(_monthly_totals(self.persons.read().where(touched)))
+        rows, this_batch = batch.withColumn("lote", F.lit(batch_id)), F.col("lote") == batch_id
+        reason = F.when(people.in_year_folder(self.years), "mes inválido").otherwise("carpeta ajena")
+        rejected = self.rejects.append_new(rows.where(F.col(MONTH).isNull()).withColumn("motivo", reason), this_batch)
+
+        arrived = rows.where(F.col(MONTH).isNotNull()).select(*PERSONS.names)
+        months, _ = self.persons.reach(arrived.drop("lote"))
+        accepted = self.persons.append_new(arrived.dropDuplicates(["persona_id"]), months)
+        self.totals.append_new(_batch_totals(self.persons.read(this_batch)), this_batch)
         self.output.report(self.name, batch=batch_id, accepted=accepted, rejected=rejected)
 
     def current(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _MEASURES))
 
 
-def _monthly_totals(persons: DataFrame) -> DataFrame:
-    return persons.groupBy(MONTH, "id_departamento").agg(
+def _batch_totals(persons: DataFrame) -> DataFrame:
+    return persons.groupBy(*_CELL, "lote").agg(
         F.count("*").alias("personas"),
         F.count_if(F.col("condicion") == people.EMPLOYED).alias("ocupados"),
         F.count_if(F.col("condicion") == people.UNEMPLOYED).alias("desocupados"),
