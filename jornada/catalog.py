@@ -8,17 +8,17 @@ from jornada.plans.acquisition import api_pages, downloads
 from jornada.plans.bulletins import series as bulletin_series
 from jornada.plans.enrolments import cleaning as enrolment_cleaning
 from jornada.plans.enrolments import demand
-from jornada.plans.forecasting import alternatives, backtests, departments, publishing, runs, seasonal
+from jornada.plans.forecasting import alternatives, backtests, departments, publishing, release, runs, seasonal
 from jornada.plans.informality import analysis, sheets
 from jornada.plans.informality import views as informality_views
 from jornada.plans.lake import csv_loads, documents, inventory, validation
-from jornada.plans.microdata import income, labour_rates, profiles
+from jornada.plans.microdata import income, labour_rates, national, profiles
 from jornada.plans.quality import suites
-from jornada.plans.reports import metrics
+from jornada.plans.reports import dashboard, metrics
 from jornada.plans.reports import views as report_views
 from jornada.plans.series import cleaning as series_cleaning
 from jornada.plans.series import comparison, features, statistics
-from jornada.plans.warehouse import audit, dimensions, facts, star
+from jornada.plans.warehouse import audit, dimensions, facts, incremental, star
 from jornada.plans.workflows import integration, rebuild
 from jornada.streaming.informality_upsert import InformalityUpsert
 from jornada.streaming.lake_alerts import LakeAlerts
@@ -48,6 +48,7 @@ JOBS = {
         facts.survey_fact_load,
         facts.informality_fact_load,
         star.star_schema_load,
+        incremental.warehouse_incremental_load,
         audit.warehouse_constraint_audit,
         audit.warehouse_integrity_check,
         series_cleaning.series_clean,
@@ -87,6 +88,7 @@ JOBS = {
         income.income_quantiles_approx,
         labour_rates.survey_labour_rates,
         labour_rates.survey_informality_moving_quarter,
+        national.survey_national_series,
         seasonal.holt_winters_fit,
         seasonal.saved_model_forecast,
         seasonal.forecast_band_comparison,
@@ -100,12 +102,14 @@ JOBS = {
         publishing.forecast_from_warehouse,
         publishing.forecast_replace_by_model,
         runs.forecast_accuracy,
+        release.forecast_release_check,
         suites.series_quality_suite,
         suites.enrolment_quality_suite,
         suites.forecast_quality_suite,
         report_views.panorama_view,
         report_views.history_forecast_view,
         metrics.metrics_report,
+        dashboard.warehouse_dashboard_export,
         integration.consolidated_dataset_build,
         integration.forecast_full_run,
         rebuild.end_to_end_rebuild,
@@ -118,8 +122,8 @@ STREAMS = {
 }
 
 
-def run_job(name: str, spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def run_job(name: str, spark: SparkSession, data_dir: str, output_dir: str, **options) -> DataFrame:
     """Run a job, telling it the output folder if it is one that stores something."""
     job = JOBS[name]
     stores = "output_dir" in inspect.signature(job).parameters
-    return job(spark, data_dir, output_dir) if stores else job(spark, data_dir)
+    return job(spark, data_dir, output_dir, **options) if stores else job(spark, data_dir, **options)

@@ -1,14 +1,16 @@
 """Run the labour-market jobs and streams, and query or compact what they stored."""
 
 import argparse
+import ast
 import logging
 from collections.abc import Sequence
 
 from jornada.catalog import JOBS, STREAMS, run_job
 from jornada.operators.columns import SchemaError
+from jornada.plans.forecasting.publishing import PublishingError
 from jornada.plans.warehouse.tables import Warehouse
 from jornada.reporting import log
-from jornada.session import build_session
+from jornada.session import build_session, work_scope
 from jornada.sources import filesystem
 from jornada.sources.outputs import Output
 
@@ -19,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (FileNotFoundError, SchemaError) as error:
+    except (FileNotFoundError, PublishingError, SchemaError) as error:
         raise SystemExit(f"jornada: {error}") from error
 
 
@@ -30,14 +32,16 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     output = _output(arguments, arguments.data)
-    rows = run_job(arguments.job, output.spark, arguments.data, output.root)
-    result = getattr(output, arguments.format)(f"results/{arguments.job}", rows)
+    with work_scope(output.spark):
+        rows = run_job(arguments.job, output.spark, arguments.data, output.root, **dict(arguments.options))
+        result = getattr(output, arguments.format)(f"results/{arguments.job}", rows)
     result.read().show(arguments.show)
     print(f"{result.count} rows in {result.path}")
 
 
 def _stream(arguments: argparse.Namespace) -> None:
-    job = STREAMS[arguments.stream].with_data(_output(arguments, arguments.data, arguments.inbox), arguments.data)
+    output = _output(arguments, arguments.data, arguments.inbox)
+    job = STREAMS[arguments.stream].with_data(output, arguments.data, **dict(arguments.options))
     if arguments.compact:
         job.compact()
     if arguments.every:
@@ -68,6 +72,15 @@ def _output(arguments: argparse.Namespace, *required_folders: str) -> Output:
     return Output(spark, arguments.output)
 
 
+def _option(text: str) -> tuple[str, object]:
+    """A parameter's name and value. What is not a Python literal, such as a path, is taken as text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, ast.literal_eval(value)
+    except (SyntaxError, ValueError):
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output", required=True, help="folder for the warehouse, files and run reports")
@@ -75,6 +88,15 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     reading = argparse.ArgumentParser(add_help=False, parents=[shared])
     reading.add_argument("--data", default=".", help="folder of input tables; by default the current one")
+    reading.add_argument(
+        "--set",
+        dest="options",
+        action="append",
+        default=[],
+        type=_option,
+        metavar="NAME=VALUE",
+        help="a parameter of the job, such as years=2010,2027 or warehouse_dir=OUT; may be repeated",
+    )
 
     parser = argparse.ArgumentParser(prog="jornada", description=__doc__)
     commands = parser.add_subparsers(required=True)
