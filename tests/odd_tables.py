@@ -33,6 +33,7 @@ def write_odd_tables(folder: Path) -> str:
         sheet_cells=_sheet_cells(),
         cities=_cities(),
         survey_persons=_survey_persons(),
+        survey_history=[{**row, "carpeta": row["carpeta"].replace("2024", "2022")} for row in _survey_persons()],
         departments=DEPARTMENTS,
     )
 

@@ -1,6 +1,7 @@
 """Decoding PDFs and workbooks. The files, sound and damaged alike, are made up here."""
 
 import io
+import os
 import zipfile
 import zlib
 
@@ -70,18 +71,40 @@ def test_bulletins_decode_into_pages_that_give_their_rates(spark, tmp_path, outp
 
 @pytest.mark.parametrize("feature", ["Encrypt", "Type0", "ObjStm", "LZWDecode"])
 def test_pdfs_that_would_be_misread_are_refused(feature):
-    with pytest.raises(ValueError, match=feature):
+    with pytest.raises(NotImplementedError, match=feature):
         pdf.read_pages(BULLETIN.replace(b"/Catalog", f"/Catalog /{feature}".encode()))
 
 
 def test_workbooks_decode_into_cells(spark, tmp_path, output):
     files = {"anexo.XLSX": workbook(), "cortado.xlsx": workbook()[:-30], "viejo.xls": b"\xd0\xcf", "a.csv": b"a\n1"}
     cells = workbook_decode(spark, lake(tmp_path, "filco", files), output.root)
-    assert tuples(cells, "libro_id", "sheet", "row_idx", "col_idx", "valor") == [
-        (0, "Sexo", 0, 0, " Año "),
-        (0, "Sexo", 11, 27, "Ene - mar"),
-        (0, "Sexo", 12, 2, "0.5"),
-        (0, "Sexo", 12, 3, "a & b"),
+    assert tuples(cells, "sheet", "row_idx", "col_idx", "valor") == [
+        ("Sexo", 0, 0, " Año "),
+        ("Sexo", 11, 27, "Ene - mar"),
+        ("Sexo", 12, 2, "0.5"),
+        ("Sexo", 12, 3, "a & b"),
     ]
     set_aside = spark.read.json(output.latest("logs/undecoded_sheet_cells"))
     assert tuples(set_aside, "nombre") == [("cortado.xlsx",), ("viejo.xls",)]
+
+
+def test_a_table_row_of_two_cells_survives():
+    two_cells = BULLETIN.replace(PROSE, b"BT 50 700 Td (Total nacional) Tj 90 0 Td (9,5) Tj ET")
+    assert pdf.read_pages(two_cells)[0] == (1, "Total nacional 9,5", ["Total nacional 9,5"])
+
+
+def test_unsupported_files_are_counted_apart_from_corrupt_ones(spark, tmp_path, output, reports):
+    files = {"a.pdf": BULLETIN.replace(b"/Catalog", b"/Catalog /ObjStm"), "b.pdf": BULLETIN[:200], "c.pdf": b""}
+    bulletin_pdf_decode(spark, lake(tmp_path, "dane_boletines", files), output.root)
+    (report,) = reports("bulletin_pages_decode")
+    assert (report["files_unsupported"], report["files_corrupt"]) == (1, 2)
+
+
+def test_newer_workbooks_of_a_tree_get_higher_ids(spark, tmp_path, output):
+    folder = tmp_path / "lake_files" / "1" / "filco"
+    folder.mkdir(parents=True)
+    for year in range(2023, 2027):
+        (folder / f"anexo_{year}.xlsx").write_bytes(workbook())
+        os.utime(folder / f"anexo_{year}.xlsx", (0, (year - 1970) * 366 * 86_400))
+    editions = workbook_decode(spark, str(tmp_path), output.root).select("libro_id", "recibido").distinct()
+    assert [received.year for _, received in tuples(editions)] == [2023, 2024, 2025, 2026]

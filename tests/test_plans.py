@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jornada.catalog import JOBS
 from jornada.operators.joins import join_on, lookup
 from jornada.plans.series.cleaning import clean_series
+from jornada.plans.warehouse.tables import Warehouse
 from jornada.sources.inputs import read_table
 
 
@@ -91,3 +92,12 @@ def test_only_a_dimension_counted_as_small_is_broadcast(spark, plan, configure):
     rows, dimension = spark.range(5), spark.range(10).withColumn("rank", F.col("id"))
     assert "Broadcast" in plan(lookup(rows, dimension, ["id"], "rank", max_broadcast_rows=10))
     assert "Broadcast" not in plan(lookup(rows, dimension, ["id"], "rank", max_broadcast_rows=9))
+
+
+def test_a_month_of_facts_is_looked_up_with_partition_filters(spark, odd_dir, output, plan):
+    JOBS["survey_fact_load"](spark, odd_dir, output.root)
+    labour = Warehouse(output).labour
+    among, _ = labour.reach(labour.read().where("id_periodo = 169"))
+    explained = plan(labour.read(among), "formatted")
+    assert re.search(r"PartitionFilters: .*fuente#\d+ = GEIH.*tramo#\d+ = 169", explained)
+    assert "GreaterThanOrEqual(id_origen" in explained

@@ -7,6 +7,7 @@ from datetime import UTC, date
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,10 +15,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from jornada.plans.lake.inventory import lake_file_inventory
-from jornada.session import materialize, shared_folder
+from jornada.catalog import JOBS
+from jornada.plans.acquisition.downloads import bulletin_holdings
+from jornada.plans.lake.validation import scan_counted_files, validation_reports
+from jornada.session import concurrently, materialize, shared_folder, work_scope
 from jornada.sources import csv_files
-from jornada.sources.inputs import read_optional, read_table
+from jornada.sources.inputs import read_lake, read_optional, read_table
 from jornada.sources.jdbc import Database
 from jornada.sources.schemas import INT, STRING, schema
 from jornada.sources.tables import AppendOnlyTable, ReplaceableTable
@@ -64,11 +67,12 @@ def test_files_of_a_killed_write_are_never_read(spark, tmp_path, entries):
     assert tuples(table.read()) == [(1, "a")]
 
 
-def test_a_replaceable_table_compacts_itself(spark, tmp_path, entries, monkeypatch):
-    monkeypatch.setattr(ReplaceableTable, "max_versions", 2)
+def test_a_table_is_compacted_only_on_request(spark, tmp_path, entries):
     table = ReplaceableTable(spark, str(tmp_path / "t"), ENTRIES, ["key"])
-    for row in [(1, "a"), (2, "b"), (1, "c")]:
+    for row in [(1, "a"), (2, "b"), (1, "c")] * 6:
         table.replace(entries(row))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 18
+    assert table.compact() == 2
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
     assert tuples(table.read()) == [(1, "c"), (2, "b")]
 
@@ -80,7 +84,13 @@ def test_exports_read_back_intact_and_replace_earlier_ones(output, entries, file
     export = write("name", entries(*enumerate(AWKWARD_TEXTS)), filled=F.count("value"))
     assert tuples(export.read()) == list(enumerate(AWKWARD_TEXTS))
     assert (export.count, export.figures) == (len(AWKWARD_TEXTS), {"filled": len(AWKWARD_TEXTS) - 1})
-    assert output.latest("name") == export.path
+    assert output.latest("name") == export.path == f"{output.root}/name"
+
+
+def test_a_plain_read_of_an_export_gives_the_rows_of_one_run(spark, output, entries):
+    for value in ("first", "second"):
+        output.csv("some/name", entries((1, value)))
+    assert tuples(spark.read.csv(f"{output.root}/some/name", header=True)) == [("1", "second")]
 
 
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, output):
@@ -99,6 +109,7 @@ def test_a_failed_export_leaves_the_earlier_one_current(output, entries):
     with pytest.raises((Py4JJavaError, PySparkException)):
         output.csv("name", failing(entries((1, "x"), (2, "y"))))
     assert output.latest("name") == earlier.path
+    assert tuples(earlier.read()) == [(1, "a")]
 
 
 def test_run_reports_are_logged_and_kept(output, reports):
@@ -117,7 +128,7 @@ def test_csv_records_agree_with_pythons_reader(spark):
     parsed = [[record for record in csv.reader(io.StringIO(text, newline="")) if record] for text in texts]
     expected = [(file, line, fields) for file, rows in enumerate(parsed) for line, fields in enumerate(rows) if line]
     files = spark.createDataFrame(list(enumerate(map(str.encode, texts))), "id int, contenido binary")
-    assert tuples(csv_files.records(files, ["id"])) == expected
+    assert tuples(csv_files.scan(files, ["id"]).records) == expected
 
 
 def test_a_single_publishers_csv_gets_a_territory_and_line_numbers(spark, tmp_path):
@@ -145,18 +156,59 @@ def test_a_missing_input_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "cities")
 
 
-def test_a_tree_of_real_files_equals_the_table(spark, odd_dir, tmp_path):
-    folder = tmp_path / "datos de año"
+@pytest.fixture
+def tree(odd_dir, tmp_path) -> Path:
+    """A data folder that holds the awkward lake as real files."""
+    folder = tmp_path / "datos de año 100%"
     for file in lake_files():
         path = folder / "lake_files" / str(file["territorio_id"]) / file["carpeta"] / file["nombre"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["contenido"])
         os.utime(path, (0, file["modificado"].replace(tzinfo=UTC).timestamp()))
-    assert read_table(spark, str(folder), "lake_files").count() == len(lake_files())
-    from_tree, from_table = (lake_file_inventory(spark, str(source)).drop("archivo_id") for source in (folder, odd_dir))
+    (folder / "departments.parquet").symlink_to(f"{odd_dir}/departments.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["lake_file_inventory", "lake_csv_profile", "lake_validation_report", "survey_csv_files_load", "bulletin_backlog"],
+)
+def test_a_tree_of_real_files_equals_the_table(spark, odd_dir, tree, job):
+    from_tree, from_table = (JOBS[job](spark, str(source)).drop("archivo_id") for source in (tree, odd_dir))
     assert tuples(from_tree) == tuples(from_table)
 
 
+def test_names_need_no_file_opened_and_validation_reads_each_once(spark, tree, tmp_path):
+    files = read_lake(spark, str(tree))
+    scan = scan_counted_files(files)
+    tree.rename(tmp_path / "out of reach")
+    assert files.count() == len(lake_files())
+    assert bulletin_holdings(files).where("presente").count() > 0
+    assert validation_reports(files, scan).collect()
+
+
+def test_a_csv_file_far_larger_than_a_batch_is_streamed_and_judged_whole(spark, tmp_path):
+    folder = tmp_path / "lake_files" / "1" / "geih" / "2024" / "deep" / "deeper"
+    folder.mkdir(parents=True)
+    text = b"mes,otra\n" + (b"1," + b"x" * 200 + b"\n") * 60_000
+    (folder / "sound.csv").write_bytes(text)
+    (folder / "late fault.csv").write_bytes(text + b"\xff")
+    scan = csv_files.scan(read_lake(spark, str(tmp_path)), ["archivo_id", "nombre"], names=["mes"])
+    assert tuples(scan.files, "nombre", "motivo") == [("late fault.csv", "no es UTF-8"), ("sound.csv", None)]
+    counts = scan.readable_records().groupBy("nombre", "campos").agg(F.count_distinct("linea"), F.max("linea"))
+    assert tuples(counts) == [("sound.csv", ["1"], 60_000, 60_000)]
+
+
+def test_working_tables_are_released_with_their_scope(spark):
+    outside = materialize(spark.range(3))
+    with work_scope(spark):
+        inside = [materialize(spark.range(3)), *concurrently(spark, lambda: materialize(spark.range(3)))]
+        files = [Path(urlparse(file).path) for table in inside for file in table.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_working_tables_go_to_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())

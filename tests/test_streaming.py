@@ -3,6 +3,7 @@
 import os
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -163,3 +164,24 @@ def test_monthly_refresh(spark, output, deliver, tmp_path, reports):
     assert tuples(job.current()) == sorted(expected)
     assert tuples(job.rejects()) == [(1, "bol-GEIH-feb2022.pdf", "sin_datos"), (2, "notas.pdf", "nombre_invalido")]
     assert [report["territories_changed"] for report in reports(job.name)] == [3, 1]
+
+
+def test_a_batch_opens_only_the_partitions_that_it_touches(output, table):
+    def edition(territory: int) -> list[dict]:
+        return sheet(territory, territory, "Prop informalidad", {10: ["", "2024"], 11: ["", "Ene"], 12: ["Sola", "5"]})
+
+    batches = {
+        InformalityUpsert(output): (edition(1), edition(2)),
+        SurveyLoad(output, table("departments", DEPARTMENTS)): ([person(1)], [person(2, mes=2)]),
+        MonthlyRefresh(output): [[page(n, f"bol-GEIH-ene202{n}.pdf", 1, prose(9.0))] for n in (1, 2)],
+    }
+    for job, (earlier, later) in batches.items():
+        job.apply(job.prepare(table(job.source, earlier)), 0)
+        stored = {file: file.read_bytes() for file in Path(job.path("")).rglob("*.parquet")}
+        # Reading one of these files, which are spoilt on purpose, would fail the batch.
+        for file in stored:
+            file.write_bytes(b"spoilt")
+        job.apply(job.prepare(table(job.source, later)), 1)
+        for file, content in stored.items():
+            file.write_bytes(content)
+        assert stored and job.current().count() == 2
