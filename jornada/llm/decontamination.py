@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jornada.llm.expressions import let, or_empty, terms, total, word_windows
+from jornada.llm.expressions import let, once, or_empty, terms, total, word_windows
 from jornada.llm.groups import with_group_totals, without_documents
 from jornada.llm.simhash import block_keys, flip_masks, with_fingerprint
 from jornada.operators.joins import join_on
@@ -43,7 +43,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     Of equally similar items, the one that comes first in the text is named. Clean documents have nulls there.
     """
     best = F.min(F.struct((-F.col("similarity")).alias("order"), "start_word", "item_id", "similarity"))
-    leaks = _leaks(docs, benchmark, search).groupBy("doc_id", "row_key").agg(F.count("*").alias("n"), best.alias("best"))
+    by_document = _leaks(docs, benchmark, search).groupBy("doc_id", "row_key")
+    leaks = by_document.agg(F.count("*").alias("n"), best.alias("best"))
     return join_on(docs.select("doc_id", _row_key().alias("row_key")), leaks, ["doc_id", "row_key"], "left").select(
         "doc_id",
         F.col("n").isNotNull().alias("contaminated"),
@@ -122,7 +123,7 @@ def _index(items: DataFrame, widths: list[int], radius: int) -> tuple[DataFrame,
 
 
 def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
-    worded = docs.select("doc_id", _row_key().alias("row_key"), F.explode(F.array(terms(or_empty("text")))).alias("words"))
+    worded = docs.select("doc_id", _row_key().alias("row_key"), once(terms(or_empty("text"))).alias("words"))
     cuts = F.array(*(F.struct(F.lit(width).alias("width"), F.lit(_STRIDES[width]).alias("stride")) for width in widths))
     last_start = F.size("hashes") - F.col("width")
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, "stride"))
@@ -140,7 +141,7 @@ def _candidates(windows: DataFrame, index_block: DataFrame, radius: int) -> Data
     return (
         windows.join(F.broadcast(index_block), "key")
         .where(near)
-        .select("doc_id", "row_key", "item_key", start.cast("long").alias("start_word"), _spaced(passage).alias("passage"))
+        .select("doc_id", "row_key", "item_key", start.alias("start_word"), _spaced(passage).alias("passage"))
     )
 
 

@@ -23,6 +23,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """``value`` as a generated column, which the optimiser does not copy into the filters and columns that use it."""
+    return F.explode(F.array(value))
+
+
 def word_windows(words: Column, size: int) -> Column:
     """Every run of ``size`` consecutive words, joined by spaces; none if there are fewer words."""
     starts = F.slice(words, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
@@ -40,4 +45,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.pow(F.lit(2), step).cast("int")
         return F.transform(partial, lambda value, at: F.coalesce(combine(F.get(partial, at - reach), value), value))
 
-    return let(values, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, widen))
+    def passes(bound: Column) -> Column:
+        return F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1)))
+
+    return let(values, lambda bound: F.aggregate(passes(bound), bound, widen))

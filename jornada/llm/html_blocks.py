@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 LABEL_ATTRIBUTE = "data-label"
@@ -15,9 +15,16 @@ _INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Start tags, each with the open elements that it ends; any block ends a paragraph.
-_IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_IMPLIED_ENDS = {
+    "li": {"li"},
+    "tr": {"td", "th", "tr"},
+    **dict.fromkeys(["td", "th"], {"td", "th"}),
+    **dict.fromkeys(["dt", "dd"], {"dt", "dd"}),
+}
 # Elements that shape a text, as opposed to those that lay out the page.
 _PROSE = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 # Page areas, each with the tag names, roles and words of class names that announce it.
@@ -34,6 +41,9 @@ _AREAS = {
     "social": "follow share sharing social tags",
 }
 _AREA_OF = {word: area for area, words in _AREAS.items() for word in words.split()}
+_WEAK_AREAS = frozenset({"content", "header"})
+# How many ancestors, and how many of their tags, an element remembers as features.
+_MAX_ANCESTORS, _MAX_TAGS = 8, 32
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" describe an element's surroundings and not the element.
 _MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
@@ -42,7 +52,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """An open element, with all that it inherits from its ancestors, so that depth costs nothing later."""
+    """An open element, with all that it inherits from its ancestors, so that depth costs nothing later.
+
+    Elements are known by their number in the page: ``containers`` are the nearest that lay the page out, and
+    ``named_by`` the outermost that name an area other than the content.
+    """
 
     tag: str = ""
     block_tag: str = ""
@@ -50,6 +64,7 @@ class _Element:
     areas: frozenset = frozenset()
     nearest_area: str = "none"
     containers: tuple = (0,)
+    named_by: tuple = ()
     unseen: bool = False
     is_main: bool = False
 
@@ -63,10 +78,9 @@ class Block:
 
 def leaf_blocks(html: str) -> tuple[list[Block], str]:
     """The page's runs of text between block-level tags, decoded and with single spaces, and the page's title."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
+    parser = _BlockParser(html)
+    if wrappers := _misnamed_wrappers(parser.blocks):
+        parser = _BlockParser(html, wrappers)
     return parser.blocks, " ".join("".join(parser.title).split())
 
 
@@ -97,7 +111,7 @@ def describe_blocks(blocks: list[Block], title: str) -> tuple[list[list[str]], l
         ]
         features.append(
             [
-                *(f"under={tag}" for tag in sorted(element.tags - _INLINE)),
+                *(f"under={tag}" for tag in sorted(element.tags)),
                 *(f"area={area}" for area in sorted(element.areas)),
                 *(f"{standing}, {feature}" for feature in shape),
                 f"tag={element.block_tag}",
@@ -118,7 +132,19 @@ def describe_blocks(blocks: list[Block], title: str) -> tuple[list[list[str]], l
 def _is_furniture(block: Block) -> bool:
     """Whether an ancestor names an area other than the content. A header inside the content belongs to it."""
     areas = block.element.areas
-    return bool(areas - {"content", "header"}) or areas == {"header"}
+    return bool(areas - _WEAK_AREAS) or areas == {"header"}
+
+
+def _misnamed_wrappers(blocks: list[Block]) -> frozenset:
+    """On a page that seems to have no content: elements such as a page-wide form, which hold it and most text."""
+    content = [block for block in blocks if "content" in block.element.areas or block.element.block_tag == "h1"]
+    if not all(map(_is_furniture, content)):
+        return frozenset()
+    held, half = Counter(), sum(len(block.text) for block in blocks) / 2
+    for block in blocks:
+        held.update(dict.fromkeys(block.element.named_by, len(block.text)))
+    around = (block.element.named_by for block in content if "comments" not in block.element.areas)
+    return frozenset(number for numbers in around for number in numbers if held[number] > half)
 
 
 def _densest_container(blocks: list[Block], headline: Block | None) -> int | None:
@@ -135,17 +161,20 @@ def _densest_container(blocks: list[Block], headline: Block | None) -> int | Non
 class _BlockParser(HTMLParser):
     """Follows the open elements as a browser roughly would: end tags may be missing, stray or out of order."""
 
-    def __init__(self):
+    def __init__(self, html: str, unnamed: frozenset = frozenset()):
         super().__init__()
-        self.blocks, self.title = [], []
-        self._stack, self._open, self._n_containers = [_Element()], Counter(), 0
+        self.blocks, self.title, self._unnamed = [], [], unnamed
+        self._stack, self._open, self._n_elements = [_Element()], Counter(), 0
         self._pieces, self._link_chars, self._owner = [], 0, None
+        self.feed(html)
+        self.close()
+        self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self._pieces.append(" ")
         elif tag not in _INLINE and tag not in _UNSEEN:
-            self.end_block()
+            self._end_block()
             if self._stack[-1].block_tag == "p":
                 self.handle_endtag("p")
             while self._stack[-1].block_tag in _IMPLIED_ENDS.get(tag, ()):
@@ -156,7 +185,7 @@ class _BlockParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE and tag not in _UNSEEN and tag != "br":
-            self.end_block()
+            self._end_block()
         while self._open[tag]:
             closed = self._stack.pop().tag
             self._open[closed] -= 1
@@ -176,7 +205,7 @@ class _BlockParser(HTMLParser):
         """Browsers read ``<![...>`` as a comment, whereas the standard parser may fail on it."""
         return self.parse_bogus_comment(start, report)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, min(self._link_chars / len(text), 1.0), self._owner))
         self._pieces, self._link_chars, self._owner = [], 0, None
@@ -186,15 +215,23 @@ class _BlockParser(HTMLParser):
         unseen = parent.unseen or tag in _UNSEEN or hidden
         is_main = attributes[LABEL_ATTRIBUTE] == "main" if LABEL_ATTRIBUTE in attributes else parent.is_main
         if tag in _INLINE:
-            return _Element(tag, parent.block_tag, parent.tags, parent.areas, parent.nearest_area, parent.containers, unseen, is_main)
+            return replace(parent, tag=tag, unseen=unseen, is_main=is_main)
 
+        number = self._n_elements = self._n_elements + 1
         names = " ".join(filter(None, [tag, *map(attributes.get, ("class", "id", "role", "itemprop"))]))
         words = map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))
-        own = {_AREA_OF[word] for word in words if word in _AREA_OF}
+        named = {_AREA_OF[word] for word in words if word in _AREA_OF}
         # In a name such as "comment-body" or "main-menu", the other word is the one that counts.
-        if own - {"content", "header"}:
-            own -= {"content", "header"}
-        self._n_containers += 1
-        containers = parent.containers if tag in _PROSE else (self._n_containers, *parent.containers[:7])
-        tags = parent.tags | {tag} if len(parent.tags) < 32 else parent.tags
-        return _Element(tag, tag, tags, parent.areas | own, min(own, default=parent.nearest_area), containers, unseen, is_main)
+        decisive = set() if number in self._unnamed else named - _WEAK_AREAS
+        own = decisive or named & _WEAK_AREAS
+        return _Element(
+            tag=tag,
+            block_tag=tag,
+            tags=parent.tags | {tag} if len(parent.tags) < _MAX_TAGS else parent.tags,
+            areas=parent.areas | own,
+            nearest_area=min(own, default=parent.nearest_area),
+            containers=parent.containers if tag in _PROSE else (number, *parent.containers)[:_MAX_ANCESTORS],
+            named_by=(*parent.named_by, number)[:_MAX_ANCESTORS] if decisive else parent.named_by,
+            unseen=unseen,
+            is_main=is_main,
+        )

@@ -5,7 +5,7 @@ shaped, and nothing about any language. Add pages of your own sites to do better
 """
 
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,7 @@ _MARKUP = {
     "footer": (["footer"], ["footer", "site-footer", "legal", "bottom"]),
     "article": (["article", "article", "main"], ["content", "post", "entry-content", "story", "article-body", "main"]),
 }
+_PROSE_WEIGHTS = {"p": 20, "h2": 2, "h3": 1, "ul": 2, "blockquote": 1, "pre": 1, "table": 1, "div": 2}
 _SYLLABLES = "al an be co da el fi go in ka lo ma ne or pu ra si te un vo".split()
 
 
@@ -38,22 +39,25 @@ def starter_pages(spark: SparkSession, n_pages: int = 800) -> DataFrame:
 
 
 class _Page:
-    """One page, marked up with HTML5 elements, with telling class names, or with names that say nothing."""
+    """One page, laid out with HTML5 elements, telling class names, names that say nothing, or table cells."""
 
     def __init__(self, seed: int):
         self.draw = random.Random(seed)
-        self.style = self.draw.choice(["semantic", "semantic", "named", "named", "opaque"])
+        self.style = self.draw.choices(["semantic", "named", "opaque", "table"], [4, 4, 2, 1])[0]
+        self.tells_parts = self.style in ("semantic", "named")
 
     def html(self) -> str:
         title = self.words(1, 12)
         above = self.some(0.55, "notice", "header", "menu", "advert") + self.some(0.15, "sidebar", "form")
         middle = self.article(title) + self.some(0.4, "social", "comments", "sidebar", "advert", "form")
-        if self.chance(0.4):
+        below = self.some(0.85, "footer") + self.some(0.2, "notice")
+        if self.style == "table":
+            body = f"<table><tr>{above}<tr>{self.some(0.5, 'menu')}{middle}<tr>{below}</table>"
+        elif self.chance(0.4):
             wrappers = {"semantic": ["main", "div"], "named": ['div id="main"', 'div class="row"'], "opaque": ["div"]}
-            middle = self.element(self.draw.choice(wrappers[self.style]), middle)
-        body = above + middle + self.some(0.85, "footer") + self.some(0.2, "notice")
-        if self.style != "semantic" and self.chance(0.15):
-            body = f"<table><tr><td>{above}<td>{middle}<tr><td>{self.some(1, 'footer')}</table>"
+            body = above + self.element(self.draw.choice(wrappers[self.style]), middle) + below
+        else:
+            body = above + middle + below
         head = self.draw.choice([title, f"{title} | {self.words(1, 2)}", self.words(1, 4)])
         return f"<html><head><title>{head}</title></head><body>{body}</body></html>"
 
@@ -61,22 +65,22 @@ class _Page:
         parts = [self.prose() for _ in range(self.draw.choice([1, 1, 2, 3, 5, 8, 14]))]
         if self.chance(0.2):
             parts = [self.element("section" if self.style == "semantic" else "div", part) for part in parts]
-        if self.style != "opaque":
+        if self.tells_parts:
             for part in ("advert", "sidebar", "form", "social", "notice"):
                 parts.insert(self.draw.randint(0, len(parts)), self.some(0.12, part))
         body, heading = "".join(parts), f'<h1 {LABEL_ATTRIBUTE}="main">{title}</h1>' * self.chance(0.85)
         if self.chance(0.25):
             body = self.element("div", body)
-        if self.style != "opaque":
+        if self.tells_parts:
             body += self.some(0.12, "footer", "comments", "menu")
         if self.style == "semantic" and self.chance(0.25):
             heading = self.element("header", heading)
-        if self.style != "semantic" and self.chance(0.15):
+        if self.style in ("named", "opaque") and self.chance(0.15):
             return heading + self.marked("article", body, "main")
         return self.marked("article", heading + body, "main")
 
     def prose(self) -> str:
-        kind = self.draw.choices(["p", "h2", "h3", "ul", "blockquote", "pre", "table", "div"], [20, 2, 1, 2, 1, 1, 1, 2])[0]
+        kind = self.draw.choices(list(_PROSE_WEIGHTS), _PROSE_WEIGHTS.values())[0]
         if kind in ("h2", "h3"):
             return self.element(kind, self.words(1, 8)) + self.element("p", self.sentences())
         if kind == "ul":
@@ -93,8 +97,8 @@ class _Page:
         heading = self.element(self.draw.choice(["h2", "h3", "h4"]), self.words(1, 3)) * self.chance(0.6)
         if part == "comments":
             tag = self.draw.choice(["div", "li", "article" if self.style == "semantic" else "div"])
-            author = self.draw.choice(["", "<b>{}</b> ", "<div>{}</div>"]).format
-            return heading + self.repeat(1, 5, lambda: self.element(tag, f"{author(self.words(1, 2))}<p>{self.sentences()}</p>"))
+            author = self.draw.choice(["", "<b>{}</b> ", "<div>{}</div>"]).format(self.words(1, 2))
+            return heading + self.repeat(1, 5, lambda: self.element(tag, f"{author}<p>{self.sentences()}</p>"))
         choices = {
             "header": [self.link(), self.words(1, 4) + listed, f"<h1>{self.words(1, 3)}</h1>{said}", said],
             "notice": [said, f"{said} {self.link()}"],
@@ -107,15 +111,15 @@ class _Page:
 
     def marked(self, part: str, inner: str, label: str) -> str:
         tag, name = (self.draw.choice(options) for options in _MARKUP[part])
-        if self.style != "semantic":
-            tag, name = "div", name if self.style == "named" else f"x{self.draw.randrange(99)}"
+        tag = {"semantic": tag, "table": "td"}.get(self.style, "div")
+        name = name if self.tells_parts else f"x{self.draw.randrange(99)}"
         named = f' class="{name}"' * (tag in ("div", "section") or self.chance(0.3))
         return self.element(f'{tag}{named} {LABEL_ATTRIBUTE}="{label}"', inner)
 
     def some(self, probability: float, *parts: str) -> str:
         return "".join(self.marked(part, self.furniture(part), "other") for part in parts if self.chance(probability))
 
-    def repeat(self, least: int, most: int, make) -> str:
+    def repeat(self, least: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self.draw.randint(least, most)))
 
     def sentences(self, most: int = 90) -> str:
@@ -125,7 +129,8 @@ class _Page:
         return f'<a href="/">{self.words(1, 4)}</a>'
 
     def words(self, least: int, most: int) -> str:
-        return self.repeat(least, most, lambda: "".join(self.draw.choices(_SYLLABLES, k=self.draw.randint(1, 4))) + " ")[:-1]
+        lengths = self.draw.choices(range(1, 5), k=self.draw.randint(least, most))
+        return " ".join("".join(self.draw.choices(_SYLLABLES, k=length)) for length in lengths)
 
     def chance(self, probability: float) -> bool:
         return self.draw.random() < probability

@@ -76,7 +76,8 @@ def transcript_digests(formatted: DataFrame, template: ChatTemplate) -> DataFram
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    schema = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+        formatted_chars long"""
     return stream_rows(ordered.select("conv_id", "formatted", "loss_spans"), digest, schema)
 
 
@@ -105,7 +106,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scores = score_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "terms", "evidence")
+    flagged = scores.withColumns({"held_out": held_out, "predicted": predicted})
+    return flagged.select("doc_id", "held_out", "score", "predicted", "terms", "evidence")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

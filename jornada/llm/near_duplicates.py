@@ -76,7 +76,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _members(sketches: DataFrame) -> DataFrame:
     """One row per document, with the ``node`` that stands for its set: the least id that has the same one."""
     chosen = F.min(F.struct("row_key", "n_shingles", "set_id")).alias("chosen")
-    documents = sketches.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows")).select("doc_id", "n_rows", "chosen.*")
+    by_id = sketches.groupBy("doc_id").agg(chosen, F.count("*").alias("n_rows"))
+    documents = by_id.select("doc_id", "n_rows", "chosen.*")
     grouped = with_group_totals(documents, "set_id", "doc_id", least=(F.min, F.col("doc_id")))
     node = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
     return grouped.select("doc_id", "row_key", "n_rows", "n_shingles", node.alias("node"))
@@ -91,10 +92,12 @@ def _components(neighbours: DataFrame, sets: DataFrame, min_percent: int) -> Dat
     components = connected_components(_confirmed(closest.union(hub_pairs(postings, min_percent)), sets, min_percent))
 
     # The prefix filter answers for all pairs of two crowded nodes.
-    status = with_component(sets.select("node"), components).join(crowded.withColumn("crowded", F.lit(True)), "node", "left")
+    status = with_component(sets.select("node"), components)
+    status = status.join(crowded.withColumn("crowded", F.lit(True)), "node", "left")
     ends = join_on(join_on(proposed, status, ["node"]), status.toDF("partner", "other", "other_crowded"), ["partner"])
-    open_pairs = ends.where("component != other AND (crowded IS NULL OR other_crowded IS NULL)").select("node", "partner")
-    remaining = open_pairs.union(unsettled_pairs(with_component(postings, components), min_percent))
+    open_pairs = ends.where("component != other AND (crowded IS NULL OR other_crowded IS NULL)")
+    unsettled = unsettled_pairs(with_component(postings, components), min_percent)
+    remaining = open_pairs.select("node", "partner").union(unsettled)
     bridges = materialize(_confirmed(remaining, sets, min_percent))
     return components if bridges.isEmpty() else connected_components(components.union(bridges))
 

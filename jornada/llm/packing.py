@@ -10,7 +10,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jornada.llm.groups import SALT, salted
@@ -88,11 +88,11 @@ def _place(ranked: DataFrame, histogram: np.ndarray, plan: Plan) -> DataFrame:
     in_slot = (F.col("class") == F.col("slot_class")) & number.between(F.col("first"), F.col("last"))
     joined = ranked.join(F.broadcast(lengths), "length").join(F.broadcast(slots), in_slot, "left")
 
-    def piece(start, length, sequence, order):
-        return F.struct(start.alias("start"), length.alias("length"), sequence.alias("sequence_id"), order.alias("order"))
+    def piece(*values: Column) -> Column:
+        return F.struct(*values).cast("struct<start: long, length: long, sequence_id: long, order: long>")
 
-    def div(a, b):
-        return F.call_function("div", a, F.lit(b))
+    def div(dividend: Column, divisor: Column | int) -> Column:
+        return F.call_function("div", dividend, F.lit(divisor))
 
     start, length = F.col("start"), F.col("length")
     planned = piece(start, length, F.col("first_sequence") + div(number - F.col("first"), F.col("copies")), number)

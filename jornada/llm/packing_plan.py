@@ -66,7 +66,7 @@ def non_negative_least_squares(rows: np.ndarray, values: np.ndarray, target: np.
         active, x = np.append(active, best), np.append(x, 0)
         basis = np.vstack([basis, np.bincount(rows[best], values[best], len(target))])
         while ((free := np.linalg.solve(basis @ basis.T, basis @ target)) < 0).any():
-            steps = np.where(free < 0, x / np.maximum(x - free, 1e-300), np.inf)
+            steps = np.divide(x, x - free, out=np.full(len(x), np.inf), where=free < 0)
             stays = np.arange(len(x)) != steps.argmin()
             active, x, basis = active[stays], (x + steps.min() * (free - x))[stays], basis[stays]
         x = free

@@ -127,7 +127,10 @@ def _may_repeat(words: Column, size: int) -> Column:
     """False if no two windows can be equal, which spares most texts the sort. Hashes double their reach per pass."""
 
     def doubled(hashes: Column, reach: int) -> Column:
-        return let(hashes, lambda own: F.zip_with(own, F.slice(own, reach + 1, F.size(own)), lambda a, b: F.xxhash64(a, b)))
+        def with_later(own: Column) -> Column:
+            return F.zip_with(own, F.slice(own, reach + 1, F.size(own)), lambda first, later: F.xxhash64(first, later))
+
+        return let(hashes, with_later)
 
     reaches = (2**step for step in range(size.bit_length() - 1))
     runs = reduce(doubled, reaches, F.transform(words, lambda word: F.xxhash64(word)))

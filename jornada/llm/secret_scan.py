@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jornada.llm.expressions import let, or_empty, running
+from jornada.llm.expressions import let, once, or_empty, running
 from jornada.llm.randomness import TOKEN_CHARACTER, RandomnessModel
 
 RANDOM = "random"
@@ -28,7 +28,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     A null or empty text has none. Repeated rows and null ids are scanned like any other, other columns are
     ignored, and no rows give no rows.
     """
-    return docs.select("doc_id", F.explode(F.array(secret_spans(or_empty("text"), model))).alias("secrets"))
+    return docs.select("doc_id", once(secret_spans(or_empty("text"), model)).alias("secrets"))
 
 
 def redact_secrets(
@@ -44,8 +44,9 @@ def redact_secrets(
     def redacted(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, F.array_join(_between(text, spans), placeholder))
 
+    # A name longer than any that the rows have.
     scratch = "_" * max(map(len, docs.columns)) + "redacted"
-    scanned = docs.withColumn(scratch, F.explode(F.array(let(secret_spans(text, model), redacted))))
+    scanned = docs.withColumn(scratch, once(let(secret_spans(text, model), redacted)))
     changes = {"text": F.coalesce(scratch, "text")}
     if length_column in docs.columns:
         changes[length_column] = F.coalesce(F.length(scratch), length_column)

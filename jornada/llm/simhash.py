@@ -5,6 +5,8 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jornada.llm.expressions import once
+
 _BLOCKS = 4
 _BLOCK_BITS = 16
 
@@ -19,7 +21,7 @@ def with_fingerprint(windows: DataFrame, widths: list[int]) -> DataFrame:
     kept, n_digits = windows.columns, max(widths).bit_length()
     slots = range(2**n_digits - 1)
     padding = ", ".join(f"{-(slot % 2)}L" for slot in slots)
-    windows = windows.selectExpr(*kept, f"explode(array(slice(hashes, start + 1, width) || array({padding}))) AS _votes")
+    windows = windows.withColumn("_votes", once(F.expr(f"slice(hashes, start + 1, width) || array({padding})")))
     digits = [[f"coalesce(get(_votes, {slot}), 0)" for slot in slots], *([] for _ in range(n_digits - 1))]
     while not digits[-1]:
         names = [[f"_digit_{place}_{n}" for n in range(len(addends))] for place, addends in enumerate(digits)]

@@ -55,7 +55,8 @@ def write_token_shards(docs: DataFrame, folder: str, encoder: DocumentEncoder, p
     order = [F.col("doc_id").asc_nulls_last(), F.col("text_hash")]
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     ordered = texts.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
-    return commit_manifest(ordered.mapInArrow(write, "file string, n_documents long, n_tokens long, n_bytes long"), folder)
+    shards = ordered.mapInArrow(write, "file string, n_documents long, n_tokens long, n_bytes long")
+    return commit_manifest(shards, folder)
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +95,8 @@ def write_shard(file: BinaryIO, encoded: Iterable[tuple], percentile: float) ->
     write_blocks(np.pad(pending, (0, -len(pending) % BLOCK), mode="edge"))
 
     index, block_starts = np.concatenate(documents), offsets_of(np.concatenate(block_sizes)).astype("<i8")
-    file.write(block_starts.tobytes() + index.tobytes() + struct.pack(_FOOTER, len(block_starts) - 1, len(index), _MARK))
+    file.write(block_starts.tobytes() + index.tobytes())
+    file.write(struct.pack(_FOOTER, len(block_starts) - 1, len(index), _MARK))
     return index
 
 

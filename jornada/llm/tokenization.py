@@ -56,7 +56,8 @@ def tokenize(docs: DataFrame, encoder: DocumentEncoder) -> DataFrame:
         for doc_ids, counts, ids in encoder.encode(batches):
             stored = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4")
             offsets = (offsets_of(counts) * stored.itemsize).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(stored)])
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(stored)]
+            packed = pa.Array.from_buffers(pa.binary(), len(counts), buffers)
             yield pa.record_batch({"doc_id": doc_ids, "n_tokens": counts, "ids": packed})
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
@@ -108,7 +109,8 @@ class _WordMemo:
             group = listed[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
-            offsets.append(offsets[-1][-1] + np.bincount(np.array(encoding.word_ids, int), minlength=len(group)).cumsum())
+            lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(group))
+            offsets.append(offsets[-1][-1] + lengths.cumsum())
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
         return entries

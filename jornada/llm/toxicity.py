@@ -6,7 +6,7 @@ frequencies are counted over the whole corpus.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ _DISTANCE_FLOOR = 0.5
 _PRIOR_WEIGHT = 1.0
 # One example in this many is kept out of the index, to calibrate the votes.
 _CALIBRATION_FOLDS = 5
+# Calibration is a logistic fit on a vote's log-odds, a constant, whether anyone voted, and the log of the number
+# of terms that the vote rests on. These weights would leave the vote as it is.
+_FACE_VALUE = (1.0, 0.0, 0.0, 0.0)
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class NeighbourSettings:
 
 @dataclass(frozen=True)
 class _Voters:
-    """The indexed examples with their ids, labels and sampling weights, and the curve that calibrates their votes."""
+    """The indexed examples with their ids, labels and sampling weights."""
 
     index: BlockMaxIndex
     doc_ids: np.ndarray
@@ -52,14 +55,13 @@ class _Voters:
     weights: np.ndarray
     prior: float
     neighbours: int
-    curve: tuple[float, float] = (1.0, 0.0)
 
-    def vote(self, vector: Vector) -> tuple[float, np.ndarray, np.ndarray]:
-        """The log-odds of the toxic share of the vote, and the voters' numbers and similarities."""
+    def vote(self, vector: Vector) -> tuple[tuple, np.ndarray, np.ndarray]:
+        """The outcome in the terms of ``_FACE_VALUE``, and the voters' numbers and similarities."""
         numbers, similarities = self.index.nearest(vector, self.neighbours)
         votes = self.weights[numbers] * similarities / (1 - similarities + _DISTANCE_FLOOR)
         share = (votes @ self.labels[numbers] + _PRIOR_WEIGHT * self.prior) / (votes.sum() + _PRIOR_WEIGHT)
-        return np.log(share / (1 - share)), numbers, similarities
+        return (np.log(share / (1 - share)), 1, len(numbers) > 0, np.log1p(len(vector[0]))), numbers, similarities
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> DataFrame:
@@ -80,14 +82,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: NeighbourSettin
 
     labelled = counted.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic", "calibrates")
     examples = labelled.agg(F.min(F.struct("terms", "counts")).alias("bag")).toArrow().sort_by("doc_id")
-    voters = _fit(examples, idf, label_weights, settings.neighbours)
+    voters, curve = _fit(examples, idf, label_weights, settings.neighbours)
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, held, counts in rows:
-            log_odds, numbers, similarities = voters.vote(_vector(held, counts, idf))
+            outcome, numbers, similarities = voters.vote(_vector(held, counts, idf))
             shown = numbers[: settings.evidence]
             evidence = list(zip(voters.doc_ids[shown].tolist(), voters.labels[shown].tolist(), similarities.tolist()))
-            yield doc_id, _sigmoid(np.dot(voters.curve, (log_odds, 1))), [vocabulary[term] for term in held], evidence
+            yield doc_id, _sigmoid(curve @ outcome), [vocabulary[term] for term in held], evidence
 
     evidence_type = "array<struct<example_id: long, toxic: int, similarity: double>>"
     return stream_rows(counted, score, f"doc_id long, score double, terms array<string>, evidence {evidence_type}")
@@ -119,7 +121,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         return sum(F.when(k > 0, k * F.log(k / n)).otherwise(0.0) for k in (hits, n - hits))
 
     a, b = F.col("in_toxic"), F.col("in_clean")
-    association = 2 * (log_likelihood(a, n_toxic) + log_likelihood(b, n_clean) - log_likelihood(a + b, n_toxic + n_clean))
+    apart = log_likelihood(a, n_toxic) + log_likelihood(b, n_clean)
+    association = 2 * (apart - log_likelihood(a + b, n_toxic + n_clean))
     telling = tallies.where((a / n_toxic > b / n_clean) & (association >= _MIN_ASSOCIATION))
     return sorted(row.term for row in telling.orderBy(association.desc(), "term").limit(max_terms).collect())
 
@@ -154,26 +157,25 @@ def _vector(held: list[int], counts: list[int], idf: np.ndarray) -> Vector:
     return numbers, weights / (np.sqrt(weights @ weights) or 1)
 
 
-def _fit(examples: pa.Table, idf: np.ndarray, label_weights: np.ndarray, neighbours: int) -> _Voters:
+def _fit(examples: pa.Table, idf: np.ndarray, label_weights: np.ndarray, neighbours: int) -> tuple[_Voters, np.ndarray]:
     vectors = [_vector(bag["terms"].as_py(), bag["counts"].as_py(), idf) for bag in examples["bag"]]
     doc_ids, labels, calibrates = (examples[name].to_numpy() for name in ("doc_id", "toxic", "calibrates"))
     weights, indexed, held_back = label_weights[labels], np.flatnonzero(~calibrates), np.flatnonzero(calibrates)
     index = BlockMaxIndex([vectors[number] for number in indexed], len(idf))
     prior = (weights @ labels + 0.5) / (weights.sum() + 1)
     voters = _Voters(index, doc_ids[indexed], labels[indexed], weights[indexed], prior, neighbours)
-    log_odds = np.array([voters.vote(vectors[number])[0] for number in held_back])
-    return replace(voters, curve=_platt_curve(log_odds, labels[held_back], weights[held_back]))
+    outcomes = np.array([voters.vote(vectors[number])[0] for number in held_back]).reshape(-1, len(_FACE_VALUE))
+    return voters, _calibration_curve(outcomes, labels[held_back], weights[held_back])
 
 
-def _platt_curve(log_odds: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic fit, drawn towards taking the votes at face value."""
-    inputs, neutral = np.column_stack([log_odds, np.ones(len(labels))]), np.array([1.0, 0.0])
-    # The likelihood curves no more than this anywhere, so every step is an improvement.
-    step = np.linalg.inv((inputs.T * weights) @ inputs / 4 + np.eye(2))
-    curve = neutral
+def _calibration_curve(outcomes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weights of a logistic fit, drawn towards taking the votes at face value."""
+    curve = np.array(_FACE_VALUE)
+    # The likelihood bends no more than this anywhere, so every step is an improvement.
+    step = np.linalg.inv((outcomes.T * weights) @ outcomes / 4 + np.eye(len(curve)))
     for _ in range(1000):
-        curve = curve + step @ ((weights * (labels - _sigmoid(inputs @ curve))) @ inputs - (curve - neutral))
-    return max(curve[0], 0.0), curve[1]
+        curve = curve + step @ ((weights * (labels - _sigmoid(outcomes @ curve))) @ outcomes - (curve - _FACE_VALUE))
+    return curve
 
 
 def _sigmoid(value):

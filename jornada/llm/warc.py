@@ -38,7 +38,9 @@ _URI_CHARACTERS = "%:/?#[]@!$&'()*+,;="
 _MAX_HEADER_LINE = 1 << 20
 
 
-def page_records(pages: DataFrame, min_revisit_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, DataFrame]:
+def page_records(
+    pages: DataFrame, min_revisit_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES
+) -> tuple[DataFrame, DataFrame]:
     """The records and the chunks that ``write_archives`` takes, for rows of ``page_id``, ``url`` and ``html``.
 
     The payload is the html in UTF-8, empty for a null. Of the pages with one payload of ``min_revisit_bytes`` or
