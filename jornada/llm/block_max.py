@@ -26,11 +26,12 @@ class BlockMaxIndex:
     def __init__(self, vectors: Sequence[Vector], n_terms: int, block_size: int = 32):
         terms = np.concatenate([np.zeros(0, int), *(terms for terms, _ in vectors)])
         order = np.argsort(terms, kind="stable")
-        self._numbers = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])[order]
+        numbers = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])[order]
+        blocks, self._places = np.divmod(numbers, block_size)
         self._weights = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])[order]
-        self._n_blocks = len(vectors) // block_size + 1
+        self._block_size, self._n_blocks = block_size, len(vectors) // block_size + 1
 
-        cell_of_posting = terms[order] * self._n_blocks + self._numbers // block_size
+        cell_of_posting = terms[order] * self._n_blocks + blocks
         cells, self._cell_starts, self._cell_sizes = np.unique(cell_of_posting, return_index=True, return_counts=True)
         self._cell_blocks = cells % self._n_blocks
         self._cell_maxima = np.maximum.reduceat(self._weights, self._cell_starts)
@@ -45,19 +46,23 @@ class BlockMaxIndex:
         bounds = np.bincount(blocks, cell_weights * self._cell_maxima[cells], self._n_blocks).round(_DECIMALS)
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
 
-        numbers, scores, wave = np.zeros(0, int), np.zeros(0), _FIRST_WAVE
-        while len(waiting):
-            in_wave = np.zeros(self._n_blocks, bool)
-            in_wave[waiting[:wave]] = True
-            read = in_wave[blocks]
+        numbers, scores, needed, wave = np.zeros(0, int), np.zeros(0), 10.0**-_DECIMALS, _FIRST_WAVE
+        while len(waiting := waiting[bounds[waiting] >= needed]):
+            opened, waiting, wave = waiting[:wave], waiting[wave:], wave * 8
+            # Each opened block gets a run of slots, in which the products of its vectors add up.
+            first_slot = np.full(self._n_blocks, -1)
+            first_slot[opened] = np.arange(len(opened)) * self._block_size
+            read = first_slot[blocks] >= 0
             sizes = self._cell_sizes[cells[read]]
             postings = positions(self._cell_starts[cells[read]], sizes)
-            found, slots = np.unique(self._numbers[postings], return_inverse=True)
-            products = np.bincount(slots, self._weights[postings] * np.repeat(cell_weights[read], sizes))
+            slots = np.repeat(first_slot[blocks[read]], sizes) + self._places[postings]
+            sums = np.bincount(slots, self._weights[postings] * np.repeat(cell_weights[read], sizes)).round(_DECIMALS)
 
-            numbers, scores = np.append(numbers, found), np.append(scores, products.round(_DECIMALS))
+            found = np.flatnonzero(sums >= needed)
+            run, place = np.divmod(found, self._block_size)
+            numbers = np.append(numbers, opened[run] * self._block_size + place)
+            scores = np.append(scores, sums[found])
             best = np.lexsort((numbers, -scores))[:k]
-            numbers, scores, waiting, wave = numbers[best], scores[best], waiting[wave:], wave * 8
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
+            numbers, scores = numbers[best], scores[best]
+            needed = scores[-1] if len(best) == k else needed
         return numbers, scores

@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jornada.llm.block_max import BlockMaxIndex, Vector
-from jornada.llm.expressions import or_empty, terms
+from jornada.llm.expressions import once, or_empty, terms, word_windows
 from jornada.operators.batches import slices, stream_rows
 from jornada.session import materialize
 
 # The likelihood-ratio statistic that a term must reach; by chance, one in 100,000 does.
 _MIN_ASSOCIATION = 19.5
+# It must also be this many times as frequent in toxic examples: among very many, common words differ significantly.
+_MIN_LIFT = 3
 # A vote weighs similarity / (cosine distance + this), and the votes start from the prior at this much weight.
 _DISTANCE_FLOOR = 0.5
 _PRIOR_WEIGHT = 1.0
@@ -107,14 +109,17 @@ def _choose_examples(labels: DataFrame, max_per_label: int) -> tuple[DataFrame,
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that toxic examples hold significantly more often than clean ones, by Dunning's G statistic."""
+    """The terms that toxic examples hold far more often than clean ones, ranked by Dunning's G statistic."""
     toxic_rows, clean_rows = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
-    # Copies would make every rare word of their text look telling.
-    texts = materialize(examples.select("toxic", "text").distinct())
+    # Copies would make every word of their text look telling. Most near copies share their least shingle.
+    least_shingle = F.array_min(F.transform(word_windows(F.col("words"), 3), lambda shingle: F.xxhash64(shingle)))
+    worded = examples.select("toxic", once(terms(F.col("text"))).alias("words"))
+    families = worded.groupBy("toxic", F.coalesce(least_shingle, F.xxhash64("words")).alias("family"))
+    texts = materialize(families.agg(F.min(F.concat_ws(" ", F.array_distinct("words"))).alias("held")))
     n_toxic, n_clean = texts.agg(toxic_rows, clean_rows).first()
     if not n_toxic or not n_clean:
         return []
-    held = texts.select("toxic", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
+    held = texts.select("toxic", F.explode(F.split("held", " ")).alias("term"))
     tallies = held.groupBy("term").agg(toxic_rows.alias("in_toxic"), clean_rows.alias("in_clean"))
 
     def log_likelihood(hits: Column, n: int) -> Column:
@@ -123,7 +128,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     a, b = F.col("in_toxic"), F.col("in_clean")
     apart = log_likelihood(a, n_toxic) + log_likelihood(b, n_clean)
     association = 2 * (apart - log_likelihood(a + b, n_toxic + n_clean))
-    telling = tallies.where((a / n_toxic > b / n_clean) & (association >= _MIN_ASSOCIATION))
+    telling = tallies.where((a / n_toxic >= _MIN_LIFT * b / n_clean) & (association >= _MIN_ASSOCIATION))
     return sorted(row.term for row in telling.orderBy(association.desc(), "term").limit(max_terms).collect())
 
 
