@@ -28,7 +28,7 @@ class LeakSearch:
     """How near a window must come to be a candidate, and how similar a passage must be to count.
 
     ``radius`` is a Hamming distance between 64-bit fingerprints. An index of more than ``max_index_rows`` rows
-    is cut into blocks of about that size, each of which is broadcast to a scan of its own.
+    is cut by item into blocks of about that size, each of which is broadcast to a scan of its own.
     """
 
     radius: int = 7
@@ -83,11 +83,17 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     index, rows_per_window = _index(items, widths, search.radius)
     n_blocks = max(math.ceil(sum(row.n_windows for row in by_width) * rows_per_window / search.max_index_rows), 1)
     windows = _document_windows(docs, widths)
-    blocks = (index.where(F.pmod(F.xxhash64("item_key", "offset"), F.lit(n_blocks)) == n) for n in range(n_blocks))
-    candidates = reduce(DataFrame.union, (_candidates(windows, block, search.radius) for block in blocks)).distinct()
+    shingles = materialize(_weighted_shingles(items, sum(row.n_items for row in by_width), search.shingle_words))
 
-    shingles = _weighted_shingles(items, sum(row.n_items for row in by_width), search.shingle_words)
-    found = F.filter("shingles", lambda shingle: F.contains("passage", shingle["shingle"]))
+    def candidates_of(block: int) -> DataFrame:
+        """Passages without any of their item's shingles are let go in the scan, before they cost a shuffle."""
+        in_block = F.pmod("item_key", F.lit(n_blocks)) == block
+        near = _passages_in_reach(windows, index.where(in_block), search.radius)
+        compared = near.join(F.broadcast(shingles.where(in_block).drop("item_id")), "item_key")
+        return compared.where(F.exists("shingles", _in_passage)).drop("shingles")
+
+    candidates = reduce(DataFrame.union, map(candidates_of, range(n_blocks))).distinct()
+    found = F.filter("shingles", _in_passage)
     similarity = F.round(total(found["weight"], "double") / total(F.col("shingles.weight"), "double"), 9)
     best = F.max(F.struct(similarity.alias("similarity"), (-F.col("start_word")).alias("order"), "start_word"))
     return (
@@ -132,7 +138,7 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
     return with_fingerprint(windows, widths).withColumn("key", F.explode(keys))
 
 
-def _candidates(windows: DataFrame, index_block: DataFrame, radius: int) -> DataFrame:
+def _passages_in_reach(windows: DataFrame, index_block: DataFrame, radius: int) -> DataFrame:
     """The passages that line up with an item where a window is in reach, with room for inserted words."""
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius
     start = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
@@ -155,6 +161,10 @@ def _weighted_shingles(items: DataFrame, n_items: int, size: int) -> DataFrame:
     return counted.groupBy("item_key", "item_id").agg(F.sort_array(F.collect_list(weighted)).alias("shingles"))
 
 
+def _in_passage(shingle: Column) -> Column:
+    return F.contains("passage", shingle["shingle"])
+
+
 def _spaced(words: Column) -> Column:
     """Words with a space on either side, so that a substring match is a match of whole words."""
     return F.concat_ws(" ", F.lit(""), words, F.lit(""))
