@@ -1,13 +1,11 @@
-"""Cutting a page into leaf blocks of text, and describing each by its ancestors and its text."""
+"""Cutting a page into leaf blocks of text, each with what it inherits from its ancestors."""
 
 import re
 from collections import Counter
 from dataclasses import dataclass, replace
-from html.parser import HTMLParser
+from html import unescape
 
 LABEL_ATTRIBUTE = "data-label"
-# A block follows one in the same container, in a container next to its own, or elsewhere.
-N_EDGE_KINDS = 3
 
 # Elements that flow within a block, that have no content, and whose content is never page text.
 _INLINE = frozenset(
@@ -30,11 +28,11 @@ _PROSE = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5
 # Page areas, each with the tag names, roles and words of class names that announce it.
 _AREAS = {
     "content": "article body content entry main post prose story text",
-    "header": "banner head header logo masthead top topbar",
+    "header": "head header logo masthead top topbar",
     "menu": "breadcrumb breadcrumbs crumbs links menu menubar nav navbar navigation pager pagination toolbar",
     "footer": "bottom colophon contentinfo copyright foot footer imprint legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
-    "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
+    "notice": "alert alertdialog banner consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
     "advert": "ad ads adsbygoogle adv advert advertisement advertising promo promotion sponsor sponsored",
     "form": "form login newsletter search signup subscribe subscription",
     "comments": "comment commentlist comments discussion disqus feedback replies reply respond responses",
@@ -45,17 +43,28 @@ _WEAK_AREAS = frozenset({"content", "header"})
 # How many ancestors, and how many of their tags, an element remembers as features.
 _MAX_ANCESTORS, _MAX_TAGS = 8, 32
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# The words that are also looked for inside run-together names, such as "topnav".
+_COMPOUND_PART = re.compile(r"advert|banner|comment(?!ary)|cookie|footer|header|menu|sidebar|\bnav|nav\b")
 # Class names such as "has-sidebar" describe an element's surroundings and not the element.
 _MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# A comment, a tag or a declaration. One left open runs to the end, as in a browser, which keeps the search linear;
+# the standard library's parser takes quadratic time on such pages.
+_MARKUP = re.compile(
+    r"""(?s)<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|<[!?/][^>]*+>?"""
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"(?i)</{tag}\b|\Z") for tag in ("script", "style", "textarea", "title")}
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 @dataclass(slots=True, eq=False)
-class _Element:
+class Element:
     """An open element, with all that it inherits from its ancestors, so that depth costs nothing later.
 
-    Elements are known by their number in the page: ``containers`` are the nearest that lay the page out, and
-    ``named_by`` the outermost that name an area other than the content.
+    Elements are known by their number in the page: ``containers`` are the nearest that lay the page out,
+    ``named_by`` the outermost that name an area other than the content, and ``article`` the outermost article.
     """
 
     tag: str = ""
@@ -65,6 +74,7 @@ class _Element:
     nearest_area: str = "none"
     containers: tuple = (0,)
     named_by: tuple = ()
+    article: int = 0
     unseen: bool = False
     is_main: bool = False
 
@@ -73,7 +83,12 @@ class _Element:
 class Block:
     text: str
     link_share: float
-    element: _Element
+    element: Element
+
+    @property
+    def is_furniture(self) -> bool:
+        """Whether an ancestor names an area other than the content. A header inside the content belongs to it."""
+        return bool(self.element.areas - _WEAK_AREAS) or self.element.areas == {"header"}
 
 
 def leaf_blocks(html: str) -> tuple[list[Block], str]:
@@ -84,61 +99,16 @@ def leaf_blocks(html: str) -> tuple[list[Block], str]:
     return parser.blocks, " ".join("".join(parser.title).split())
 
 
-def describe_blocks(blocks: list[Block], title: str) -> tuple[list[list[str]], list[int]]:
-    """The features of each block, and the kind of edge from the block before it."""
-    plain = [block for block in blocks if not _is_furniture(block)]
-    landmark = next((tag for tag in ("article", "main") if any(tag in block.element.tags for block in plain)), None)
-    named_content = any("content" in block.element.areas for block in plain)
-    headline = next((block for block in plain if block.element.block_tag == "h1"), None)
-    densest = _densest_container(plain, headline)
-
-    features, edges, previous, place = [], [], (), "before" if headline else "none"
-    for block in blocks:
-        element, text = block.element, block.text
-        place = "at" if block is headline else "after" if place == "at" else place
-        if landmark:
-            standing = "in landmark" if landmark in element.tags else "outside"
-        else:
-            standing = "unmarked" if not named_content else "named" if "content" in element.areas else "outside"
-        links = round(block.link_share * 3)
-        shape = [
-            f"words={min((text.count(' ') + 1).bit_length(), 7)}",
-            f"sentence={text[-1] in '.!?。'}",
-            f"densest={min(element.containers.index(densest), 2) if densest in element.containers else None}",
-            f"with headline={bool(headline) and headline.element.containers[0] in element.containers}",
-            f"headline={place}",
-            f"copyright={'©' in text}",
-        ]
-        features.append(
-            [
-                *(f"under={tag}" for tag in sorted(element.tags)),
-                *(f"area={area}" for area in sorted(element.areas)),
-                *(f"{standing}, {feature}" for feature in shape),
-                f"tag={element.block_tag}",
-                f"nearest area={element.nearest_area}",
-                f"furniture={_is_furniture(block)}",
-                f"{standing}, furniture={_is_furniture(block)}",
-                f"links={links}",
-                f"tag={element.block_tag}, links={links}",
-                f"in title={len(text) > len(title) / 2 and text in title}",
-            ]
-        )
-        near = element.containers[:2]
-        edges.append(0 if near[:1] == previous[:1] else 1 if set(near) & set(previous) else 2)
-        previous = near
-    return features, edges
-
-
-def _is_furniture(block: Block) -> bool:
-    """Whether an ancestor names an area other than the content. A header inside the content belongs to it."""
-    areas = block.element.areas
-    return bool(areas - _WEAK_AREAS) or areas == {"header"}
+def _named_areas(names: str) -> set[str]:
+    names = _MODIFIER.sub("", names)
+    words = [*map(str.lower, _NAME_WORD.findall(names)), *_COMPOUND_PART.findall(names.lower())]
+    return {_AREA_OF[word] for word in words if word in _AREA_OF}
 
 
 def _misnamed_wrappers(blocks: list[Block]) -> frozenset:
     """On a page that seems to have no content: elements such as a page-wide form, which hold it and most text."""
     content = [block for block in blocks if "content" in block.element.areas or block.element.block_tag == "h1"]
-    if not all(map(_is_furniture, content)):
+    if not all(block.is_furniture for block in content):
         return frozenset()
     held, half = Counter(), sum(len(block.text) for block in blocks) / 2
     for block in blocks:
@@ -147,43 +117,42 @@ def _misnamed_wrappers(blocks: list[Block]) -> frozenset:
     return frozenset(number for numbers in around for number in numbers if held[number] > half)
 
 
-def _densest_container(blocks: list[Block], headline: Block | None) -> int | None:
-    """The container that holds most unlinked text, directly or one level down; nearness to the headline counts."""
-    prose = Counter()
-    for block in blocks:
-        for level, container in enumerate(block.element.containers[:2]):
-            prose[container] += len(block.text) * (1 - block.link_share) / (1 + 1.5 * level)
-    if headline:
-        prose[headline.element.containers[0]] *= 2
-    return max(prose, key=prose.get, default=None)
-
-
-class _BlockParser(HTMLParser):
+class _BlockParser:
     """Follows the open elements as a browser roughly would: end tags may be missing, stray or out of order."""
 
     def __init__(self, html: str, unnamed: frozenset = frozenset()):
-        super().__init__()
         self.blocks, self.title, self._unnamed = [], [], unnamed
-        self._stack, self._open, self._n_elements = [_Element()], Counter(), 0
+        self._stack, self._open, self._n_elements = [Element()], Counter(), 0
         self._pieces, self._link_chars, self._owner = [], 0, None
-        self.feed(html)
-        self.close()
+
+        text_from = search_from = 0
+        while markup := _MARKUP.search(html, search_from):
+            self._text(html[text_from : markup.start()])
+            text_from = search_from = markup.end()
+            is_end, tag, attributes = markup[1], (markup[2] or "").lower(), markup[3]
+            if tag and not is_end:
+                self._start(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
+            if is_end or (tag and tag != "a" and attributes.endswith("/")):
+                self._end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                search_from = _RAW_TEXT_ENDS[tag].search(html, text_from).start()
+        self._text(html[text_from:])
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
             self._pieces.append(" ")
         elif tag not in _INLINE and tag not in _UNSEEN:
             self._end_block()
             if self._stack[-1].block_tag == "p":
-                self.handle_endtag("p")
+                self._end("p")
             while self._stack[-1].block_tag in _IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(self._stack[-1].block_tag)
+                self._end(self._stack[-1].block_tag)
         if tag not in _VOID and tag not in ("html", "head", "body"):
-            self._stack.append(self._child(self._stack[-1], tag, dict(attrs)))
+            self._stack.append(self._child(self._stack[-1], tag, attributes))
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag not in _INLINE and tag not in _UNSEEN and tag != "br":
             self._end_block()
         while self._open[tag]:
@@ -192,25 +161,21 @@ class _BlockParser(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        element = self._stack[-1]
+    def _text(self, written: str) -> None:
+        element, data = self._stack[-1], unescape(_OVERLONG_REFERENCE.sub("\ufffd", written))
         if element.tag == "title" and not self._open["svg"]:
             self.title.append(data)
         elif not element.unseen:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) * bool(self._open["a"])
-            self._owner = self._owner or (None if data.isspace() else element)
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, whereas the standard parser may fail on it."""
-        return self.parse_bogus_comment(start, report)
+            self._owner = self._owner or (element if data.strip() else None)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, min(self._link_chars / len(text), 1.0), self._owner))
         self._pieces, self._link_chars, self._owner = [], 0, None
 
-    def _child(self, parent: _Element, tag: str, attributes: dict) -> _Element:
+    def _child(self, parent: Element, tag: str, attributes: dict) -> Element:
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         unseen = parent.unseen or tag in _UNSEEN or hidden
         is_main = attributes[LABEL_ATTRIBUTE] == "main" if LABEL_ATTRIBUTE in attributes else parent.is_main
@@ -219,12 +184,11 @@ class _BlockParser(HTMLParser):
 
         number = self._n_elements = self._n_elements + 1
         names = " ".join(filter(None, [tag, *map(attributes.get, ("class", "id", "role", "itemprop"))]))
-        words = map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))
-        named = {_AREA_OF[word] for word in words if word in _AREA_OF}
+        named = _named_areas(names)
         # In a name such as "comment-body" or "main-menu", the other word is the one that counts.
         decisive = set() if number in self._unnamed else named - _WEAK_AREAS
         own = decisive or named & _WEAK_AREAS
-        return _Element(
+        return Element(
             tag=tag,
             block_tag=tag,
             tags=parent.tags | {tag} if len(parent.tags) < _MAX_TAGS else parent.tags,
@@ -232,6 +196,7 @@ class _BlockParser(HTMLParser):
             nearest_area=min(own, default=parent.nearest_area),
             containers=parent.containers if tag in _PROSE else (number, *parent.containers)[:_MAX_ANCESTORS],
             named_by=(*parent.named_by, number)[:_MAX_ANCESTORS] if decisive else parent.named_by,
+            article=parent.article or number * (tag == "article"),
             unseen=unseen,
             is_main=is_main,
         )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from jornada.llm.crf import Chain, ChainModel, fit_chains
 from jornada.llm.expressions import or_empty
-from jornada.llm.html_blocks import N_EDGE_KINDS, describe_blocks, leaf_blocks
+from jornada.llm.html_blocks import leaf_blocks
+from jornada.llm.html_features import N_EDGE_KINDS, describe_blocks
 from jornada.operators.batches import stream_rows
 
 

@@ -25,11 +25,11 @@ _MARKUP = {
     "footer": (["footer"], ["footer", "site-footer", "legal", "bottom"]),
     "article": (["article", "article", "main"], ["content", "post", "entry-content", "story", "article-body", "main"]),
 }
-_PROSE_WEIGHTS = {"p": 20, "h2": 2, "h3": 1, "ul": 2, "blockquote": 1, "pre": 1, "table": 1, "div": 2}
+_PROSE_WEIGHTS = {"p": 20, "h2": 2, "h3": 1, "ul": 2, "blockquote": 1, "pre": 1, "table": 1, "div": 2, "figure": 1}
 _SYLLABLES = "al an be co da el fi go in ka lo ma ne or pu ra si te un vo".split()
 
 
-def starter_pages(spark: SparkSession, n_pages: int = 800) -> DataFrame:
+def starter_pages(spark: SparkSession, n_pages: int = 1200) -> DataFrame:
     """Rows of labelled ``html``, as ``train_extractor`` takes them. The same call gives the same pages."""
 
     def compose(seeds: Iterator[tuple]) -> Iterator[tuple]:
@@ -43,13 +43,16 @@ class _Page:
 
     def __init__(self, seed: int):
         self.draw = random.Random(seed)
-        self.style = self.draw.choices(["semantic", "named", "opaque", "table"], [4, 4, 2, 1])[0]
+        self.style = self.draw.choices(["semantic", "named", "opaque", "table"], [3, 3, 3, 2])[0]
         self.tells_parts = self.style in ("semantic", "named")
+        self.paragraph = "div" if self.chance(0.2) else "p"
 
     def html(self) -> str:
         title = self.words(1, 12)
         above = self.some(0.55, "notice", "header", "menu", "advert") + self.some(0.15, "sidebar", "form")
         middle = self.article(title) + self.some(0.4, "social", "comments", "sidebar", "advert", "form")
+        if self.style == "semantic" and self.chance(0.2):
+            middle += self.repeat(1, 3, lambda: f"<article><h3>{self.link()}</h3><p>{self.sentences(40)}</article>")
         below = self.some(0.85, "footer") + self.some(0.2, "notice")
         if self.style == "table":
             body = f"<table><tr>{above}<tr>{self.some(0.5, 'menu')}{middle}<tr>{below}</table>"
@@ -63,18 +66,21 @@ class _Page:
 
     def article(self, title: str) -> str:
         parts = [self.prose() for _ in range(self.draw.choice([1, 1, 2, 3, 5, 8, 14]))]
-        if self.chance(0.2):
+        if self.chance(0.15):
             parts = [self.element("section" if self.style == "semantic" else "div", part) for part in parts]
         if self.tells_parts:
             for part in ("advert", "sidebar", "form", "social", "notice"):
-                parts.insert(self.draw.randint(0, len(parts)), self.some(0.12, part))
-        body, heading = "".join(parts), f'<h1 {LABEL_ATTRIBUTE}="main">{title}</h1>' * self.chance(0.85)
+                parts.insert(self.draw.randint(0, len(parts)), self.some(0.12, part, told=1))
+        body, heading = "".join(parts), f'<h1 {LABEL_ATTRIBUTE}="main">{title}</h1>' * self.chance(0.8)
         if self.chance(0.25):
             body = self.element("div", body)
         if self.tells_parts:
-            body += self.some(0.12, "footer", "comments", "menu")
+            body += self.some(0.12, "footer", "comments", "menu", told=1)
         if self.style == "semantic" and self.chance(0.25):
             heading = self.element("header", heading)
+        if self.style != "table" and self.chance(0.1):
+            # A span is no container, so this article lies loose in the page.
+            return self.element(f'span {LABEL_ATTRIBUTE}="main"', heading + body)
         if self.style in ("named", "opaque") and self.chance(0.15):
             return heading + self.marked("article", body, "main")
         return self.marked("article", heading + body, "main")
@@ -87,8 +93,14 @@ class _Page:
             return self.element(self.draw.choice(["ul", "ol"]), self.repeat(2, 5, lambda: f"<li>{self.words(1, 15)}"))
         if kind == "table":
             return self.element(kind, self.repeat(1, 3, lambda: f"<tr><td>{self.words(1, 4)}<td>{self.words(1, 9)}"))
+        if kind == "figure":
+            caption = self.sentences(15) + " &copy;" * self.chance(0.3)
+            return self.element(kind, "<img>" + self.element("figcaption", caption))
+        if self.chance(0.05):
+            return self.element("p", self.link())
         link = f" {self.link()} {self.sentences()}" * self.chance(0.2)
-        return self.element(kind, (self.words(1, 6) + "." if self.chance(0.15) else self.sentences()) + link)
+        text = self.words(1, 6) + "." if self.chance(0.15) else self.sentences()
+        return self.element(self.paragraph if kind == "p" else kind, text + link)
 
     def furniture(self, part: str) -> str:
         links = self.draw.choice(["<li>{}</li>", "{} | ", "{} ", "<p>{}</p>"]).format
@@ -103,21 +115,26 @@ class _Page:
             "header": [self.link(), self.words(1, 4) + listed, f"<h1>{self.words(1, 3)}</h1>{said}", said],
             "notice": [said, f"{said} {self.link()}"],
             "advert": [said, said, self.link()],
-            "sidebar": [heading + listed, heading + said, heading + said + listed],
+            "sidebar": [said, heading + listed, heading + said, heading + said + listed],
             "form": [f"<form>{heading}{said}<label>{self.words(1, 3)}</label><input></form>"],
             "footer": [f"&copy; {self.sentences(20)}", said, listed + said],
         }
         return self.draw.choice(choices.get(part, [listed]))
 
-    def marked(self, part: str, inner: str, label: str) -> str:
+    def marked(self, part: str, inner: str, label: str, told: bool = True) -> str:
         tag, name = (self.draw.choice(options) for options in _MARKUP[part])
-        tag = {"semantic": tag, "table": "td"}.get(self.style, "div")
-        name = name if self.tells_parts else f"x{self.draw.randrange(99)}"
+        if not (told and self.tells_parts):
+            tag, name = "td" if self.style == "table" else "div", f"x{self.draw.randrange(99)}"
+        elif self.style == "named":
+            tag = "div"
         named = f' class="{name}"' * (tag in ("div", "section") or self.chance(0.3))
         return self.element(f'{tag}{named} {LABEL_ATTRIBUTE}="{label}"', inner)
 
-    def some(self, probability: float, *parts: str) -> str:
-        return "".join(self.marked(part, self.furniture(part), "other") for part in parts if self.chance(probability))
+    def some(self, probability: float, *parts: str, told: float = 0.7) -> str:
+        """Some of the parts. Even a page that names its parts does so only for a share ``told`` of them."""
+        chosen = [part for part in parts if self.chance(probability)]
+        self.draw.shuffle(chosen)
+        return "".join(self.marked(part, self.furniture(part), "other", self.chance(told)) for part in chosen)
 
     def repeat(self, least: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self.draw.randint(least, most)))

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from jornada.llm.crf import ChainModel, edge_marginals
-from jornada.llm.html_blocks import describe_blocks, leaf_blocks
+from jornada.llm.html_blocks import leaf_blocks
 from jornada.llm.html_extraction import extract_main_text, train_extractor
+from jornada.llm.html_features import describe_blocks
 from jornada.llm.html_layouts import starter_pages
 from tests.llm.support import prose, table, with_clashing_columns
 from tests.support import tuples
@@ -37,6 +38,8 @@ LAYOUTS = {
         <aside>{NOISE}</aside></div><footer>{NOISE}</footer>""",
     "line breaks": f"""<div id="nav">{LINKS}</div><div id="text"><h2>{TITLE}</h2>{FIRST}<br><br>Short.<br>{SECOND}</div>
         <div id="foot">{NOISE}</div>""",
+    "teasers": f"""<div class="topnav">{NOISE}</div><main><article>{STORY}</article>
+        <article><h3><a href="/">Noise</a></h3><p>{NOISE}</p></article></main>""",
     "bare": STORY,
 }
 
@@ -58,7 +61,7 @@ def test_the_article_is_found_in_layouts_written_by_hand(spark, model, layout):
 
 def test_blocks_of_held_out_pages_are_labelled_right(spark, model):
     right = []
-    for (html,) in starter_pages(spark, 1100).subtract(starter_pages(spark)).collect():
+    for (html,) in starter_pages(spark, 1500).subtract(starter_pages(spark)).collect():
         blocks, title = leaf_blocks(html)
         labels = model.decode(*describe_blocks(blocks, title))
         right += [label == block.element.is_main for block, label in zip(blocks, labels)]
@@ -80,6 +83,20 @@ def test_odd_pages_have_a_defined_text(spark, model):
     assert extracted(spark, model, []) == []
 
 
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ("kept" + "<a " * 200_000, ["kept"]),
+        ("kept" + "<!--" * 200_000, ["kept"]),
+        (f"a&#{'9' * 5000};b", ["a\ufffdb"]),
+        ("""<P title='a > b'>1</P><SCRIPT>"<p>"</Script><svg/><p STYLE="display: none">no<p>2""", ["1", "2"]),
+    ],
+    ids=["open tags", "open comments", "overlong reference", "quotes and case"],
+)
+def test_hostile_markup_neither_fails_nor_stalls(html, texts):
+    assert [block.text for block in leaf_blocks(html)[0]] == texts
+
+
 def test_the_model_learns_whatever_the_labels_say(spark):
     page = '<article><p>{}</article><footer data-label="main">{}</footer>'
     labelled = [(page.format(prose(20, n), prose(5, n)),) for n in range(20)]
