@@ -13,12 +13,13 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jornada.llm.chat import events_from_turns, format_conversations
 from jornada.llm.chat_template import ChatTemplate
 from jornada.llm.decontamination import flag_contaminated
 from jornada.llm.html_extraction import extract_main_text, train_extractor
 from jornada.llm.html_layouts import starter_pages
 from jornada.llm.near_duplicates import Similarity, group_near_duplicates
-from jornada.llm.packing import pack
+from jornada.llm.packing import assemble_sequences, pack
 from jornada.llm.quality import judge_documents
 from jornada.llm.randomness import starter_samples, train_randomness_model
 from jornada.llm.secret_scan import PATTERNS, scan_secrets
@@ -45,6 +46,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed sequences themselves, padded and ready for a trainer."""
+    return assemble_sequences(pack_documents(read_corpus_table(spark, data_dir, "documents")), SEQUENCE_TOKENS)
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Tokenize and pack, and give each piece ``ids_crc32``, over its ids as little-endian 32-bit integers."""
 
@@ -57,6 +63,11 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return stream_rows(pack(tokenize(docs, encoder), SEQUENCE_TOKENS), checksum, f"{schema}, ids binary")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in the default template, with the spans that the loss covers."""
+    return format_conversations(events_from_turns(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def transcript_digests(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Read the rows of ``format_conversations`` back, and digest each conversation's turns and its loss text.
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from jornada.llm import jobs
+from jornada.llm.__main__ import main
+from jornada.llm.token_shards import read_token_shards
 from jornada.llm.tokenization import as_ids
 from tests.llm.support import PYTHON_STEPS, documents, plan_of, prose, run_definition, table
 from tests.support import assert_same_table, tuples
@@ -90,3 +92,18 @@ def test_the_pipeline_runs_on_no_documents(spark, tmp_path, vocabulary):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_keeps_results_and_files(spark, tmp_path, plain_ids):
+    documents(spark, [(1, "some text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    turns = table(spark, [(1, 0, "user", "made up")], "conv_id long, turn long, role string, text string")
+    turns.write.parquet(f"{tmp_path}/conversations.parquet")
+
+    def result(job: str, column: str) -> list[tuple]:
+        main([job, "--data", str(tmp_path), "--output", f"{tmp_path}/{job}"])
+        return tuples(spark.read.parquet(f"{tmp_path}/{job}/result"), column)
+
+    assert result("formatted_conversations", "formatted") == [("[INST]made up[/INST]",)]
+    assert result("packed_sequences", "input_ids") == [(plain_ids("some text", 2) + [0] * 4093,)]
+    assert result("token_round_trip", "n_tokens") == [(3,)]
+    assert read_token_shards(spark, f"{tmp_path}/token_round_trip/files").count() == 1
