@@ -276,3 +276,59 @@ def test_a_retried_page_lands_once(run):
         for n, (start, status, text) in enumerate(answers)
     ]
     assert tuples(run("api_pages_landing", api_pages=pages), *ENROLMENT_FIELDS) == [("x", "A", "1", "2")]
+
+
+def test_the_two_hold_out_rules_differ_on_a_short_series(run):
+    split = run("holdout_split", monthly_rates=rate_lines({1: [9.0] * 10}))
+    assert tuples(split.groupBy("conjunto_80", "conjunto_min6").agg({"posicion": "max"})) == [
+        ("test", "test", 10),
+        ("train", "test", 8),
+        ("train", "train", 4),
+    ]
+
+
+def test_comparison_groups_use_the_population_deviation(run):
+    outside = [{"territorio_id": 1, "anio": year, "tasa": rate} for year, rate in ((2015, 8.0), (2016, 12.0))]
+    lines = rate_lines({1: [6.0, 99.0, 7.0]}, year=2024, start=10)
+    assert tuples(run("source_comparison_groups", external_rates=outside * 2, monthly_rates=lines)) == [
+        (1, "externa", 2, 10.0, 2.0, 8.0, 12.0),
+        (1, "serie_2023_2024", 1, 6.0, 0.0, 6.0, 6.0),
+        (1, "serie_2025_2026", 1, 7.0, 0.0, 7.0, 7.0),
+    ]
+
+
+def test_each_city_gets_a_box(run):
+    assert tuples(run("informality_boxplot", sheet_cells=CELLS)) == [
+        (1, "Río A.M.", 3, 42.0, 44.0, 47.0, 40.0, 50.0, 0),
+        (1, "Sola", 1, 44.0, 44.0, 44.0, 44.0, 44.0, 0),
+    ]
+
+
+def test_broken_constraints_are_counted_before_and_after_loading(run):
+    tables = {
+        "departments": DEPARTMENTS + DEPARTMENTS[:1],
+        "cities": CITIES,
+        "sheet_cells": CELLS,
+        "stored_forecasts": [forecast(1, 0, 9), forecast(2, 0, 9, "b")],
+        "monthly_rates": rate_lines({1: [9.0] * 3}, year=2009, start=10),
+        "survey_persons": [person(1, dpto="5", mes=None), person(2, dpto="ka", mes=13), person(3, dpto=None)],
+        "enrolments": enrolments(("x" * 151, "y" * 100, "1", "1")),
+    }
+    assert tuples(run("warehouse_constraint_audit", **tables).drop("ok")) == [
+        ("ciudad_unica", 3, 0),
+        ("codigo_unico", 4, 1),
+        ("encuesta_departamento", 3, 1),
+        ("encuesta_mes_nulo", 3, 1),
+        ("encuesta_mes_rango", 3, 1),
+        ("nivel_largo", 1, 0),
+        ("ocupacion_largo", 1, 1),
+        ("prediccion_unica", 2, 1),
+        ("serie_periodo", 3, 2),
+    ]
+    assert tuples(run("warehouse_integrity_check").where("not ok")) == [("fact_informalidad->dim_ciudad", 9, 3, False)]
+
+
+def test_the_regression_carries_on_an_exact_trend_and_season(run):
+    rates = [10 * 1.01**index * (1.2 if index % 12 == 1 else 1) for index in range(30)]
+    forecasts = run("fourier_trend_forecast", monthly_rates=rate_lines({1: rates[:24]}))
+    assert tuples(forecasts, "fecha", "td_predicha") == [(month(n), approx(rates[n])) for n in range(24, 30)]
