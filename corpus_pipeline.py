@@ -50,10 +50,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read from there."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    folder = new_work_folder(spark)
-    for name, stage in STAGES:
-        with work_scope(spark):
-            docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read from there.
+
+    Only the last result is kept; the others are released once it is complete.
+    """
+    docs, result = read_corpus_table(spark, sf_dir, "documents"), new_work_folder(spark)
+    with work_scope(spark):
+        folders = [*(f"{new_work_folder(spark)}-{name}" for name, _ in STAGES[:-1]), result]
+        for (_, stage), folder in zip(STAGES, folders):
+            with work_scope(spark):
+                docs = materialize(stage(spark, docs, sf_dir), folder)
     return docs
