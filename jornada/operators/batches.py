@@ -1,15 +1,17 @@
 """Running Python over a partition in slices of bounded size, however long the partition or its rows."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 
 _ROW_OVERHEAD_BYTES = 400
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -20,6 +22,24 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
             yield from slices([batch.slice(0, half), batch.slice(half)], max_bytes)
         elif batch.num_rows:
             yield batch
+            # Arrow would keep the memory that the work on this slice has freed, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the actions in the block send long rows to Python a few megabytes at a time, unless the session sets a size.
+
+    A batch is held outside the executor's heap, several times over, and again by the Python worker.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, "7m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
 
 
 def stream_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:

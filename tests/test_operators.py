@@ -5,10 +5,12 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from jornada.operators import columns, quality, quantiles, ranking, summaries
+from jornada.operators.batches import SLICE_BYTES, slices, small_batches
 from jornada.operators.interpolation import repair_series
 from jornada.operators.joins import join_on, lookup
 from jornada.sources.schemas import DATE, DOUBLE, INT, schema
@@ -146,3 +148,15 @@ def test_audits_of_an_empty_table_count_zero(spark):
         quality.audit_checks(rows, {"rule": F.col("id") < 0}),
     ]
     assert [tuples(audit, "regla", "filas", "violaciones") for audit in audits] == [[("rule", 0, 0)]] * 3
+
+
+def test_long_rows_reach_python_in_bounded_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    rows = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) as text")
+    with small_batches(spark):
+        assert max(row.bytes for row in rows.mapInArrow(sizes, "bytes long").collect()) < 8 << 20
+    assert rows.mapInArrow(sizes, "bytes long").count() == 1
+    sliced = rows.mapInArrow(lambda batches: sizes(slices(batches)), "bytes long").collect()
+    assert max(row.bytes for row in sliced) <= SLICE_BYTES and sum(row.bytes for row in sliced) >= 30_000_000
