@@ -17,8 +17,8 @@ from jornada.sources.csv_files import STANDARD_CSV
 from jornada.sources.lake_tree import list_lake_tree
 from jornada.sources.schemas import INPUTS
 
-# Identifiers that only record the order of the lines, so a file without them can be numbered as it is read.
-_LINE_NUMBERS = ("fila_id", "prediccion_id", "enlace_id", "respuesta_id")
+# Identifiers that only tell the lines apart, so a file without them can be numbered as it is read.
+_LINE_NUMBERS = ("fila_id", "persona_id", "prediccion_id", "enlace_id", "respuesta_id")
 _SOLE_TERRITORY = 1
 # A generated identifier holds a hash of the file's name above these bits, and the line's number in them.
 _LINE_BITS = 26
