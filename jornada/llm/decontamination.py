@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jornada.llm.expressions import let, once, or_empty, terms, total, word_windows
-from jornada.llm.groups import with_group_totals, without_documents
+from jornada.llm.groups import filter_documents, with_group_totals
 from jornada.llm.simhash import block_keys, flip_masks, with_fingerprint
 from jornada.operators.joins import join_on
 from jornada.session import materialize
@@ -57,7 +57,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows of ``docs`` in which ``find_leaks`` finds nothing, with all their columns."""
-    return without_documents(docs, materialize(_leaks(docs, benchmark, search)), _row_key())
+    return filter_documents(docs, materialize(_leaks(docs, benchmark, search)), keep=False, row_key=_row_key())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:

@@ -32,14 +32,18 @@ def with_group_totals(
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of fixed-width rows: a small one is broadcast, a large one left to a shuffle."""
+    """Count a stored table of which a join needs only the keys: few are broadcast, many are shuffled."""
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame, row_key: Column) -> DataFrame:
-    """The rows of ``docs``, all columns untouched, that a stored table of ``doc_id`` and ``row_key`` doesn't name.
+def filter_documents(docs: DataFrame, listed: DataFrame, keep: bool, row_key: Column | None = None) -> DataFrame:
+    """Keep or drop the rows of ``docs`` whose ``doc_id`` a stored table lists, leaving all columns untouched.
 
-    The key is a hash of what was judged, so rows that lack an id or share one are still told apart.
+    With ``row_key``, a hash of what was judged, that must match the table's too. Rows that lack an id or share
+    one are then still told apart.
     """
-    keys = broadcast_if_few(unwanted.select(F.col("doc_id").alias("unwanted_id"), "row_key"))
-    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["unwanted_id"]) & (row_key == keys["row_key"]), "left_anti")
+    keys = broadcast_if_few(listed.withColumnRenamed("doc_id", "listed_id"))
+    same = docs["doc_id"].eqNullSafe(keys["listed_id"])
+    if row_key is not None:
+        same &= row_key == keys["row_key"]
+    return docs.join(keys, same, "left_semi" if keep else "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jornada.llm.components import connected_components, ordered_pairs, with_component
 from jornada.llm.expressions import or_empty
-from jornada.llm.groups import broadcast_if_few, with_group_totals, without_documents
+from jornada.llm.groups import broadcast_if_few, filter_documents, with_group_totals
 from jornada.llm.lsh_forest import Forest, forest_neighbours
 from jornada.llm.prefix_filter import hub_pairs, prefix_postings, unsettled_pairs
 from jornada.llm.shingles import sketch, with_shingles
@@ -45,11 +45,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row, with all its columns, of each document that ``group_near_duplicates`` keeps. Rows without an id stay."""
     groups = _groups(docs, similarity)
     kept, repeated = F.col("doc_id") == F.col("component"), F.col("n_rows") > 1
-    unwanted = groups.where(~kept | repeated).withColumn("row_key", F.lit(0))
-    single_rows = without_documents(docs, unwanted, F.lit(0))
+    single_rows = filter_documents(docs, groups.where(~kept | repeated), keep=False)
     if groups.where(kept & repeated).isEmpty():
         return single_rows
-    return single_rows.union(_rows_of(docs, groups.where(kept & repeated)).dropDuplicates(["doc_id"]))
+    repeated_rows = filter_documents(docs, groups.where(kept & repeated), keep=True, row_key=_row_key())
+    return single_rows.union(repeated_rows.dropDuplicates(["doc_id"]))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -65,7 +65,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         neighbours = materialize(forest_neighbours(signatures, similarity.forest))
 
         involved = neighbours.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
-        rows = _rows_of(docs, materialize(nodes.join(involved, "node").select("doc_id", "row_key")))
+        wanted = materialize(nodes.join(involved, "node").select("doc_id", "row_key"))
+        rows = filter_documents(docs, wanted, keep=True, row_key=_row_key())
         node_texts = rows.select(F.col("doc_id").cast("long").alias("node"), "text").distinct()
         sets = materialize(with_shingles(node_texts, similarity.shingle_words))
 
@@ -109,11 +110,5 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     return join_on(one_side, sets, ["node"]).where(similar).select("node", "partner")
 
 
-def _rows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a stored table names by ``doc_id`` and ``row_key``."""
-    keys = broadcast_if_few(wanted.select(F.col("doc_id").alias("wanted_id"), "row_key"))
-    return docs.join(keys, (docs["doc_id"] == keys["wanted_id"]) & (_row_key() == keys["row_key"]), "left_semi")
-
-
 def _row_key() -> Column:
     return F.xxhash64(or_empty("text"))

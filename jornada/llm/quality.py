@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jornada.llm.expressions import let, or_empty, total, word_windows
-from jornada.llm.groups import SALT, salted, without_documents
+from jornada.llm.groups import SALT, filter_documents, salted
 from jornada.operators.joins import join_on
 from jornada.session import materialize
 
@@ -51,7 +51,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host:
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns."""
-    return without_documents(docs, materialize(_judged(docs, rules, host).where(~F.col("kept"))), _row_key(host))
+    rejected = materialize(_judged(docs, rules, host).where(~F.col("kept")).select("doc_id", "row_key"))
+    return filter_documents(docs, rejected, keep=False, row_key=_row_key(host))
 
 
 def judge_hosts(counts: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
