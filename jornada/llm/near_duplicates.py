@@ -17,6 +17,7 @@ from jornada.llm.groups import broadcast_if_few, filter_documents, with_group_to
 from jornada.llm.lsh_forest import Forest, forest_neighbours
 from jornada.llm.prefix_filter import hub_pairs, prefix_postings, unsettled_pairs
 from jornada.llm.shingles import sketch, with_shingles
+from jornada.operators.batches import small_batches
 from jornada.operators.joins import join_on
 from jornada.session import materialize, new_work_folder, work_scope
 
@@ -54,7 +55,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     result = new_work_folder(docs.sparkSession)
-    with work_scope(docs.sparkSession):
+    with work_scope(docs.sparkSession), small_batches(docs.sparkSession):
         texts = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key"), or_empty("text").alias("text"))
         sketches = materialize(sketch(texts.dropna(), similarity.shingle_words, similarity.forest.n_hashes))
         members = materialize(_members(sketches))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jornada.llm.groups import SALT, salted
 from jornada.llm.packing_plan import Plan, plan_packing
 from jornada.llm.tokenization import as_ids
-from jornada.operators.batches import stream_rows
+from jornada.operators.batches import small_batches, stream_rows
 from jornada.session import materialize
 
 
@@ -33,7 +33,8 @@ def pack(tokens: DataFrame, window: int = 4096, max_classes: int = 256) -> DataF
     other columns are ignored, and no rows give no rows.
     """
     wanted = tokens.select("doc_id", "n_tokens", "ids").where(F.col("n_tokens") > 0)
-    stored = materialize(wanted.withColumn("row", F.monotonically_increasing_id()))
+    with small_batches(tokens.sparkSession):
+        stored = materialize(wanted.withColumn("row", F.monotonically_increasing_id()))
     starts = F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(window)))
     cuts = stored.select("row", "doc_id", "n_tokens", starts.alias("start"))
     pieces = cuts.withColumn("length", F.least(F.col("n_tokens") - F.col("start"), F.lit(window))).drop("n_tokens")

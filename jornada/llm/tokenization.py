@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +17,9 @@ from jornada.llm.ragged import offsets_of, positions
 from jornada.operators.batches import slices
 
 _SLICE_BYTES = 8 << 20
-_MAX_MEMO_BYTES = 64 << 20
+_MAX_MEMO_BYTES = 40 << 20
 _WORDS_PER_CALL = 500
+_WORDS_PER_RUN = 100_000
 _PROBE = "A  probe, isn't\nit?\t 12 é\r\n"
 
 
@@ -42,8 +44,10 @@ class DocumentEncoder:
         if "memo" not in state:
             state["memo"] = _WordMemo(Tokenizer.from_str(state["definition"]))
         for batch in slices(batches, _SLICE_BYTES):
-            counts, ids = state["memo"].encode(batch["text"])
-            yield batch["doc_id"], counts + 1, np.insert(ids, counts.cumsum(), self.end_id)
+            doc_ids = batch["doc_id"]
+            for counts, ids in state["memo"].encode(batch["text"]):
+                yield doc_ids[: len(counts)], counts + 1, np.insert(ids.astype(np.uint32), counts.cumsum(), self.end_id)
+                doc_ids = doc_ids[len(counts) :]
 
 
 def tokenize(docs: DataFrame, encoder: DocumentEncoder) -> DataFrame:
@@ -82,18 +86,24 @@ class _WordMemo:
         self._by_word = self._whole(_PROBE) == [token for word in _PROBE.split() for token in self._whole(word)]
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For short runs of the texts, in order: each one's number of ids, and all their ids in a row."""
         if not self._by_word:
-            encoded = [np.array(self._whole(text), np.uint32) for text in texts.to_pylist()]
-            return np.array([len(ids) for ids in encoded]), np.concatenate(encoded)
-        if self._words.nbytes + self._ids.nbytes > _MAX_MEMO_BYTES:
+            encoded = (np.array(self._whole(text.as_py())) for text in texts)
+            yield from ((np.array([len(ids)]), ids) for ids in encoded)
+            return
+        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > _MAX_MEMO_BYTES:
             self._forget()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        entries, uses = self._entries(coded.dictionary), coded.indices.to_numpy()
+        first_words, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
+        entries, uses = self._entries(words.dictionary), words.indices.to_numpy()
         starts, lengths = self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
-        starts, lengths = starts[uses], lengths[uses]
-        return np.diff(offsets_of(lengths)[words.offsets.to_numpy()]), self._ids[positions(starts, lengths)]
+
+        cuts = np.flatnonzero(np.diff(first_words[:-1] // _WORDS_PER_RUN)) + 1
+        for first, last in pairwise([0, *cuts, len(texts)]):
+            bounds = first_words[first : last + 1]
+            run = uses[bounds[0] : bounds[-1]]
+            yield np.diff(offsets_of(lengths[run])[bounds - bounds[0]]), self._ids[positions(starts[run], lengths[run])]
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each of some distinct words stands in the memo, after the new ones have been added."""
@@ -104,19 +114,19 @@ class _WordMemo:
         entries[missing] = len(self._words) + np.arange(len(missing))
 
         new_words, ids, offsets = words.take(missing), [self._ids], [self._offsets]
-        listed = new_words.to_numpy(zero_copy_only=False).tolist()
-        for first in range(0, len(listed), _WORDS_PER_CALL):
-            group = listed[first : first + _WORDS_PER_CALL]
+        for first in range(0, len(new_words), _WORDS_PER_CALL):
+            group = new_words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
+            ids.append(np.array(encoding.ids, self._ids.dtype))
             lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(group))
             offsets.append(offsets[-1][-1] + lengths.cumsum())
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
+        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets, dtype=np.int32)
         return entries
 
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, int)
+        self._words, self._offsets = pa.array([], pa.string()), np.zeros(1, np.int32)
+        self._ids = np.zeros(0, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
