@@ -10,9 +10,10 @@ After Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (20
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jornada.llm.groups import with_group_totals
 from jornada.operators.joins import join_on
 
+_POSTINGS_PER_PART = 256
+
 
 def prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
     """The shared shingles in each set's prefix, with the set's ``size`` and the ``rest`` of it from there on."""
@@ -26,7 +27,7 @@ def prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
 def hub_pairs(postings: DataFrame, min_percent: int) -> DataFrame:
     """Pair each set with the most typical set that it meets, which in a group of near copies is the original."""
     entry = F.struct((F.col("rest") / F.col("size")).alias("typicality"), "node", "size", "rest")
-    met = with_group_totals(postings, "shingle", "node", hub=(F.max, entry))
+    met = join_on(postings, postings.groupBy("shingle").agg(F.max(entry).alias("hub")), ["shingle"])
     viable = (F.col("node") != F.col("hub.node")) & _could_link(F.col("hub"), min_percent)
     return met.where(viable).groupBy("node").agg(F.max("hub")["node"].alias("partner"))
 
@@ -35,17 +36,28 @@ def unsettled_pairs(postings: DataFrame, min_percent: int) -> DataFrame:
     """Every pair that could still join two components, given postings with their ``component`` so far.
 
     Of two such sets, one lies outside their shingle's largest component, so only these strays look for partners.
+    Sets that could not link even with their list's most typical one leave it first, as pages of one template do.
+    A long list is then cut into parts, and its strays visit each.
     """
-    sizes = postings.groupBy("shingle", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    disputed = sizes.groupBy("shingle").agg(largest, F.count("*").alias("parties")).where(F.col("parties") > 1)
-    entries = join_on(postings, disputed.drop("parties"), ["shingle"])
+    sizes = postings.groupBy("shingle", "component").agg(
+        F.count("*").alias("count"), F.min(F.col("size") - F.col("rest")).alias("unshared")
+    )
+    lists = sizes.groupBy("shingle").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.ceil(F.sum("count") / _POSTINGS_PER_PART).alias("parts"),
+        F.count("*").alias("parties"),
+        F.min("unshared").alias("unshared"),
+    )
+    hopeful = 100 * F.col("rest") >= min_percent * (F.col("size") + F.col("unshared"))
+    entries = join_on(postings, lists.where(F.col("parties") > 1), ["shingle"]).where(hopeful)
 
     is_stray = F.col("component") != F.col("largest")
-    strays = entries.where(is_stray).select("shingle", F.struct("node", "size", "rest", "component").alias("stray"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    stray = F.struct("node", "size", "rest", "component")
+    strays = entries.where(is_stray).select("shingle", every_part.alias("part"), stray.alias("stray"))
+    met = join_on(entries.withColumn("part", F.pmod(F.xxhash64("node"), "parts")), strays, ["shingle", "part"])
     once = ~is_stray | (F.col("component") < F.col("stray.component"))
-    pairs = join_on(entries, strays, ["shingle"]).where(once & _could_link(F.col("stray"), min_percent))
-    return pairs.select("node", F.col("stray.node").alias("partner"))
+    return met.where(once & _could_link(F.col("stray"), min_percent)).selectExpr("node", "stray.node AS partner")
 
 
 def _could_link(other: Column, min_percent: int) -> Column:
