@@ -5,6 +5,7 @@ and not its tone. The vectors therefore span the terms that the labels show to b
 frequencies are counted over the whole corpus.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,8 +20,8 @@ from jornada.llm.expressions import once, or_empty, terms, word_windows
 from jornada.operators.batches import slices, stream_rows
 from jornada.session import materialize
 
-# The likelihood-ratio statistic that a term must reach; by chance, one in 100,000 does.
-_MIN_ASSOCIATION = 19.5
+# The likelihood-ratio statistic that a term must reach at least; by chance, one in a thousand does.
+_MIN_ASSOCIATION = 10.8
 # It must also be this many times as frequent in toxic examples: among very many, common words differ significantly.
 _MIN_LIFT = 3
 # A vote weighs similarity / (cosine distance + this), and the votes start from the prior at this much weight.
@@ -128,7 +129,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     a, b = F.col("in_toxic"), F.col("in_clean")
     apart = log_likelihood(a, n_toxic) + log_likelihood(b, n_clean)
     association = 2 * (apart - log_likelihood(a + b, n_toxic + n_clean))
-    telling = tallies.where((a / n_toxic >= _MIN_LIFT * b / n_clean) & (association >= _MIN_ASSOCIATION))
+    # More examples bring more terms that could pass by chance, so the bar rises with their number.
+    bar = max(_MIN_ASSOCIATION, 2 * math.log(n_toxic))
+    telling = tallies.where((a / n_toxic >= _MIN_LIFT * b / n_clean) & (association >= bar))
     return sorted(row.term for row in telling.orderBy(association.desc(), "term").limit(max_terms).collect())
 
 
