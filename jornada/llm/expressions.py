@@ -1,6 +1,7 @@
 """Column expressions over texts and arrays, shared by the operators that stay in the JVM."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,19 @@ def word_windows(words: Column, size: int) -> Column:
     return F.transform(starts, lambda _, index: F.concat_ws(" ", F.slice(words, index + 1, size)))
 
 
+def window_hashes(words: Column, size: int) -> Column:
+    """A 64-bit hash for each of the ``word_windows``, at a fraction of their memory. Each pass doubles the span."""
+
+    def extended(spans: Column, by: int) -> Column:
+        return F.zip_with(spans, F.slice(spans, by + 1, F.size(spans)), lambda own, later: F.xxhash64(own, later))
+
+    hashes, span = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while span < size:
+        step = min(span, size - span)
+        hashes, span = let(hashes, partial(extended, by=step)), span + step
+    return F.slice(hashes, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
+
+
 def total(values: Column, kind: str = "long") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)
 
@@ -41,9 +55,9 @@ def total(values: Column, kind: str = "long") -> Column:
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, in log n passes over the array by doubling the reach."""
 
-    def widen(partial: Column, step: Column) -> Column:
+    def widen(so_far: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(partial, lambda value, at: F.coalesce(combine(F.get(partial, at - reach), value), value))
+        return F.transform(so_far, lambda value, at: F.coalesce(combine(F.get(so_far, at - reach), value), value))
 
     def passes(bound: Column) -> Column:
         return F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1)))

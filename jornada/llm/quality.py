@@ -4,12 +4,11 @@ Everything here is built from Spark's own functions.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jornada.llm.expressions import let, or_empty, total, word_windows
+from jornada.llm.expressions import let, or_empty, total, window_hashes
 from jornada.llm.groups import SALT, filter_documents, salted
 from jornada.operators.joins import join_on
 from jornada.session import materialize
@@ -113,29 +112,19 @@ def _repeated_words(words: Column, size: int) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
+            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def coverage(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(size))))
 
-    numbered = F.transform(word_windows(words, size), lambda run, at: F.struct(run.alias("words"), at.alias("start")))
-    return F.when(_may_repeat(words, size), let(let(F.sort_array(numbered), repeated_starts), coverage)).otherwise(0)
+    def covered(windows: Column) -> Column:
+        numbered = F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("start")))
+        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(numbered), repeated_starts), coverage))
 
-
-def _may_repeat(words: Column, size: int) -> Column:
-    """False if no two windows can be equal, which spares most texts the sort. Hashes double their reach per pass."""
-
-    def doubled(hashes: Column, reach: int) -> Column:
-        def with_later(own: Column) -> Column:
-            return F.zip_with(own, F.slice(own, reach + 1, F.size(own)), lambda first, later: F.xxhash64(first, later))
-
-        return let(hashes, with_later)
-
-    reaches = (2**step for step in range(size.bit_length() - 1))
-    runs = reduce(doubled, reaches, F.transform(words, lambda word: F.xxhash64(word)))
-    return F.size(F.array_distinct(runs)) < F.size(words)
+    return let(window_hashes(words, size), covered)
 
 
 def _judged(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
