@@ -1,11 +1,12 @@
 """What lies in the lake: its data files, and the columns of its CSV files."""
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jornada.domain import TERRITORY
+from jornada.domain import SURVEY_YEARS, TERRITORY
 from jornada.functions.text import readable_size
 from jornada.operators.quality import too_many_missing
 from jornada.plans.lake import layout
@@ -67,9 +68,9 @@ def csv_profiles(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def lake_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_file_inventory(spark: SparkSession, data_dir: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
     """Inventory the lake's data files with readable size, change time and content hash."""
-    return inventory(with_md5(read_lake(spark, data_dir).where(layout.source_of_file().isNotNull())))
+    return inventory(with_md5(read_lake(spark, data_dir).where(layout.source_of_file(years).isNotNull())))
 
 
 def lake_csv_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

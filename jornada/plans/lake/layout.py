@@ -29,21 +29,22 @@ class Source(NamedTuple):
     extensions: tuple[str, ...]
 
 
-# The four sources of a territory, with their folders and the extensions of their data files.
-SOURCES = {
-    "SENA": Source((ENROLMENT_FOLDER,), (".csv",)),
-    "DANE_boletines": Source((BULLETIN_FOLDER,), (".pdf",)),
-    "GEIH": Source(survey_folders(SURVEY_YEARS), SURVEY_EXTENSIONS),
-    "FILCO": Source((INFORMALITY_FOLDER,), (".xlsx", ".xls", ".csv")),
-}
+def sources(survey_years: Iterable[int] = SURVEY_YEARS) -> dict[str, Source]:
+    """The four sources of a territory, with their folders and the extensions of their data files."""
+    return {
+        "SENA": Source((ENROLMENT_FOLDER,), (".csv",)),
+        "DANE_boletines": Source((BULLETIN_FOLDER,), (".pdf",)),
+        "GEIH": Source(survey_folders(survey_years), SURVEY_EXTENSIONS),
+        "FILCO": Source((INFORMALITY_FOLDER,), (".xlsx", ".xls", ".csv")),
+    }
 
 
-def source_of_file() -> Column:
+def source_of_file(survey_years: Iterable[int] = SURVEY_YEARS) -> Column:
     """The source that a lake file is data of; null for stray folders and foreign extensions."""
     return F.coalesce(
         *(
             F.when(F.col("carpeta").isin(*source.folders) & has_extension(F.col("nombre"), source.extensions), name)
-            for name, source in SOURCES.items()
+            for name, source in sources(survey_years).items()
         )
     )
 

@@ -1,11 +1,12 @@
 """Deciding for each territory whether its raw files are fit to load."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jornada.domain import ENROLMENT_COUNTS, OCCUPATION, TERRITORY
+from jornada.domain import ENROLMENT_COUNTS, OCCUPATION, SURVEY_YEARS, TERRITORY
 from jornada.functions.text import readable_size
 from jornada.operators.quality import too_many_missing
 from jornada.operators.ranking import keep_first
@@ -28,7 +29,7 @@ _STATUS_RULES = {
 }
 
 
-def scan_counted_files(files: DataFrame) -> csv_files.Scan:
+def scan_counted_files(files: DataFrame, years: Sequence[int] = SURVEY_YEARS) -> csv_files.Scan:
     """Read each file that counts, once: all for their MD5, CSVs for their header, enrolments for their records.
 
     Headers are taken as written, case aside, so drift that the loaders absorb still warns.
@@ -39,26 +40,28 @@ def scan_counted_files(files: DataFrame) -> csv_files.Scan:
         .when(layout.is_csv(), csv_files.HEADER)
         .otherwise(csv_files.CHECKSUM)
     )
-    return csv_files.scan(files.where(layout.source_of_file().isNotNull() & in_place), LISTED, depth, name_of=str.lower)
+    counted = files.where(layout.source_of_file(years).isNotNull() & in_place)
+    return csv_files.scan(counted, LISTED, depth, name_of=str.lower)
 
 
-def counted_files(scanned: DataFrame) -> DataFrame:
+def counted_files(scanned: DataFrame, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
     """The inventory of the scanned files, each with its ``fuente``, any ``alerta`` and a CSV's ``columnas``."""
-    source = layout.source_of_file()
+    source = layout.source_of_file(years)
     alert = F.when(layout.is_small_bulletin(), f"PDF de menos de {layout.MIN_BULLETIN_BYTES} bytes").when(
         (source == "FILCO") & (F.col("bytes") == 0), "archivo vacío"
     )
     return inventory(scanned, source.alias("fuente"), alert.alias("alerta"), "columnas")
 
 
-def validation_reports(files: DataFrame, scan: csv_files.Scan) -> DataFrame:
+def validation_reports(files: DataFrame, scan: csv_files.Scan, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
     """One nested row per territory: a ``resumen`` of the statuses, and the four ``fuentes``.
 
     A report has a fixed size. It counts the files and their alerts, which ``counted_files`` lists one by one.
     """
-    enrolments, counted = scan.files.where(layout.is_enrolment_file()), counted_files(scan.files)
+    sources = layout.sources(years)
+    enrolments, counted = scan.files.where(layout.is_enrolment_file()), counted_files(scan.files, years)
     profiles = keep_first(csv_profiles(enrolments, scan.records), [TERRITORY], ["archivo_id"])
-    holdings = counted.groupBy(TERRITORY).agg(*(_holding(name).alias(name) for name in layout.SOURCES))
+    holdings = counted.groupBy(TERRITORY).agg(*(_holding(name).alias(name) for name in sources))
     statuses = F.col("fuentes.estado")
     summary = F.struct(
         F.size(statuses).alias("total_fuentes"),
@@ -70,18 +73,18 @@ def validation_reports(files: DataFrame, scan: csv_files.Scan) -> DataFrame:
         .distinct()
         .join(holdings, TERRITORY, "left")
         .join(profiles, TERRITORY, "left")
-        .select(TERRITORY, F.array(*map(_source_report, layout.SOURCES)).alias("fuentes"))
+        .select(TERRITORY, F.array(*map(_source_report, sources, sources.values())).alias("fuentes"))
         .select(TERRITORY, F.current_timestamp().alias("generado_en"), summary.alias("resumen"), "fuentes")
     )
 
 
-def publish_validation(files: DataFrame, output: Output) -> Export:
+def publish_validation(files: DataFrame, output: Output, years: Sequence[int] = SURVEY_YEARS) -> Export:
     """Write the file inventory, and one JSON report per territory that points to it."""
-    scan = scan_counted_files(files)
-    documents = validation_reports(files, scan).withColumn("inventario", F.lit(output.path("validation/files")))
+    scan = scan_counted_files(files, years)
+    documents = validation_reports(files, scan, years).withColumn("inventario", F.lit(output.path("validation/files")))
     counted, reports = concurrently(
         output.spark,
-        partial(output.parquet, "validation/files", counted_files(scan.files), alerts=F.count("alerta")),
+        partial(output.parquet, "validation/files", counted_files(scan.files, years), alerts=F.count("alerta")),
         partial(output.json, "validation/reports", documents, ready=F.count_if("resumen.listo_para_f3")),
     )
     output.report(
@@ -95,9 +98,11 @@ def publish_validation(files: DataFrame, output: Output) -> Export:
     return reports
 
 
-def lake_validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_validation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Sequence[int] = SURVEY_YEARS
+) -> DataFrame:
     """Give each territory's four sources a status, and say whether loading may start: not if one is 'ERROR'."""
-    reports = publish_validation(read_lake(spark, data_dir), Output(spark, output_dir)).read()
+    reports = publish_validation(read_lake(spark, data_dir), Output(spark, output_dir), years).read()
     return reports.select(TERRITORY, "resumen.listo_para_f3", F.inline("fuentes")).select(
         TERRITORY, "fuente", "estado", "archivos", "bytes", "listo_para_f3"
     )
@@ -115,12 +120,12 @@ def _holding(source: str) -> Column:
     )
 
 
-def _source_report(source: str) -> Column:
+def _source_report(source: str, expected: layout.Source) -> Column:
     holding = F.col(source)
     files, size = F.zeroifnull(holding["files"]), F.zeroifnull(holding["bytes"])
     alerts = [holding["alert"]] + [
         F.when(F.array_contains(holding["folders"], folder), None).otherwise(f"sin archivos en {folder}")
-        for folder in layout.SOURCES[source].folders
+        for folder in expected.folders
     ]
     usable, profile = files > 0, F.lit(None)
     if source == "SENA":

@@ -1,8 +1,11 @@
 """The distribution of labour income: unweighted, over people with an income above zero."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jornada.domain import SURVEY_YEARS
 from jornada.functions.labels import SEXES, ZONES, code_label
 from jornada.operators.columns import stack
 from jornada.operators.quantiles import approximate_percentiles
@@ -15,31 +18,31 @@ INCOME = "inglabo"
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
 
-def incomes(records: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each earner once, with the income and the given columns."""
-    return each_person_once(records.where(is_positive(INCOME)), INCOME, *columns)
+def incomes(records: DataFrame, years: Sequence[int], *columns: Column | str) -> DataFrame:
+    """Each earner of the years once, with the income and the given columns."""
+    return each_person_once(records.where(is_positive(INCOME)), INCOME, *columns, years=years)
 
 
-def income_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_describe(spark: SparkSession, data_dir: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
     """Describe income by department and sex, with exact quartiles."""
     sex = code_label(F.col("p6020"), SEXES).alias("sexo")
-    earners = incomes(_read_with_department(spark, data_dir), "id_departamento", sex)
+    earners = incomes(_read_with_department(spark, data_dir), years, "id_departamento", sex)
     return describe(earners, ["id_departamento", "sexo"], INCOME)
 
 
-def income_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_boxplot(spark: SparkSession, data_dir: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
     """Give the box-plot figures and outlier count of income per year and economic sector."""
     records = read_table(spark, data_dir, "survey_persons").where(F.col("rama2d").isNotNull())
-    return boxplot(incomes(records, survey_year().alias("anio"), "rama2d"), ["anio", "rama2d"], INCOME)
+    return boxplot(incomes(records, years, survey_year().alias("anio"), "rama2d"), ["anio", "rama2d"], INCOME)
 
 
-def income_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_quantiles_approx(spark: SparkSession, data_dir: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
     """Estimate income percentiles per year and department in one pass, to within 0.01% in rank."""
-    earners = incomes(_read_with_department(spark, data_dir), survey_year().alias("anio"), "id_departamento")
+    earners = incomes(_read_with_department(spark, data_dir), years, survey_year().alias("anio"), "id_departamento")
     return approximate_percentiles(earners, ["anio", "id_departamento"], INCOME, PERCENTILES)
 
 
-def income_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_anova(spark: SparkSession, data_dir: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
     """Test whether mean income differs by department, sex, zone, education or sector, all in one pass.
 
     A person without a valid code is left out of that factor only.
@@ -51,7 +54,8 @@ def income_anova(spark: SparkSession, data_dir: str) -> DataFrame:
         "educacion": F.col("p6210"),
         "rama": F.col("rama2d"),
     }
-    earners = incomes(_read_with_department(spark, data_dir), *(code.alias(name) for name, code in factors.items()))
+    codes = [code.alias(name) for name, code in factors.items()]
+    earners = incomes(_read_with_department(spark, data_dir), years, *codes)
     observations = stack(earners, [INCOME], "factor", {name: {"nivel": F.col(name).cast("bigint")} for name in factors})
     every_factor = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(factors))).alias("factor"))
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from jornada.operators.columns import SchemaError
 from jornada.operators.joins import join_on
 from jornada.sources import filesystem, versions
 
@@ -35,9 +36,14 @@ class Table:
     derived: Mapping[str, str] = field(default_factory=dict)
 
     def create(self) -> None:
-        """Create the table's folder and record its schema, unless that is done."""
-        definition = f"{self.path}/_schema.json"
+        """Create the table's folder and record its schema and partitioning, unless that is done.
+
+        A table that was written with other partitions is refused, because a load would not find its keys.
+        """
+        definition = f"{self.path}/{'.'.join(['_schema', *self.partition_by, 'json'])}"
         if not filesystem.exists(self.spark, definition):
+            if self.has_rows():
+                raise SchemaError(f"{self.path} is not partitioned by {list(self.partition_by)}; load it anew")
             filesystem.write_text(self.spark, definition, self.schema.json())
 
     def has_rows(self) -> bool:

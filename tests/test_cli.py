@@ -5,7 +5,7 @@ import pytest
 from jornada.catalog import JOBS, STREAMS
 from jornada.cli import main
 from tests.odd_tables import lake_file
-from tests.support import write_inputs
+from tests.support import rate_lines, write_inputs
 
 
 def test_list_describes_every_job_and_stream(capsys):
@@ -37,3 +37,11 @@ def test_stream_catches_up_and_stops(spark, tmp_path, output, capsys):
 def test_a_mistyped_data_folder_is_an_error(spark, tmp_path, output):
     with pytest.raises(SystemExit, match="No such folder"):
         main(["run", "star_schema_load", "--data", str(tmp_path / "nowhere"), "--output", output.root])
+
+
+def test_parameters_reach_the_job(spark, tmp_path, output, capsys):
+    delivery = write_inputs(tmp_path / "delivery", monthly_rates=rate_lines({1: [9.0]}, year=2027))
+    main(["run", "warehouse_incremental_load", "--data", delivery, "--output", output.root, "--set", "years=2010,2027"])
+    assert "2027-01-01" in capsys.readouterr().out
+    main(["run", "history_forecast_view", "--output", str(tmp_path / "web"), "--set", f"warehouse_dir={output.root}"])
+    assert "2027-01-01|historico" in capsys.readouterr().out

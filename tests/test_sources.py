@@ -16,6 +16,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from jornada.catalog import JOBS
+from jornada.operators.columns import SchemaError
 from jornada.plans.acquisition.downloads import bulletin_holdings
 from jornada.plans.lake.validation import scan_counted_files, validation_reports
 from jornada.session import concurrently, materialize, shared_folder, work_scope
@@ -67,6 +68,13 @@ def test_files_of_a_killed_write_are_never_read(spark, tmp_path, entries):
     assert tuples(table.read()) == [(1, "a")]
 
 
+def test_a_table_with_other_partitions_is_refused(spark, tmp_path, entries):
+    AppendOnlyTable(spark, str(tmp_path), ENTRIES, ["key"]).append_new(entries((1, "a")))
+    repartitioned = AppendOnlyTable(spark, str(tmp_path), ENTRIES, ["key"], ["parity"], {"parity": "key % 2"})
+    with pytest.raises(SchemaError, match="load it anew"):
+        repartitioned.append_new(entries((1, "a")))
+
+
 def test_a_table_is_compacted_only_on_request(spark, tmp_path, entries):
     table = ReplaceableTable(spark, str(tmp_path / "t"), ENTRIES, ["key"])
     for row in [(1, "a"), (2, "b"), (1, "c")] * 6:

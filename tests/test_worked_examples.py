@@ -332,3 +332,13 @@ def test_the_regression_carries_on_an_exact_trend_and_season(run):
     rates = [10 * 1.01**index * (1.2 if index % 12 == 1 else 1) for index in range(30)]
     forecasts = run("fourier_trend_forecast", monthly_rates=rate_lines({1: rates[:24]}))
     assert tuples(forecasts, "fecha", "td_predicha") == [(month(n), approx(rates[n])) for n in range(24, 30)]
+
+
+def test_another_survey_year_counts_once_it_is_named(spark, tmp_path):
+    files = [lake_file(1, 1, "geih/2026", "a.csv", "mes\n1\n")]
+    records = [person(1, carpeta="2026", inglabo=5.0)]
+    folder = write_inputs(tmp_path, lake_files=files, survey_persons=records, departments=DEPARTMENTS)
+    for job, n_rows in {"lake_file_inventory": 1, "survey_csv_files_load": 1, "income_quantiles_approx": 6}.items():
+        assert [JOBS[job](spark, folder, **options).count() for options in ({}, {"years": [2026]})] == [0, n_rows]
+    report = JOBS["lake_validation_report"](spark, folder, years=[2026])
+    assert tuples(report.where("fuente = 'GEIH'"), "estado") == [("OK",)]
