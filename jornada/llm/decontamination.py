@@ -1,37 +1,34 @@
-"""Finding benchmark items inside documents, with SimHash fingerprints of item-sized windows.
+"""Finding benchmark items inside documents, by the weighted shingles that a passage shares with them.
 
-The corpus is scanned against a broadcast index of the benchmark, so only the few candidate passages are
-shuffled. Everything here is built from Spark's own functions.
+The shingle at every word of the corpus is looked up in a broadcast index of the benchmark, so no leak is missed
+and only the matches are shuffled. Everything here is built from Spark's own functions.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jornada.llm.expressions import let, once, or_empty, terms, total, word_windows
+from jornada.llm.expressions import once, or_empty, terms
 from jornada.llm.groups import filter_documents, with_group_totals
-from jornada.llm.simhash import block_keys, flip_masks, with_fingerprint
 from jornada.operators.joins import join_on
 from jornada.session import materialize
 
-# Window widths in words, each with the stride at which documents are cut. An item takes the widest window for
-# which it has width + stride - 1 words: wherever it then lies in a document, one window falls wholly inside it.
-# Longer items are covered by several of the widest, as the code for a wider one is too long for the JVM to compile.
-_STRIDES = {1: 1, 3: 1, 5: 2, 7: 3, 11: 4, 15: 5, 21: 7, 31: 10}
+_DOCUMENT = ("doc_id", "row_key")
+# Similarities are compared at this many decimals, so that the order of a sum cannot decide a leak.
+_DECIMALS = 9
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """How near a window must come to be a candidate, and how similar a passage must be to count.
+    """How many words make a shingle, and how similar a passage must be to count.
 
-    ``radius`` is a Hamming distance between 64-bit fingerprints. An index of more than ``max_index_rows`` rows
-    is cut by item into blocks of about that size, each of which is broadcast to a scan of its own.
+    The index has a row per shingle. One of more than ``max_index_rows`` rows is cut into blocks of about that
+    size, each of which is broadcast to a scan of its own.
     """
 
-    radius: int = 7
     shingle_words: int = 5
     min_similarity: float = 0.8
     max_index_rows: int = 4_000_000
@@ -64,8 +61,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """One row per document (``doc_id``, ``text``) and item (``item_id``, ``text``) that it holds.
 
     Case, spacing and punctuation don't count. ``similarity`` is the share of the item's shingles, each weighted
-    by its rarity in the benchmark, that the passage around ``start_word`` holds. A verbatim item is always
-    found; an edited one is found if any of its windows stays within the radius.
+    by its rarity in the benchmark, that the document's best passage holds. A passage is any run of words as long
+    as the item plus a quarter on either side, so a trimmed or edited item is found whenever it is similar enough.
+    ``start_word`` is where the item would begin, going by the first of its shingles in that passage.
 
     Null texts and texts without words neither leak nor are leaked. An item shorter than a shingle must appear
     whole. Repeated rows count once, null ids are reported as null, other columns are ignored, and an empty table
@@ -75,103 +73,96 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    items = materialize(_items(benchmark))
-    n_windows = F.sum(F.col("item_length") - F.col("width") + 1)
+    items = materialize(_items(benchmark, search.shingle_words))
+    n_windows = F.sum(F.size("words") - F.col("width") + 1)
     by_width = items.groupBy("width").agg(F.count("*").alias("n_items"), n_windows.alias("n_windows")).collect()
     widths = sorted(row.width for row in by_width) or [1]
+    n_blocks = max(math.ceil(sum(row.n_windows for row in by_width) / search.max_index_rows), 1)
 
-    index, rows_per_window = _index(items, widths, search.radius)
-    n_blocks = max(math.ceil(sum(row.n_windows for row in by_width) * rows_per_window / search.max_index_rows), 1)
-    windows = _document_windows(docs, widths)
-    shingles = materialize(_weighted_shingles(items, sum(row.n_items for row in by_width), search.shingle_words))
-
-    def candidates_of(block: int) -> DataFrame:
-        """Passages without any of their item's shingles are let go in the scan, before they cost a shuffle."""
-        in_block = F.pmod("item_key", F.lit(n_blocks)) == block
-        near = _passages_in_reach(windows, index.where(in_block), search.radius)
-        compared = near.join(F.broadcast(shingles.where(in_block).drop("item_id")), "item_key")
-        return compared.where(F.exists("shingles", _in_passage)).drop("shingles")
-
-    candidates = reduce(DataFrame.union, map(candidates_of, range(n_blocks))).distinct()
-    found = F.filter("shingles", _in_passage)
-    similarity = F.round(total(found["weight"], "double") / total(F.col("shingles.weight"), "double"), 9)
-    best = F.max(F.struct(similarity.alias("similarity"), (-F.col("start_word")).alias("order"), "start_word"))
+    shingles = materialize(_weighted_shingles(items, sum(row.n_items for row in by_width), search))
+    matches = materialize(_matches(docs, shingles, widths, n_blocks))
+    # Only essential shingles pair a document with an item, so a stock phrase does not fan out to all that use it.
+    essential = shingles.where("essential").select("shingle", "item_key")
+    pairs = join_on(matches, essential, ["shingle"]).select(*_DOCUMENT, "item_key").distinct()
+    held = join_on(join_on(pairs, shingles, ["item_key"]), matches, [*_DOCUMENT, "shingle"])
+
+    start = F.greatest(F.col("position") - F.col("offset"), F.lit(0))
+    best = F.min(F.struct((-F.col("similarity")).alias("order"), "offset", start.alias("start_word"), "similarity"))
     return (
-        join_on(candidates, shingles, ["item_key"])
-        .groupBy("doc_id", "row_key", "item_id")
-        .agg(best.alias("best"))
-        .select("doc_id", "row_key", "item_id", "best.start_word", "best.similarity")
+        _passages(held)
         .where(F.col("similarity") >= search.min_similarity)
+        .groupBy(*_DOCUMENT, "item_id")
+        .agg(best.alias("best"))
+        .select(*_DOCUMENT, "item_id", "best.start_word", "best.similarity")
     )
 
 
-def _items(benchmark: DataFrame) -> DataFrame:
+def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each item's ``words``, the ``width`` of its shingles, and the ``span`` of shingles that one passage has."""
     length = F.size("words")
-    width = F.greatest(*(F.when(length >= width + stride - 1, width) for width, stride in _STRIDES.items()))
+    width = F.least(length, F.lit(shingle_words))
+    span = length + 2 * (length / 4).cast("int") - width + 1
     items = benchmark.select("item_id", terms(or_empty("text")).alias("words")).distinct().where(length > 0)
-    return items.withColumns({"item_key": F.xxhash64("item_id", "words"), "item_length": length, "width": width})
-
-
-def _index(items: DataFrame, widths: list[int], radius: int) -> tuple[DataFrame, int]:
-    """Each window of each item, at every offset, under every block key that a fingerprint in reach may have."""
-    starts = F.explode(F.sequence(F.lit(0), F.col("item_length") - F.col("width")))
-    windows = with_fingerprint(items.withColumn("hashes", _hashes()).withColumn("start", starts), widths)
-    keys, masks = block_keys(F.col("fingerprint"), F.col("width")), flip_masks(radius)
-    exact = windows.withColumn("key", F.explode(F.array(*keys)))
-    index = exact.withColumn("mask", F.explode(F.lit(masks))).select(
-        F.col("key").bitwiseXOR(F.col("mask")).alias("key"),
-        F.col("fingerprint").alias("item_fingerprint"),
-        F.col("start").alias("offset"),
-        "item_key",
-        "item_length",
-    )
-    return index, len(keys) * len(masks)
+    return items.withColumns({"item_key": F.xxhash64("item_id", "words"), "width": width, "span": span})
+
+
+def _weighted_shingles(items: DataFrame, n_items: int, search: LeakSearch) -> DataFrame:
+    """Each item's distinct shingles, with a ``share`` such that wording which many items use proves little.
+
+    The heaviest are ``essential``: all the others together are too light to make a leak.
+    """
+    windows = _windows(items, search.shingle_words).withColumn("shingle", _shingle())
+    listed = windows.groupBy("item_key", "item_id", "span", "key", "shingle").agg(F.min("position").alias("offset"))
+    counted = with_group_totals(listed, "shingle", "item_key", holders=(F.sum, F.lit(1)))
+    item, weight = Window.partitionBy("item_key"), F.log1p(n_items / F.col("holders"))
+    # Decimals can be added and taken away again all along a text without drifting.
+    shared = counted.withColumn("share", (weight / F.sum(weight).over(item)).cast("decimal(18, 17)"))
+    with_lighter = _rounded(F.sum("share").over(item.orderBy("share", "offset")))
+    return shared.withColumn("essential", with_lighter >= search.min_similarity).drop("holders")
 
 
-def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
+def _matches(docs: DataFrame, shingles: DataFrame, widths: list[int], n_blocks: int) -> DataFrame:
+    """Every ``position`` at which a document has a ``shingle`` with a key of the benchmark."""
     worded = docs.select("doc_id", _row_key().alias("row_key"), once(terms(or_empty("text"))).alias("words"))
-    cuts = F.array(*(F.struct(F.lit(width).alias("width"), F.lit(_STRIDES[width]).alias("stride")) for width in widths))
-    last_start = F.size("hashes") - F.col("width")
-    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, "stride"))
-    windows = worded.withColumn("hashes", _hashes()).select("*", F.inline(cuts)).withColumn("start", F.explode(starts))
-    keys = F.array(*block_keys(F.col("fingerprint"), F.col("width")))
-    return with_fingerprint(windows, widths).withColumn("key", F.explode(keys))
-
-
-def _passages_in_reach(windows: DataFrame, index_block: DataFrame, radius: int) -> DataFrame:
-    """The passages that line up with an item where a window is in reach, with room for inserted words."""
-    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius
-    start = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-    slack = (F.col("item_length") / 4).cast("int")
-    passage = F.slice("words", F.greatest(start - slack, F.lit(0)) + 1, F.col("item_length") + 2 * slack)
-    return (
-        windows.join(F.broadcast(index_block), "key")
-        .where(near)
-        .select("doc_id", "row_key", "item_key", start.alias("start_word"), _spaced(passage).alias("passage"))
-    )
+    windows = _windows(worded.withColumn("width", F.explode(F.lit(widths))), max(widths))
 
+    def matches_of(block: int) -> DataFrame:
+        keys = shingles.where(F.pmod("key", F.lit(n_blocks)) == block).select("key").distinct()
+        return windows.join(F.broadcast(keys), "key").select(*_DOCUMENT, "position", _shingle().alias("shingle"))
 
-def _weighted_shingles(items: DataFrame, n_items: int, size: int) -> DataFrame:
-    """Each item's distinct shingles, weighted so that wording which many items share proves little."""
-    runs = let(F.col("words"), lambda words: F.array_distinct(word_windows(words, size)))
-    shingles = F.when(F.col("item_length") >= size, runs).otherwise(F.array(F.concat_ws(" ", "words")))
-    listed = items.select("item_key", "item_id", F.explode(shingles).alias("shingle"))
-    counted = with_group_totals(listed, "shingle", "item_key", holders=(F.sum, F.lit(1)))
-    weighted = F.struct(_spaced(F.col("shingle")).alias("shingle"), F.log1p(n_items / F.col("holders")).alias("weight"))
-    return counted.groupBy("item_key", "item_id").agg(F.sort_array(F.collect_list(weighted)).alias("shingles"))
+    return reduce(DataFrame.union, map(matches_of, range(n_blocks))).distinct()
+
+
+def _passages(held: DataFrame) -> DataFrame:
+    """The ``similarity`` of the passage that begins at each match; one that begins elsewhere holds no more.
+
+    As a passage slides towards the start of the text, a match counts from its own position until it drops off
+    the far end or an earlier match of the same shingle takes over.
+    """
+    pair = [*_DOCUMENT, "item_key"]
+    earlier = F.lag("position").over(Window.partitionBy(*pair, "offset").orderBy("position"))
+    bounded = held.withColumn("until", F.greatest(earlier, F.col("position") - F.col("span")))
+    enters = F.struct(F.col("position").alias("at"), F.col("share").alias("change"))
+    leaves = F.struct(F.col("until").alias("at"), (-F.col("share")).alias("change"))
+    steps = bounded.select(*pair, "item_id", "position", "offset", F.inline(F.array(enters, leaves)))
+    similarity = _rounded(F.sum("change").over(Window.partitionBy(*pair).orderBy(F.desc("at"))))
+    return steps.withColumn("similarity", similarity).where(F.col("at") == F.col("position"))
 
 
-def _in_passage(shingle: Column) -> Column:
-    return F.contains("passage", shingle["shingle"])
+def _windows(worded: DataFrame, max_width: int) -> DataFrame:
+    """One row per run of ``width`` of the ``words``, with its ``position`` and a hash of it as ``key``."""
+    last = F.size("words") - F.col("width")
+    windows = worded.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    run = (F.when(F.col("width") > at, F.get("words", F.col("position") + at)) for at in range(max_width))
+    return windows.withColumn("key", F.xxhash64(*run))
 
 
-def _spaced(words: Column) -> Column:
-    """Words with a space on either side, so that a substring match is a match of whole words."""
-    return F.concat_ws(" ", F.lit(""), words, F.lit(""))
+def _shingle() -> Column:
+    return F.concat_ws(" ", F.slice("words", F.col("position") + 1, F.col("width")))
 
 
-def _hashes() -> Column:
-    return F.transform("words", lambda word: F.xxhash64(word))
+def _rounded(share: Column) -> Column:
+    return F.round(share, _DECIMALS).cast("double")
 
 
 def _row_key() -> Column:

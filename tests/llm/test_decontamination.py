@@ -16,6 +16,29 @@ def benchmark(spark, items):
     return with_clashing_columns(table(spark, list(items), "item_id long, text string"))
 
 
+def leaks_by_brute_force(texts: list[list[str]], items: dict[int, list[str]]) -> dict[tuple, float]:
+    """The similarity of each text's best passage to each item, where that is 0.8 or more."""
+
+    def shingles(run: list[str]) -> set[tuple]:
+        return set(zip(*(run[at:] for at in range(5))))
+
+    wanted, leaks = {item_id: shingles(item) for item_id, item in items.items()}, {}
+    for item_id, item in items.items():
+        weights = {s: math.log1p(len(items) / sum(s in other for other in wanted.values())) for s in wanted[item_id]}
+        span = len(item) + 2 * (len(item) // 4)
+        for doc_id, text in enumerate(texts):
+            if shingles(text) & wanted[item_id]:
+                best = max(sum(weights.get(s, 0) for s in shingles(text[at : at + span])) for at in range(len(text)))
+                leaks[doc_id, item_id] = round(best / sum(weights.values()), 9)
+    return {pair: similarity for pair, similarity in leaks.items() if similarity >= 0.8}
+
+
+def leaks_found(spark, texts: list[list[str]], items: dict[int, list[str]]) -> dict[tuple, float]:
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(docs, benchmark(spark, [(item_id, " ".join(item)) for item_id, item in items.items()]))
+    return {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
+
+
 def test_fingerprints_are_the_majority_of_each_bit(spark):
     draw, widths = random.Random(1), [1, 3, 5, 11, 21, 31]
     rows = [([draw.getrandbits(64) - 2**63 for _ in range(40)], draw.randrange(9), width) for width in widths * 5]
@@ -56,6 +79,41 @@ def test_reformatted_and_lightly_edited_items_count_and_reordered_or_partial_one
     assert [row[1:] for row in flagged] == [(True, pytest.approx(n / 56)) for n in (56, 52, 51)] + [(False, None)] * 2
 
 
+def test_trimmed_and_edited_items_are_found_at_every_alignment(spark):
+    items, copies = {n: words(n, n) for n in (19, 29, 40)}, []
+    # The trimmed and corrupted copies are made up for the test.
+    for n, item in items.items():
+        shortest = math.ceil(0.8 * (n - 4)) + 4
+        copies += [item[at : at + kept] for kept in (shortest - 1, shortest) for at in range(n - kept + 1)]
+        for at in range(n):
+            before, after = item[:at], item[at + 1 :]
+            copies += [before + after, [*before, "new", *after], [*before, "new", item[at], *after]]
+    texts = [words(at, 1000 + n) + copy + words(at % 3, 2000 + n) for n, copy in enumerate(copies) for at in range(10)]
+    expected, found = leaks_by_brute_force(texts, items), leaks_found(spark, texts, items)
+    assert 0 < len(found) == len(expected) < len(texts)
+    assert found == pytest.approx(expected)
+
+
+def test_scattered_and_repeated_pieces_count_once_and_only_within_one_passage(spark):
+    draw, texts = random.Random(1), []
+    items = {n: words(12, 1) + words(30, 10 + n) for n in range(3)} | {3: words(7, 2) * 4}
+    # Made-up texts: an item in two overlapping pieces, in either order, apart, and with one of them repeated.
+    for item in list(items.values()) * 100:
+        cut = draw.randrange(len(item))
+        first, second = draw.sample([item[: cut + draw.randrange(5)], item[cut:]], 2)
+        texts.append(first * draw.randint(1, 3) + words(draw.randrange(30), 99) + second)
+    expected, found = leaks_by_brute_force(texts, items), leaks_found(spark, texts, items)
+    assert 0 < len(found) == len(expected) < len(texts)
+    assert found == pytest.approx(expected)
+
+
+def test_a_leak_starts_where_its_item_lines_up(spark):
+    item = words(40, 1)
+    texts = [words(13, 2) + item + words(70, 3) + item, words(13, 2) + item[4:], item[4:], item[20:25] + item]
+    leaks = find_leaks(documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, [(1, " ".join(item))]))
+    assert tuples(leaks, "doc_id", "start_word") == [(0, 13), (1, 9), (2, 0), (3, 5)]
+
+
 def test_wording_that_many_items_share_weighs_less(spark):
     instructions = prose(44, 1)
     items = benchmark(spark, [(n, f"{instructions} {prose(8, 100 + n)}") for n in range(20)])
