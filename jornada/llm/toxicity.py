@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 An insult is a word or two in a hundred, so over a whole vocabulary a text's neighbours would share its subject
-and not its tone. The vectors therefore span the terms that the labels show to be tied to toxicity. Their document
-frequencies are counted over the whole corpus.
+and not its tone. The vectors therefore span the terms that the labels show to be tied to toxicity, each weighted
+by the strength of that tie. Their document frequencies are counted over the whole corpus.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,9 +19,9 @@ from jornada.llm.expressions import once, or_empty, terms, word_windows
 from jornada.operators.batches import slices, stream_rows
 from jornada.session import materialize
 
-# The likelihood-ratio statistic that a term must reach; by chance, one in 100,000 does.
-_MIN_ASSOCIATION = 19.5
-# It must also be this many times as frequent in toxic examples: among very many, common words differ significantly.
+# The likelihood-ratio statistic at which a term has full strength; by chance, one in 100,000 reaches it.
+_SURE_ASSOCIATION = 19.5
+# A term must be this many times as frequent in toxic examples: among very many, common words differ significantly.
 _MIN_LIFT = 3
 # A vote weighs similarity / (cosine distance + this), and the votes start from the prior at this much weight.
 _DISTANCE_FLOOR = 0.5
@@ -29,7 +29,7 @@ _PRIOR_WEIGHT = 1.0
 # One example in this many is kept out of the index, to calibrate the votes.
 _CALIBRATION_FOLDS = 5
 # Calibration is a logistic fit on a vote's log-odds, a constant, whether anyone voted, and the log of the number
-# of terms that the vote rests on. These weights would leave the vote as it is.
+# of terms that the vote rests on, the last two by the terms' strength. These weights would leave the vote as it is.
 _FACE_VALUE = (1.0, 0.0, 0.0, 0.0)
 
 
@@ -49,12 +49,13 @@ class NeighbourSettings:
 
 @dataclass(frozen=True)
 class _Voters:
-    """The indexed examples with their ids, labels and sampling weights."""
+    """The indexed examples with their ids, labels and sampling weights, and the strength of each term."""
 
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
+    strengths: np.ndarray
     prior: float
     neighbours: int
 
@@ -63,7 +64,9 @@ class _Voters:
         numbers, similarities = self.index.nearest(vector, self.neighbours)
         votes = self.weights[numbers] * similarities / (1 - similarities + _DISTANCE_FLOOR)
         share = (votes @ self.labels[numbers] + _PRIOR_WEIGHT * self.prior) / (votes.sum() + _PRIOR_WEIGHT)
-        return (np.log(share / (1 - share)), 1, len(numbers) > 0, np.log1p(len(vector[0]))), numbers, similarities
+        held = self.strengths[vector[0]]
+        voted = held.max() if len(numbers) else 0
+        return (np.log(share / (1 - share)), 1, voted, np.log1p(held.sum())), numbers, similarities
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> DataFrame:
@@ -78,17 +81,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: NeighbourSettin
     """
     chosen, label_weights = _choose_examples(labels, settings.max_examples_per_label)
     worded = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    vocabulary = _telling_terms(worded.join(F.broadcast(chosen.where("NOT calibrates")), "doc_id"), settings.max_terms)
+    telling = _telling_terms(worded.join(F.broadcast(chosen.where("NOT calibrates")), "doc_id"), settings.max_terms)
+    vocabulary, strengths = list(telling), _strengths(np.array(list(telling.values())))
     counted = materialize(_count_terms(worded, vocabulary))
-    idf = _inverse_frequencies(counted, len(vocabulary))
+    term_weights = strengths * _inverse_frequencies(counted, len(vocabulary))
 
     labelled = counted.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic", "calibrates")
     examples = labelled.agg(F.min(F.struct("terms", "counts")).alias("bag")).toArrow().sort_by("doc_id")
-    voters, curve = _fit(examples, idf, label_weights, settings.neighbours)
+    voters, curve = _fit(examples, term_weights, strengths, label_weights, settings.neighbours)
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, held, counts in rows:
-            outcome, numbers, similarities = voters.vote(_vector(held, counts, idf))
+            outcome, numbers, similarities = voters.vote(_vector(held, counts, term_weights))
             shown = numbers[: settings.evidence]
             evidence = list(zip(voters.doc_ids[shown].tolist(), voters.labels[shown].tolist(), similarities.tolist()))
             yield doc_id, _sigmoid(curve @ outcome), [vocabulary[term] for term in held], evidence
@@ -108,17 +112,28 @@ def _choose_examples(labels: DataFrame, max_per_label: int) -> tuple[DataFrame,
     return materialize(chosen), np.array([max(available.get(label, 0) / max_per_label, 1) for label in (0, 1)])
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that toxic examples hold far more often than clean ones, ranked by Dunning's G statistic."""
-    toxic_rows, clean_rows = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
+def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms that toxic examples hold far more often than clean ones, in order, each with Dunning's G statistic.
+
+    A sure term accounts for the label of an example that holds it. The toxic examples without one, which are
+    most when labels are few, are compared with the clean ones anew and add the terms that they favour, however weakly.
+    """
     # Copies would make every word of their text look telling. Most near copies share their least shingle.
     least_shingle = F.array_min(F.transform(word_windows(F.col("words"), 3), lambda shingle: F.xxhash64(shingle)))
     worded = examples.select("toxic", once(terms(F.col("text"))).alias("words"))
     families = worded.groupBy("toxic", F.coalesce(least_shingle, F.xxhash64("words")).alias("family"))
     texts = materialize(families.agg(F.min(F.concat_ws(" ", F.array_distinct("words"))).alias("held")))
+    sure = {term: tie for term, tie in _leaning_terms(texts, max_terms).items() if tie >= _SURE_ASSOCIATION}
+    explained = (F.col("toxic") == 1) & F.exists(F.split("held", " "), lambda term: term.isin(*sure))
+    return dict(sorted((sure | _leaning_terms(texts.where(~explained), max_terms - len(sure))).items()))
+
+
+def _leaning_terms(texts: DataFrame, max_terms: int) -> dict[str, float]:
+    """The G statistic of the terms ``held`` that lean most towards the ``toxic`` texts."""
+    toxic_rows, clean_rows = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
     n_toxic, n_clean = texts.agg(toxic_rows, clean_rows).first()
     if not n_toxic or not n_clean:
-        return []
+        return {}
     held = texts.select("toxic", F.explode(F.split("held", " ")).alias("term"))
     tallies = held.groupBy("term").agg(toxic_rows.alias("in_toxic"), clean_rows.alias("in_clean"))
 
@@ -128,8 +143,13 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     a, b = F.col("in_toxic"), F.col("in_clean")
     apart = log_likelihood(a, n_toxic) + log_likelihood(b, n_clean)
     association = 2 * (apart - log_likelihood(a + b, n_toxic + n_clean))
-    telling = tallies.where((a / n_toxic >= _MIN_LIFT * b / n_clean) & (association >= _MIN_ASSOCIATION))
-    return sorted(row.term for row in telling.orderBy(association.desc(), "term").limit(max_terms).collect())
+    leaning = tallies.where(a / n_toxic >= _MIN_LIFT * b / n_clean).select("term", association.alias("association"))
+    return dict(leaning.orderBy(F.desc("association"), "term").limit(max_terms).collect())
+
+
+def _strengths(associations: np.ndarray) -> np.ndarray:
+    """Each term's likelihood ratio as a share of a sure term's."""
+    return np.exp(np.minimum(associations - _SURE_ASSOCIATION, 0) / 2)
 
 
 def _count_terms(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -156,19 +176,21 @@ def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
     return np.log((1 + counted.count()) / (1 + holders)) + 1
 
 
-def _vector(held: list[int], counts: list[int], idf: np.ndarray) -> Vector:
+def _vector(held: list[int], counts: list[int], term_weights: np.ndarray) -> Vector:
     numbers = np.array(held, int)
-    weights = (1 + np.log(counts)) * idf[numbers]
+    weights = (1 + np.log(counts)) * term_weights[numbers]
     return numbers, weights / (np.sqrt(weights @ weights) or 1)
 
 
-def _fit(examples: pa.Table, idf: np.ndarray, label_weights: np.ndarray, neighbours: int) -> tuple[_Voters, np.ndarray]:
-    vectors = [_vector(bag["terms"].as_py(), bag["counts"].as_py(), idf) for bag in examples["bag"]]
+def _fit(
+    examples: pa.Table, term_weights: np.ndarray, strengths: np.ndarray, label_weights: np.ndarray, neighbours: int
+) -> tuple[_Voters, np.ndarray]:
+    vectors = [_vector(bag["terms"].as_py(), bag["counts"].as_py(), term_weights) for bag in examples["bag"]]
     doc_ids, labels, calibrates = (examples[name].to_numpy() for name in ("doc_id", "toxic", "calibrates"))
     weights, indexed, held_back = label_weights[labels], np.flatnonzero(~calibrates), np.flatnonzero(calibrates)
-    index = BlockMaxIndex([vectors[number] for number in indexed], len(idf))
+    index = BlockMaxIndex([vectors[number] for number in indexed], len(term_weights))
     prior = (weights @ labels + 0.5) / (weights.sum() + 1)
-    voters = _Voters(index, doc_ids[indexed], labels[indexed], weights[indexed], prior, neighbours)
+    voters = _Voters(index, doc_ids[indexed], labels[indexed], weights[indexed], strengths, prior, neighbours)
     outcomes = np.array([voters.vote(vectors[number])[0] for number in held_back]).reshape(-1, len(_FACE_VALUE))
     return voters, _calibration_curve(outcomes, labels[held_back], weights[held_back])
 

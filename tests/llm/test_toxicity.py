@@ -50,6 +50,22 @@ def test_unlabelled_texts_are_scored_like_their_neighbours(spark, small_pieces,
             assert any(term in rows[example.example_id][1] for term in row.terms)
 
 
+def test_a_few_labels_still_tell_toxic_texts_from_clean_ones(spark):
+    known = labels(spark, [(n, int(n % 5 == 0)) for n in range(30)])
+    scores = score_toxicity(documents(spark, corpus(200)), known).collect()
+    assert all(row.evidence for row in scores if row.doc_id % 5 == 0)
+    toxic, clean = ([row.score for row in scores if row.doc_id >= 30 and (row.doc_id % 5 == 0) == n] for n in (1, 0))
+    assert np.greater.outer(toxic, clean).mean() > 0.9
+
+
+def test_a_rare_insult_counts_beside_common_ones(spark):
+    rare = [(n, f"{prose(80, n)} briffit") for n in range(1000, 1005)]
+    known = labels(spark, [(n, int(n % 5 == 0)) for n in range(600)] + [(n, 1) for n in range(1000, 1004)])
+    scores = {row.doc_id: row for row in score_toxicity(documents(spark, corpus(700) + rare), known).collect()}
+    assert "briffit" in scores[1004].terms
+    assert scores[1004].score > max(scores[n].score for n in range(600, 700) if n % 5)
+
+
 def test_scores_match_the_rate_at_which_labels_agree(spark):
     draw = random.Random(1)
     known = [(n, int(draw.random() < (0.6 if n % 5 == 0 else 0.1))) for n in range(4000)]
