@@ -140,7 +140,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns found."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns found.
+
+    A pattern's span is its whole match, so that of an assignment runs from the name to the end of the value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -149,7 +152,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
     docs = read_corpus_table(spark, data_dir, "documents")
-    return scan_secrets(docs, train_randomness_model(starter_samples(docs))).select(
+    return scan_secrets(docs, train_randomness_model(starter_samples(docs)), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),

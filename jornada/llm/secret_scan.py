@@ -22,13 +22,13 @@ PATTERNS = {
 }
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id``, and ``secrets`` as ``secret_spans`` finds them in ``text``.
 
     A null or empty text has none. Repeated rows and null ids are scanned like any other, other columns are
     ignored, and no rows give no rows.
     """
-    return docs.select("doc_id", once(secret_spans(or_empty("text"), model)).alias("secrets"))
+    return docs.select("doc_id", once(secret_spans(or_empty("text"), model, whole_matches)).alias("secrets"))
 
 
 def redact_secrets(
@@ -53,11 +53,13 @@ def redact_secrets(
     return scanned.withColumns(changes).drop(scratch)
 
 
-def secret_spans(text: Column, model: RandomnessModel) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, whole_matches: bool = False) -> Column:
     """An array of ``kind``, ``start`` and ``end`` (code points from 0, end exclusive), by start and then kind.
 
     The matches of each kind are leftmost and don't overlap; kinds may overlap each other. The model adds the
     kind ``random``, except where a pattern has reported the same string.
+
+    An assignment's span is its value, which is what redaction hides; with ``whole_matches`` it starts at the name.
     """
 
     def random_length(token: Column) -> Column:
@@ -74,8 +76,9 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
             covered = (at > 0) & (before["start"] == span["start"]) & (before["end"] >= span["end"])
             return (kinds[span["rank"]] != RANDOM) | ~covered
 
+        new = F.filter(spans, is_new)
         return F.transform(
-            F.filter(spans, is_new),
+            F.sort_array(F.transform(new, _whole_match)) if whole_matches else new,
             lambda span: F.struct(
                 kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
             ),
@@ -84,6 +87,10 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     return let(F.sort_array(found), named)
 
 
+def _whole_match(span: Column) -> Column:
+    return span.withField("start", span["match_start"])
+
+
 def _group_length(pattern: str, group: int, least: int) -> Callable[[Column], Column]:
     return lambda match: let(F.length(F.regexp_extract(match, pattern, group)), lambda n: F.when(n >= least, n))
 
@@ -94,12 +101,17 @@ def _spans(text: Column, rank: int, pattern: str, secret_length: Callable[[Colum
     Spark's regular expressions return no offsets, so these are summed from the matches and the gaps between them.
     """
 
-    def span(end: Column, length: Column) -> Column:
-        return F.struct((end - length).alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-
     def located(matches: Column, lengths: Column) -> Column:
+        def span(end: Column, at: Column) -> Column:
+            return F.struct(
+                (end - F.get(lengths, at)).alias("start"),
+                F.lit(rank).alias("rank"),
+                end.alias("end"),
+                (end - F.length(F.get(matches, at))).alias("match_start"),
+            )
+
         strides = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.filter(F.zip_with(running(strides, operator.add), lengths, span), lambda s: s["start"].isNotNull())
+        spans = F.filter(F.transform(running(strides, operator.add), span), lambda s: s["start"].isNotNull())
         return F.when(F.exists(lengths, lambda length: length.isNotNull()), spans).otherwise(F.array())
 
     return let(

@@ -1,5 +1,6 @@
 """Every credential here is made up."""
 
+import hashlib
 import random
 import re
 import string
@@ -7,6 +8,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
+from jornada.llm.jobs import secret_findings
 from jornada.llm.randomness import starter_samples, train_randomness_model
 from jornada.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm.support import documents, prose, table
@@ -85,3 +87,19 @@ def test_no_documents_still_give_a_model(spark):
     model = train_randomness_model(starter_samples(documents(spark, [])))
     assert scan_secrets(documents(spark, []), model).collect() == []
     assert tuples(scan_secrets(documents(spark, [(1, KEY)]), model)) == [(1, [("random", 0, 24)])]
+
+
+def test_findings_list_and_digest_whole_matches(spark, tmp_path):
+    # Each text with its counts, its patterns' spans and what the model adds.
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        ("password = short", (0, 0, 0), "", ""),
+        (f'😀 Token = "{HEX}"', (1, 0, 1), "assign:2:35,hex:11:35", ""),
+        (f"{HEX} 'API_KEY':{ACCESS}", (1, 1, 1), "hex:0:24,assign:26:55,access:35:55", ""),
+        (f"secret={KEY} {KEY}", (1, 0, 0), "assign:0:31", ",random:32:56"),
+    ]
+    documents(spark, enumerate(text for text, *_ in cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(secret_findings(spark, str(tmp_path))) == [
+        (n, *counts, hashlib.sha256(base.encode()).hexdigest(), base + added)
+        for n, (_, counts, base, added) in enumerate(cases)
+    ]
