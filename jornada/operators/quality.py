@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jornada.functions.numbers import percent
 from jornada.operators.columns import stack
 from jornada.operators.joins import join_on
+from jornada.operators.partitions import group_bounded
 
 _LINES_PER_BLOCK = 65_536
 
@@ -42,7 +43,7 @@ def missing_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
 
 def duplicate_profile(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, how many rows repeat in full. Rows are compared by value, never by a hash."""
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    copies = group_bounded(rows, rows.columns, rows.count()).agg(F.count("*").alias("_copies"))
     return copies.groupBy(*keys).agg(
         F.sum("_copies").alias("filas"),
         F.count("*").alias("distintas"),
